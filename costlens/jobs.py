@@ -10,9 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens.plans import access as _access
+from costlens.plans import activity as _activity
+from costlens.plans import billing as _billing
+from costlens.plans import checks as _checks
 from costlens.plans import costs as _costs
+from costlens.plans import params as _params
+from costlens.plans import reports as _reports
+from costlens.plans import security as _security
 from costlens.plans import staging as _staging
+from costlens.plans import validation as _validation
 from costlens.plans.model import UsageModel
+from costlens.sources.readers import UsageLog, read_error_codes, read_source
 
 
 def _model(spark: SparkSession, base_dir: str) -> UsageModel:
@@ -85,3 +94,255 @@ def fact_usage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_usage_metrics_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(spark, base_dir).fact_corrected
+
+
+# Data checks -----------------------------------------------------------------
+
+def _star(m: UsageModel, corrected: bool = True) -> dict[str, DataFrame]:
+    models = {f"dim_{n}": m.dims.get(n) for n in m.dims.NAMES}
+    models["fact_usage_metrics"] = m.fact(corrected)
+    models["cost_per_query"] = m.cost_per_query
+    return models
+
+
+def check_not_null_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _checks.check_not_null(_star(_model(spark, base_dir)))
+
+
+def check_unique_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _checks.check_unique(_star(_model(spark, base_dir)))
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    dims = {f"dim_{n}": m.dims.get(n) for n in m.dims.NAMES}
+    return _checks.check_relationships(
+        {"reference": m.fact_reference, "corrected": m.fact_corrected}, dims)
+
+
+def data_checks_cost_per_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _checks.data_checks_cost_per_query(_model(spark, base_dir).cost_per_query)
+
+
+# Usage and cost reports ------------------------------------------------------
+
+def table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.table_usage(m.dims.table, m.fact_corrected)
+
+
+def usage_by_user_and_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.usage_by_user_and_client(m.staged_queries, m.log.sessions, m.log.login_history,
+                                             m.cost_per_query)
+
+
+def daily_usage_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.daily_usage_trend(m.staged_queries, m.cost_per_query)
+
+
+def top_queries_by_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.top_queries_by_cost(m.staged_queries, m.cost_per_query)
+
+
+def cost_by_user_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.cost_by_user_month(m.staged_queries, m.cost_per_query)
+
+
+def cost_by_role_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.cost_by_role_month(m.staged_queries, m.cost_per_query)
+
+
+def cost_by_query_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.cost_by_query_tag(m.staged_queries, m.cost_per_query)
+
+
+def cost_by_database_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.cost_by_database_context(m.staged_queries, m.cost_per_query)
+
+
+def query_fingerprint_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.query_fingerprint_cost(m.staged_queries, m.cost_per_query)
+
+
+def role_table_access(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.role_table_access(m.accessed_objects, m.staged_queries)
+
+
+def table_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.table_usage_daily(m.accessed_objects, m.staged_queries)
+
+
+def approx_distinct_readers_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.approx_distinct_readers_per_table(m.accessed_objects, m.staged_queries)
+
+
+# Metering, prices and balances -----------------------------------------------
+
+def warehouse_daily_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _billing.warehouse_daily_cost(m.metering, m.daily_rates)
+
+
+def cost_reconciliation_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _billing.cost_reconciliation_daily(m.staged_queries, m.metering)
+
+
+def unattributed_idle_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _billing.unattributed_idle_credits(m.staged_queries, m.metering)
+
+
+def cost_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _billing.cost_coverage_gaps(m.staged_queries, m.metering, m.cost_per_query)
+
+
+def daily_cost_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _billing.daily_cost_anomalies(_model(spark, base_dir).metering)
+
+
+def daily_credit_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _billing.daily_credit_forecast(_model(spark, base_dir).metering)
+
+
+def rate_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _billing.rate_change_log(_model(spark, base_dir).log.rate_sheet_daily)
+
+
+def overage_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _billing.overage_days(m.log.remaining_balance_daily, m.daily_rates)
+
+
+def balance_runway(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _billing.balance_runway(_model(spark, base_dir).log.remaining_balance_daily)
+
+
+def warehouse_size_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _billing.warehouse_size_history(_model(spark, base_dir).log.catalog_warehouses)
+
+
+# Statement log ---------------------------------------------------------------
+
+def failed_queries_by_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _activity.failed_queries_by_error(m.log.query_history, m.log.error_codes)
+
+
+def queue_time_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.queue_time_by_warehouse(_model(spark, base_dir).log.query_history)
+
+
+def long_running_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.long_running_queries(_model(spark, base_dir).log.query_history)
+
+
+def usage_by_hour_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.usage_by_hour_of_week(_model(spark, base_dir).log.query_history)
+
+
+def elapsed_quantiles_per_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.elapsed_quantiles_per_warehouse(_model(spark, base_dir).log.query_history)
+
+
+def user_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.user_activity_sessions(_model(spark, base_dir).log.query_history)
+
+
+def warehouse_concurrency_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _activity.warehouse_concurrency_peak(_model(spark, base_dir).log.query_history)
+
+
+def warehouse_utilization_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _activity.warehouse_utilization_hourly(m.log.query_history, m.metering)
+
+
+def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _activity.user_activity_summary(m.log.query_history, m.log.login_history, m.log.catalog_users)
+
+
+# Access log and catalog ------------------------------------------------------
+
+def unused_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _access.unused_tables(m.log.catalog_tables, m.log.access_history, m.accessed_objects)
+
+
+def uncatalogued_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _access.uncatalogued_objects(m.log.catalog_tables, m.log.access_history)
+
+
+def column_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _access.column_usage(_model(spark, base_dir).log.access_history)
+
+
+def table_lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _access.table_lineage_edges(_model(spark, base_dir).log.access_history)
+
+
+def table_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _access.table_lineage_closure(_model(spark, base_dir).log.access_history)
+
+
+def dropped_tables_still_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _access.dropped_tables_still_read(m.log.catalog_tables, m.accessed_objects, m.staged_queries)
+
+
+def access_json_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _access.access_json_quarantine(_model(spark, base_dir).log.access_history)
+
+
+# Logins and sessions ---------------------------------------------------------
+
+def inactive_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _security.inactive_users(m.log.catalog_users, m.log.query_history, m.log.login_history)
+
+
+def login_failures_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _security.login_failures_by_user(_model(spark, base_dir).log.login_history)
+
+
+def password_spray_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _security.password_spray_suspects(_model(spark, base_dir).log.login_history)
+
+
+def client_version_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _security.client_version_mix(_model(spark, base_dir).log.sessions)
+
+
+def session_client_environment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _security.session_client_environment(_model(spark, base_dir).log.sessions)
+
+
+# Sources ---------------------------------------------------------------------
+
+def source_scan_query_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    _params.ensure_utc(spark)
+    return read_source(spark, UsageLog(spark, base_dir).path("query_history"), "query_history")
+
+
+def load_error_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_error_codes(spark, UsageLog(spark, base_dir).path("error_codes"))
+
+
+def source_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = UsageLog(spark, base_dir)
+    return _validation.source_duplicate_report(
+        {t: spark.read.parquet(log.path(t)) for t in _validation.INPUT_TABLES})
