@@ -15,6 +15,7 @@ from costlens.plans import activity as _activity
 from costlens.plans import billing as _billing
 from costlens.plans import checks as _checks
 from costlens.plans import costs as _costs
+from costlens.plans import mart as _mart
 from costlens.plans import params as _params
 from costlens.plans import reports as _reports
 from costlens.plans import security as _security
@@ -346,3 +347,36 @@ def source_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     log = UsageLog(spark, base_dir)
     return _validation.source_duplicate_report(
         {t: spark.read.parquet(log.path(t)) for t in _validation.INPUT_TABLES})
+
+
+# Mart builds -----------------------------------------------------------------
+
+def mart_root(spark: SparkSession, name: str = "mart") -> str:
+    """A fresh folder for one run, inside the shared checkpoint folder of the session."""
+    import uuid
+    base = _params.checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the mart's tables")
+    return f"{base.rstrip('/')}/costlens-{name}-{uuid.uuid4().hex}"
+
+
+def usage_mart_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the whole mart under a fresh folder and return the fact as written."""
+    m = _model(spark, base_dir)
+    return _mart.full_build(m.log, m.run, mart_root(spark)).fact
+
+
+def warehouse_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the stored warehouse snapshot with the exported listing; return it as stored."""
+    from costlens.sources.sinks import replace_warehouse_snapshot
+    log = UsageLog(spark, base_dir)
+    return replace_warehouse_snapshot(spark.read.parquet(log.path("catalog_warehouses")),
+                                      mart_root(spark, "warehouse-snapshot"))
+
+
+def watermark_advance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load state after loading the staged statements: one row per source."""
+    from costlens.operators.upsert import initial_watermark
+    from costlens.operators.upsert import watermark_advance as advance
+    m = _model(spark, base_dir)
+    return advance(initial_watermark(spark), m.staged_queries, "end_time")

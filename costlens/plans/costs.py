@@ -11,15 +11,15 @@ Cloud services: per day, only the credits above 10% of compute credits are
 billed.  They are shared among all statements of the day by their own cloud
 services credits and priced at the cloud-services price of the day.
 
-Shuffles: slices are aggregated per warehouse-hour (map-side partial
-aggregate), joined with the metering of that hour, and joined back; the sum
-per statement is a second aggregate.  Price lists and daily credits have one
-row per day and are broadcast.
+Shuffles: the statements are read once; slice totals per warehouse-hour are a
+window over (warehouse, hour), the metering join reuses that partitioning, and
+the sum per statement is one more shuffle on ``query_id``.  Price lists and
+daily credits have one row per day and are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,43 +84,60 @@ def _priced(df: DataFrame, daily: DataFrame, latest: DataFrame, date_col: Column
               .drop("rate", "latest_rate", "rate_currency", "latest_currency"))
 
 
-def compute_cost_per_query(staged: DataFrame, metering: DataFrame, rates: DataFrame) -> DataFrame:
-    """Compute cost of each warehouse statement with at least one metered slice."""
-    slices = query_hour_slices(staged, with_share=False)
-    per_hour = (slices.groupBy("warehouse_id", "hour_start")
-                .agg(F.sum("slice_ms").alias("hour_ms"))
-                .join(metering.select("warehouse_id", F.col("start_time").alias("hour_start"),
-                                      F.col("credits_used_compute").cast("double").alias("hour_credits")),
-                      ["warehouse_id", "hour_start"]))
-    share = F.when(F.col("hour_ms") == 0, F.lit(0.0)).otherwise(F.col("slice_ms") / F.col("hour_ms"))
-    metered = slices.join(per_hour, ["warehouse_id", "hour_start"]).withColumn("share", share)
-    daily, latest = price_lookup(rates, "COMPUTE", "compute")
-    priced = _priced(metered, daily, latest, F.to_date(metered["start_time"]))
-    return (priced.withColumn("slice_cost", F.col("hour_credits") * F.col("share") * F.col("price"))
-            .groupBy("query_id")
-            .agg(F.sum("slice_cost").alias("compute_cost")))
-
-
 def cost_per_query(staged: DataFrame, metering: DataFrame, rates: DataFrame) -> DataFrame:
     """Compute and cloud-services cost per staged statement.
 
     ``metering`` must already be restricted to the account (``account_metering``).
     Warehouse statements without a metered slice and statements whose start
     date has no metering get no row.
+
+    One pass over the statements: warehouse statements are exploded into hour
+    slices, other statements keep one row without an hour.  The slice total of
+    each warehouse-hour is a window sum partitioned by (warehouse, hour); rows
+    without an hour are partitioned by their own ``query_id``, so they never
+    gather in one partition.  The metering join reuses that partitioning and
+    the per-statement sum is the only other shuffle.
     """
     q = with_execution_start(staged).select(
-        "query_id", "start_time", "end_time", "execution_start_time",
+        "query_id", "warehouse_id", "start_time", "end_time", "execution_start_time",
         F.col("credits_used_cloud_services").cast("double").alias("own_cs"), "ran_on_warehouse")
-    compute = compute_cost_per_query(staged, metering, rates)
-    on_wh = q.where("ran_on_warehouse").join(compute, "query_id")
-    off_wh = q.where(~F.col("ran_on_warehouse")).withColumn("compute_cost", F.lit(0.0))
-    all_q = on_wh.unionByName(off_wh)
+    s_us = F.unix_micros("execution_start_time")
+    e_us = F.unix_micros("end_time")
+    first = F.floor(s_us / F.lit(C.MICROS_PER_HOUR)).cast("long")
+    last = F.floor((e_us - F.lit(1)) / F.lit(C.MICROS_PER_HOUR)).cast("long")
+    hours = F.when(F.col("ran_on_warehouse") & (last >= first), F.sequence(first, last))
+    rows = q.withColumn("_h", F.explode_outer(hours))
+    h_us = F.col("_h") * F.lit(C.MICROS_PER_HOUR)
+    ms = (F.floor(F.least(e_us, h_us + F.lit(C.MICROS_PER_HOUR)) / 1000)
+          - F.floor(F.greatest(s_us, h_us) / 1000))
+    rows = rows.withColumns({
+        "hour_start": F.timestamp_micros(h_us),
+        "slice_ms": F.greatest(ms, F.lit(0)),
+        "_part": F.when(F.col("_h").isNull(), F.col("query_id")),
+    })
+    hour_w = Window.partitionBy("warehouse_id", "hour_start", "_part")
+    rows = rows.withColumn("_hour_ms", F.sum("slice_ms").over(hour_w))
+    m = metering.select("warehouse_id", F.col("start_time").alias("hour_start"),
+                        F.col("credits_used_compute").cast("double").alias("_credits"))
+    rows = rows.join(m, ["warehouse_id", "hour_start"], "left")
+    daily, latest = price_lookup(rates, "COMPUTE", "compute")
+    rows = _priced(rows, daily, latest, F.to_date(rows["start_time"]))
+    share = F.when(F.col("_hour_ms") == 0, F.lit(0.0)).otherwise(F.col("slice_ms") / F.col("_hour_ms"))
+    per_query = (rows.withColumn("_slice_cost", F.col("_credits") * share * F.col("price"))
+                 .groupBy("query_id")
+                 .agg(F.first("start_time").alias("start_time"), F.first("end_time").alias("end_time"),
+                      F.first("execution_start_time").alias("execution_start_time"),
+                      F.first("own_cs").alias("own_cs"), F.first("ran_on_warehouse").alias("ran_on_warehouse"),
+                      F.sum("_slice_cost").alias("_compute"), F.count("_credits").alias("_metered")))
+    per_query = (per_query.where(~F.col("ran_on_warehouse") | (F.col("_metered") > 0))
+                 .withColumn("compute_cost", F.when(F.col("ran_on_warehouse"), F.col("_compute"))
+                             .otherwise(F.lit(0.0))))
     # One row per metered day: bounded by the length of the metering history.
     days = daily_billable_cloud_services(metering).select(
         F.col("date").alias("cs_date"),
         F.col("cloud_services_credits").cast("double").alias("day_cs"),
         F.col("billable_credits").cast("double").alias("day_billable"))
-    joined = all_q.join(F.broadcast(days), F.to_date(all_q["start_time"]) == days["cs_date"])
+    joined = per_query.join(F.broadcast(days), F.to_date(per_query["start_time"]) == days["cs_date"])
     daily, latest = price_lookup(rates, "COMPUTE", "cloud services")
     priced = _priced(joined, daily, latest, F.col("cs_date"))
     cs_cost = C.safe_divide("own_cs", "day_cs") * F.col("day_billable") * F.col("price")

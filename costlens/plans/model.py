@@ -52,8 +52,11 @@ class UsageModel:
 
     @cached_property
     def daily_rates(self) -> DataFrame:
+        """The price list, cached: it is bounded by the price horizon (days ×
+        usage types, a few thousand rows) and every cost model reads it up to
+        four times."""
         return rates.daily_rates(self.log.rate_sheet_daily, self.log.remaining_balance_daily,
-                                 self.run.account_locator, self.run.as_of)
+                                 self.run.account_locator, self.run.as_of).cache()
 
     @cached_property
     def metering(self) -> DataFrame:

@@ -95,3 +95,10 @@ class Staged:
         self.queries = stage_queries(queries, access, mark)
         self.access = stage_access(access, queries, mark)
         self.objects = accessed_objects(self.access)
+
+    @classmethod
+    def of(cls, queries: DataFrame, access: DataFrame, objects: DataFrame) -> "Staged":
+        """Wrap already staged statements, access records and objects."""
+        s = cls.__new__(cls)
+        s.queries, s.access, s.objects = queries, access, objects
+        return s
