@@ -28,7 +28,9 @@ def failed_queries_by_error(queries: DataFrame, error_codes: DataFrame) -> DataF
     agg = (failed.groupBy(F.to_date("start_time").alias("date"),
                           F.coalesce("error_code", F.lit(NA)).alias("error_code"))
            .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("user_name").alias("user_count"),
-                F.max_by("error_message", F.struct("start_time", "query_id")).alias("sample_message")))
+                # The latest failure that carries a message; NULL when none does.
+                F.max_by("error_message", F.when(F.col("error_message").isNotNull(),
+                                                 F.struct("start_time", "query_id"))).alias("sample_message")))
     return (agg.join(F.broadcast(lookup), agg["error_code"] == lookup["_code"], "left")
             .select("date", "error_code", F.coalesce("_type", F.lit(NA)).alias("error_type"),
                     "failures", "user_count", "sample_message"))

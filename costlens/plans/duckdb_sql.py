@@ -213,6 +213,411 @@ SELECT query_id, start_time, end_time, execution_start_time, compute_cost, cloud
        compute_cost + cloud_services_cost AS query_cost, currency, ran_on_warehouse
 FROM costs"""
 
+_RUN_TS = """
+run_ts AS (
+    SELECT (max(date) + INTERVAL 1 DAY)::TIMESTAMP AS ts FROM rate_sheet_daily WHERE account_locator = '""" + ACCOUNT + """'
+)"""
+
+_KEY_NULL = "'_dbt_utils_surrogate_key_null_'"
+
+
+def _k(*cols: str) -> str:
+    """DuckDB text of the surrogate key of the given column expressions."""
+    parts = " || '-' || ".join(f"coalesce(CAST({c} AS VARCHAR), {_KEY_NULL})" for c in cols)
+    return f"md5({parts})"
+
+
+def _nb(c: str) -> str:
+    """NULL when blank (only spaces), else the value."""
+    return f"CASE WHEN trim({c}, ' ') <> '' THEN {c} END"
+
+
+DIM_ERROR_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+lookup AS (
+    SELECT DISTINCT ON (error_code) error_type, error_code, description FROM (
+        SELECT error_type, error_code, description FROM error_codes
+        UNION ALL SELECT '-', '0', 'Not Available')
+),
+observed AS (
+    SELECT DISTINCT ON (code) code, msg FROM (
+        SELECT coalesce(error_code, '0') AS code, error_message AS msg, start_time, query_id FROM staged)
+    ORDER BY code, start_time DESC NULLS LAST, query_id DESC
+)
+SELECT {_k("coalesce(l.error_code, o.code)")} AS error_id, coalesce(l.error_type, 'N/A') AS error_type,
+       coalesce(l.error_code, o.code) AS error_code,
+       coalesce({_nb("l.description")}, {_nb("o.msg")}, 'N/A') AS description,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM lookup AS l FULL OUTER JOIN observed AS o ON l.error_code = o.code"""
+
+DIM_USERS_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+cat AS (
+    SELECT DISTINCT ON (name) * FROM catalog_users ORDER BY name, created_on DESC NULLS FIRST, user_id DESC
+),
+obs AS (SELECT DISTINCT user_name FROM staged),
+j AS (
+    SELECT coalesce({_nb("c.name")}, {_nb("o.user_name")}, 'N/A') AS name,
+           coalesce(c.created_on, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS created_on,
+           coalesce(c.deleted_on, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS deleted_on,
+           coalesce(c.login_name, 'N/A') AS login_name, coalesce(c.email, 'N/A') AS email, c.has_password,
+           coalesce(c.default_role, 'N/A') AS default_role,
+           coalesce(c.expires_at, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS expires_at,
+           coalesce(c.display_name, 'N/A') AS display_name, c.user_id IS NOT NULL AS in_cat
+    FROM cat AS c FULL OUTER JOIN obs AS o ON c.name = o.user_name
+)
+SELECT {_k("name")} AS combined_users_id, * EXCLUDE (in_cat, rn),
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY in_cat DESC) AS rn FROM j) WHERE rn = 1"""
+
+DIM_SCHEMA_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+cat AS (
+    SELECT DISTINCT ON (catalog_name, schema_name) * FROM catalog_schemata
+    ORDER BY catalog_name, schema_name, last_altered DESC NULLS FIRST, schema_id DESC
+),
+obs AS (SELECT DISTINCT database_name, schema_name FROM staged),
+j AS (
+    SELECT coalesce({_nb("c.catalog_name")}, {_nb("o.database_name")}, 'N/A') AS catalog_name,
+           coalesce({_nb("c.schema_name")}, {_nb("o.schema_name")}, 'N/A') AS schema_name,
+           coalesce(c.schema_owner, 'N/A') AS schema_owner, coalesce(c.is_transient, 'N/A') AS is_transient,
+           coalesce(c.is_managed_access, 'N/A') AS is_managed_access,
+           coalesce(c.default_character_set_catalog, 'N/A') AS default_character_set_catalog,
+           coalesce(c.default_character_set_schema, 'N/A') AS default_character_set_schema,
+           coalesce(c.default_character_set_name, 'N/A') AS default_character_set_name,
+           coalesce(c.sql_path, 'N/A') AS sql_path,
+           coalesce(c.created, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS created,
+           coalesce(c.last_altered, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS last_altered,
+           coalesce(c.comment, 'N/A') AS comment,
+           coalesce(c.deleted, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS deleted,
+           c.schema_id IS NOT NULL AS in_cat
+    FROM cat AS c FULL OUTER JOIN obs AS o ON c.catalog_name = o.database_name AND c.schema_name = o.schema_name
+)
+SELECT {_k("catalog_name", "schema_name")} AS schema_id, * EXCLUDE (in_cat, rn),
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM (SELECT *, row_number() OVER (PARTITION BY catalog_name, schema_name ORDER BY in_cat DESC) AS rn FROM j)
+WHERE rn = 1"""
+
+_TRIM_NA = "coalesce(nullif(trim({c}, ' '), ''), 'N/A')"
+
+DIM_TABLE_SQL = f"""WITH {_OBJECTS}, {_RUN_TS},
+cat AS (
+    SELECT DISTINCT ON (table_catalog, table_schema, table_name) * FROM catalog_tables
+    ORDER BY table_catalog, table_schema, table_name, last_altered DESC NULLS FIRST, table_id DESC
+),
+obs AS (
+    SELECT {_TRIM_NA.format(c="database_name")} AS kc, {_TRIM_NA.format(c="schema_name")} AS ks,
+           {_TRIM_NA.format(c="table_name")} AS kt,
+           min(database_name) AS odb, min(schema_name) AS osch, min(table_name) AS otbl
+    FROM objects GROUP BY 1, 2, 3
+),
+j AS (
+    SELECT coalesce({_nb("o.odb")}, {_nb("c.table_catalog")}, 'N/A') AS table_catalog,
+           coalesce({_nb("o.osch")}, {_nb("c.table_schema")}, 'N/A') AS table_schema,
+           coalesce({_nb("c.table_name")}, {_nb("o.otbl")}, 'N/A') AS table_name,
+           coalesce(c.table_owner, 'N/A') AS table_owner, coalesce(c.table_type, 'N/A') AS table_type,
+           coalesce(c.row_count, 0) AS row_count,
+           coalesce(c.created, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS created,
+           coalesce(c.deleted, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS deleted,
+           c.table_id IS NOT NULL AS in_cat, c.last_altered AS la, c.table_id AS tid
+    FROM cat AS c FULL OUTER JOIN obs AS o
+      ON {_TRIM_NA.format(c="c.table_catalog")} = o.kc AND {_TRIM_NA.format(c="c.table_schema")} = o.ks
+     AND {_TRIM_NA.format(c="c.table_name")} = o.kt
+)
+SELECT {_k("table_catalog", "table_schema", "table_name")} AS table_id, * EXCLUDE (in_cat, la, tid, rn),
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM (SELECT *, row_number() OVER (PARTITION BY table_catalog, table_schema, table_name
+                                   ORDER BY in_cat DESC, la DESC NULLS FIRST, tid DESC) AS rn FROM j)
+WHERE rn = 1"""
+
+DIM_SESSIONS_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+cat AS (SELECT DISTINCT ON (session_id) * FROM sessions ORDER BY session_id),
+obs AS (
+    SELECT DISTINCT ON (session_id) session_id, user_name FROM staged
+    ORDER BY session_id, start_time DESC NULLS LAST, query_id DESC
+),
+j AS (
+    SELECT coalesce(c.session_id, o.session_id, 0) AS session_id,
+           coalesce(c.user_name, o.user_name, 'N/A') AS user_name,
+           coalesce(c.created_on, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS created_on,
+           coalesce(c.authentication_method, 'N/A') AS authentication_method,
+           c.login_event_id, c.client_application_version, c.client_application_id, c.client_environment,
+           c.client_build_id, c.client_version
+    FROM cat AS c FULL OUTER JOIN obs AS o ON c.session_id = o.session_id
+)
+SELECT {_k("session_id")} AS combined_session_id, *,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM j"""
+
+DIM_TAGS_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+obs AS (
+    SELECT DISTINCT coalesce({_nb("query_tag")}, 'N/A') AS tag_name,
+           coalesce({_nb("schema_name")}, 'N/A') AS tag_schema,
+           coalesce({_nb("database_name")}, 'N/A') AS tag_database
+    FROM staged
+)
+SELECT {_k("tag_name", "tag_database", "tag_schema")} AS tags_id, tag_name, tag_schema, tag_database,
+       'N/A' AS tag_owner, 'N/A' AS tag_comment, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created,
+       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS last_altered, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted,
+       'N/A' AS allowed_values, (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM obs"""
+
+DIM_ROLES_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+obs AS (SELECT DISTINCT coalesce({_nb("role_name")}, 'N/A') AS name FROM staged)
+SELECT {_k("name")} AS roles_id, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created_on,
+       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted_on, name, 'N/A' AS comment, 'N/A' AS owner,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM obs"""
+
+DIM_DATABASE_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+obs AS (SELECT DISTINCT {_TRIM_NA.format(c="database_name")} AS database_name FROM staged)
+SELECT {_k("database_name")} AS database_id, database_name, 'N/A' AS database_owner, 'N/A' AS is_transient,
+       'N/A' AS comment, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created,
+       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS last_altered, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM obs"""
+
+DIM_LOGIN_HISTORY_SQL = f"""WITH {_RUN_TS},
+obs AS (SELECT login_event_id AS eid, min(user_name) AS s_user FROM sessions
+        WHERE login_event_id IS NOT NULL GROUP BY 1),
+logs AS (SELECT DISTINCT ON (event_id) * FROM login_history ORDER BY event_id),
+j AS (
+    SELECT coalesce(l.event_timestamp, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS event_timestamp,
+           coalesce(l.event_id, o.eid) AS event_id, coalesce(l.event_type, 'N/A') AS event_type,
+           coalesce(l.user_name, o.s_user, 'N/A') AS user_name, coalesce(l.client_ip, 'N/A') AS client_ip,
+           coalesce(l.reported_client_type, 'N/A') AS reported_client_type,
+           coalesce(l.reported_client_version, 'N/A') AS reported_client_version,
+           coalesce(l.first_authentication_factor, 'N/A') AS first_authentication_factor,
+           coalesce(l.second_authentication_factor, 'N/A') AS second_authentication_factor,
+           coalesce(l.is_success, 'N/A') AS is_success, coalesce(l.error_code, 0) AS error_code,
+           coalesce(l.error_message, 'N/A') AS error_message, l.related_event_id,
+           coalesce(l.connection, 'N/A') AS connection
+    FROM logs AS l FULL OUTER JOIN obs AS o ON l.event_id = o.eid
+)
+SELECT {_k("event_id")} AS login_history_id, *,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM j"""
+
+DIM_WAREHOUSE_SQL = f"""WITH {_STAGED}, {_RUN_TS},
+cat AS (
+    SELECT DISTINCT ON (name) * FROM catalog_warehouses
+    ORDER BY name, updated_on DESC NULLS FIRST, uuid DESC NULLS LAST, state DESC NULLS LAST
+),
+obs AS (
+    SELECT DISTINCT ON (wh) wh, warehouse_size, warehouse_type FROM (
+        SELECT coalesce({_nb("warehouse_name")}, 'N/A') AS wh, warehouse_size, warehouse_type, start_time, query_id
+        FROM staged)
+    ORDER BY wh, start_time DESC NULLS LAST, query_id DESC
+),
+j AS (
+    SELECT coalesce({_nb("c.name")}, {_nb("o.wh")}, 'N/A') AS warehouse_name,
+           coalesce(c.min_cluster_count, 0) AS min_cluster_count,
+           coalesce(c.max_cluster_count, 0) AS max_cluster_count, c.auto_suspend, c.auto_resume, c.uuid,
+           coalesce(c.owner, 'N/A') AS owner, c.state,
+           coalesce(c.size, o.warehouse_size) AS warehouse_size, coalesce(c.type, o.warehouse_type) AS warehouse_type
+    FROM cat AS c FULL OUTER JOIN obs AS o ON c.name = o.wh
+)
+SELECT {_k("warehouse_name")} AS combined_warehouse_id, *,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM j"""
+
+DIM_ACCESS_HISTORY_SQL = f"""WITH {_STAGED}, {_STAGED_ACCESS}, {_RUN_TS},
+rows AS (
+    SELECT DISTINCT ON (a.query_id) a.query_id,
+           coalesce(a.query_start_time, TIMESTAMPTZ '1901-01-01 00:00:00+00') AS query_start_time,
+           coalesce(a.user_name, q.user_name) AS user_name, a.direct_objects_accessed,
+           a.base_objects_accessed, a.objects_modified
+    FROM staged_access AS a JOIN staged AS q USING (query_id)
+    ORDER BY a.query_id, coalesce(a.user_name, q.user_name) IS NULL, a.base_objects_accessed DESC NULLS LAST,
+             a.direct_objects_accessed DESC NULLS LAST, a.objects_modified DESC NULLS LAST,
+             coalesce(a.query_start_time, TIMESTAMPTZ '1901-01-01 00:00:00+00') DESC
+)
+SELECT {_k("query_id")} AS access_history_id, *,
+       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM rows"""
+
+_DISTINCT_QUERIES = """
+all_queries AS (SELECT DISTINCT ON (query_id) * FROM query_history ORDER BY query_id)"""
+
+LOGIN_FAILURES_BY_USER_SQL = """
+SELECT user_name, CAST(event_timestamp AS DATE) AS date, coalesce(error_code, 0) AS error_code,
+       count(*) AS failures, count(DISTINCT client_ip) AS distinct_ips,
+       min(event_timestamp) AS first_failure, max(event_timestamp) AS last_failure
+FROM login_history WHERE is_success = 'NO' GROUP BY 1, 2, 3"""
+
+CLIENT_VERSION_MIX_SQL = """
+SELECT coalesce(client_application_id, 'N/A') AS client_application_id,
+       coalesce(client_version, 'N/A') AS client_version, count(*) AS session_count,
+       count(DISTINCT user_name) AS user_count, min(created_on) AS first_seen, max(created_on) AS last_seen
+FROM (SELECT DISTINCT * FROM sessions) GROUP BY 1, 2"""
+
+QUEUE_TIME_BY_WAREHOUSE_SQL = f"""WITH {_DISTINCT_QUERIES}
+SELECT warehouse_name, CAST(start_time AS DATE) AS date, count(*) AS query_count,
+       sum(queued_overload_time) AS overload_ms, sum(queued_provisioning_time) AS provisioning_ms,
+       sum(queued_repair_time) AS repair_ms,
+       count(*) FILTER (WHERE queued_overload_time > 0 OR queued_provisioning_time > 0 OR queued_repair_time > 0)
+           / count(*) AS queued_share
+FROM all_queries WHERE warehouse_name IS NOT NULL GROUP BY 1, 2"""
+
+LONG_RUNNING_QUERIES_SQL = f"""WITH {_DISTINCT_QUERIES}
+SELECT * FROM (
+    SELECT warehouse_name,
+           CAST(row_number() OVER (PARTITION BY warehouse_name ORDER BY total_elapsed_time DESC, query_id) AS INTEGER) AS rank,
+           query_id, user_name, query_type, total_elapsed_time
+    FROM all_queries WHERE warehouse_name IS NOT NULL AND end_time IS NOT NULL)
+WHERE rank <= 5"""
+
+USAGE_BY_HOUR_OF_WEEK_SQL = f"""WITH {_DISTINCT_QUERIES}
+SELECT coalesce(warehouse_name, 'N/A') AS warehouse_name, CAST(isodow(start_time) AS INTEGER) AS weekday,
+       CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS query_count, count(DISTINCT user_name) AS user_count
+FROM all_queries GROUP BY 1, 2, 3"""
+
+FAILED_QUERIES_BY_ERROR_SQL = f"""WITH {_DISTINCT_QUERIES},
+failed AS (SELECT * FROM all_queries WHERE execution_status IN ('FAIL', 'INCIDENT')),
+lookup AS (SELECT DISTINCT ON (error_code) error_code, error_type FROM error_codes ORDER BY error_code)
+SELECT CAST(f.start_time AS DATE) AS date, coalesce(f.error_code, 'N/A') AS error_code,
+       coalesce(any_value(l.error_type), 'N/A') AS error_type, count(*) AS failures,
+       count(DISTINCT f.user_name) AS user_count,
+       arg_max(f.error_message, (f.start_time, f.query_id)) FILTER (WHERE f.error_message IS NOT NULL) AS sample_message
+FROM failed AS f LEFT JOIN lookup AS l ON l.error_code = coalesce(f.error_code, 'N/A')
+GROUP BY 1, 2"""
+
+RATE_CHANGE_LOG_SQL = """
+SELECT account_locator, service_type, usage_type, date, old_rate::DECIMAL(38,2) AS old_rate,
+       effective_rate::DECIMAL(38,2) AS new_rate, CAST(date - prev_date AS INTEGER) AS days_since_previous
+FROM (
+    SELECT *, lag(effective_rate) OVER w AS old_rate, lag(date) OVER w AS prev_date
+    FROM (SELECT DISTINCT ON (account_locator, date, usage_type) * FROM rate_sheet_daily)
+    WINDOW w AS (PARTITION BY account_locator, service_type, usage_type ORDER BY date))
+WHERE old_rate IS NOT NULL AND old_rate <> effective_rate"""
+
+BALANCE_RUNWAY_SQL = """
+WITH b AS (
+    SELECT date, CAST(free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance
+                      AS DOUBLE) AS total_balance
+    FROM (SELECT DISTINCT * FROM remaining_balance_daily)
+    WHERE free_usage_balance IS NOT NULL AND capacity_balance IS NOT NULL
+      AND on_demand_consumption_balance IS NOT NULL AND rollover_balance IS NOT NULL
+),
+w AS (
+    SELECT date, total_balance, total_balance - lag(total_balance) OVER o AS change,
+           (lag(total_balance, 7) OVER o - total_balance) / (date - lag(date, 7) OVER o) AS burn_per_day
+    FROM b WINDOW o AS (ORDER BY date)
+)
+SELECT *, CASE WHEN total_balance > 0 AND burn_per_day > 0 THEN total_balance / burn_per_day END AS runway_days
+FROM w"""
+
+OVERAGE_DAYS_SQL = f"""WITH {_RATES}
+SELECT b.date, b.total_balance::DECIMAL(38,10) AS total_balance, r.effective_rate::DECIMAL(12,2) AS compute_rate,
+       r.is_overage_rate
+FROM (SELECT date, free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance AS total_balance
+      FROM (SELECT DISTINCT * FROM remaining_balance_daily)) AS b
+LEFT JOIN rates AS r ON r.date = b.date AND r.service_type = 'COMPUTE' AND r.usage_type = 'compute'
+WHERE b.total_balance < 0"""
+
+_COST_ROWS = _COSTS + """,
+cost_rows AS (
+    SELECT q.*, c.compute_cost AS cc, c.cloud_services_cost AS csc, c.compute_cost + c.cloud_services_cost AS qc
+    FROM staged AS q JOIN costs AS c USING (query_id)
+)"""
+
+COST_BY_USER_MONTH_SQL = f"""WITH {_COST_ROWS}
+SELECT user_name, strftime(start_time, '%Y-%m') AS month, count(*) AS query_count, sum(cc) AS compute_cost,
+       sum(csc) AS cloud_services_cost, sum(qc) AS query_cost
+FROM cost_rows GROUP BY 1, 2"""
+
+COST_BY_ROLE_MONTH_SQL = f"""WITH {_COST_ROWS}
+SELECT coalesce(role_name, 'N/A') AS role_name, strftime(start_time, '%Y-%m') AS month, count(*) AS query_count,
+       sum(cc) AS compute_cost, sum(csc) AS cloud_services_cost, sum(qc) AS query_cost
+FROM cost_rows GROUP BY 1, 2"""
+
+COST_BY_QUERY_TAG_SQL = f"""WITH {_COST_ROWS}
+SELECT CASE WHEN query_tag IS NULL OR query_tag = '' THEN 'N/A' ELSE query_tag END AS query_tag,
+       count(*) AS query_count, count(DISTINCT user_name) AS user_count,
+       sum(total_elapsed_time) AS total_elapsed_ms, sum(qc) AS query_cost
+FROM cost_rows GROUP BY 1"""
+
+COST_BY_DATABASE_CONTEXT_SQL = f"""WITH {_COST_ROWS}
+SELECT {_TRIM_NA.format(c="database_name")} AS database_name, {_TRIM_NA.format(c="schema_name")} AS schema_name,
+       count(*) AS query_count, sum(qc) AS query_cost
+FROM cost_rows GROUP BY 1, 2"""
+
+DAILY_USAGE_TREND_SQL = f"""WITH {_COSTS},
+d AS (
+    SELECT CAST(q.start_time AS DATE) AS date, count(*) AS query_count, count(DISTINCT q.user_name) AS user_count,
+           sum(q.bytes_scanned) AS bytes_scanned,
+           coalesce(sum(c.compute_cost + c.cloud_services_cost), 0) AS query_cost
+    FROM staged AS q LEFT JOIN costs AS c USING (query_id) GROUP BY 1
+)
+SELECT *, query_cost - lag(query_cost) OVER (ORDER BY date) AS cost_change,
+       CASE WHEN lag(query_cost) OVER (ORDER BY date) <> 0
+            THEN (query_cost - lag(query_cost) OVER (ORDER BY date)) / lag(query_cost) OVER (ORDER BY date) END
+           AS cost_change_pct
+FROM d"""
+
+TOP_QUERIES_BY_COST_SQL = f"""WITH {_COSTS}
+SELECT CAST(row_number() OVER (ORDER BY c.compute_cost + c.cloud_services_cost DESC NULLS LAST, c.query_id) AS INTEGER)
+           AS rank,
+       c.query_id, q.user_name, q.warehouse_name, q.query_type, c.start_time,
+       c.compute_cost + c.cloud_services_cost AS query_cost
+FROM costs AS c JOIN staged AS q USING (query_id)
+ORDER BY rank LIMIT 10"""
+
+ROLE_TABLE_ACCESS_SQL = f"""WITH {_STAGED}, {_OBJECTS}
+SELECT coalesce(q.role_name, 'N/A') AS role_name, {_TRIM_NA.format(c="o.database_name")} AS database_name,
+       {_TRIM_NA.format(c="o.schema_name")} AS schema_name, {_TRIM_NA.format(c="o.table_name")} AS table_name,
+       count(DISTINCT o.query_id) AS query_count, count(DISTINCT q.user_name) AS user_count,
+       max(q.start_time) AS last_read
+FROM objects AS o JOIN staged AS q USING (query_id) GROUP BY 1, 2, 3, 4"""
+
+TABLE_USAGE_DAILY_SQL = f"""WITH {_STAGED}, {_OBJECTS},
+reads AS (
+    SELECT DISTINCT o.query_id, {_TRIM_NA.format(c="o.database_name")} AS database_name,
+           {_TRIM_NA.format(c="o.schema_name")} AS schema_name, {_TRIM_NA.format(c="o.table_name")} AS table_name
+    FROM objects AS o
+),
+r AS (
+    SELECT reads.*, q.user_name, q.start_time, q.bytes_scanned,
+           count(*) OVER (PARTITION BY reads.query_id) AS n
+    FROM reads JOIN staged AS q USING (query_id)
+)
+SELECT CAST(start_time AS DATE) AS date, database_name, schema_name, table_name, count(*) AS query_count,
+       count(DISTINCT user_name) AS user_count, sum(bytes_scanned / n) AS bytes_scanned
+FROM r GROUP BY 1, 2, 3, 4"""
+
+UNCATALOGUED_OBJECTS_SQL = """
+WITH a AS (SELECT DISTINCT query_id, query_start_time, user_name, direct_objects_accessed, base_objects_accessed,
+                           objects_modified FROM access_history),
+e AS (SELECT query_id, query_start_time, unnest(json_extract(base_objects_accessed, '$[*]')) AS el FROM a
+      WHERE json_valid(base_objects_accessed) AND json_type(base_objects_accessed) = 'ARRAY'),
+o AS (SELECT query_id, query_start_time,
+             trim(replace(split_part(n, '.', 1), '"', ''), ' ') AS database_name,
+             trim(replace(split_part(n, '.', 2), '"', ''), ' ') AS schema_name,
+             trim(replace(split_part(n, '.', 3), '"', ''), ' ') AS table_name
+      FROM (SELECT *, json_extract_string(el, '$.objectName') AS n FROM e) WHERE n IS NOT NULL)
+SELECT database_name, schema_name, table_name, count(DISTINCT query_id) AS reads,
+       min(query_start_time) AS first_read, max(query_start_time) AS last_read
+FROM o
+WHERE NOT EXISTS (SELECT 1 FROM catalog_tables AS c WHERE c.table_catalog = o.database_name
+                  AND c.table_schema = o.schema_name AND c.table_name = o.table_name)
+GROUP BY 1, 2, 3"""
+
+COST_RECONCILIATION_DAILY_SQL = f"""WITH {_SLICES}, {_METERING},
+attributed AS (
+    SELECT m.warehouse_id, m.start_time, sum(m.credits_used_compute::DOUBLE * s.share) AS credits
+    FROM metering AS m JOIN slices AS s ON s.warehouse_id = m.warehouse_id AND s.hour_start = m.start_time
+    GROUP BY 1, 2
+)
+SELECT CAST(m.start_time AS DATE) AS date, sum(m.credits_used_compute::DOUBLE) AS metered_credits,
+       coalesce(sum(a.credits), 0) AS attributed_credits,
+       sum(m.credits_used_compute::DOUBLE) - coalesce(sum(a.credits), 0) AS unattributed_credits
+FROM metering AS m LEFT JOIN attributed AS a USING (warehouse_id, start_time)
+GROUP BY 1"""
+
+UNATTRIBUTED_IDLE_CREDITS_SQL = f"""WITH {_SLICES}, {_METERING}
+SELECT m.warehouse_id, m.warehouse_name, m.start_time AS hour_start, m.credits_used_compute,
+       m.credits_used_cloud_services
+FROM metering AS m
+WHERE NOT EXISTS (SELECT 1 FROM slices AS s WHERE s.warehouse_id = m.warehouse_id AND s.hour_start = m.start_time
+                  AND s.slice_ms > 0)"""
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -222,4 +627,35 @@ BY_QUERY: dict[str, str] = {
     "daily_billable_cloud_services": DAILY_BILLABLE_CLOUD_SERVICES_SQL,
     "query_hour_slices": QUERY_HOUR_SLICES_SQL,
     "cost_per_query": COST_PER_QUERY_SQL,
+    "dim_error": DIM_ERROR_SQL,
+    "dim_users": DIM_USERS_SQL,
+    "dim_schema": DIM_SCHEMA_SQL,
+    "dim_table": DIM_TABLE_SQL,
+    "dim_sessions": DIM_SESSIONS_SQL,
+    "dim_tags": DIM_TAGS_SQL,
+    "dim_roles": DIM_ROLES_SQL,
+    "dim_database": DIM_DATABASE_SQL,
+    "dim_login_history": DIM_LOGIN_HISTORY_SQL,
+    "dim_warehouse": DIM_WAREHOUSE_SQL,
+    "dim_access_history": DIM_ACCESS_HISTORY_SQL,
+    "login_failures_by_user": LOGIN_FAILURES_BY_USER_SQL,
+    "client_version_mix": CLIENT_VERSION_MIX_SQL,
+    "queue_time_by_warehouse": QUEUE_TIME_BY_WAREHOUSE_SQL,
+    "long_running_queries": LONG_RUNNING_QUERIES_SQL,
+    "usage_by_hour_of_week": USAGE_BY_HOUR_OF_WEEK_SQL,
+    "failed_queries_by_error": FAILED_QUERIES_BY_ERROR_SQL,
+    "rate_change_log": RATE_CHANGE_LOG_SQL,
+    "balance_runway": BALANCE_RUNWAY_SQL,
+    "overage_days": OVERAGE_DAYS_SQL,
+    "cost_by_user_month": COST_BY_USER_MONTH_SQL,
+    "cost_by_role_month": COST_BY_ROLE_MONTH_SQL,
+    "cost_by_query_tag": COST_BY_QUERY_TAG_SQL,
+    "cost_by_database_context": COST_BY_DATABASE_CONTEXT_SQL,
+    "daily_usage_trend": DAILY_USAGE_TREND_SQL,
+    "top_queries_by_cost": TOP_QUERIES_BY_COST_SQL,
+    "role_table_access": ROLE_TABLE_ACCESS_SQL,
+    "table_usage_daily": TABLE_USAGE_DAILY_SQL,
+    "uncatalogued_objects": UNCATALOGUED_OBJECTS_SQL,
+    "cost_reconciliation_daily": COST_RECONCILIATION_DAILY_SQL,
+    "unattributed_idle_credits": UNATTRIBUTED_IDLE_CREDITS_SQL,
 }

@@ -1,4 +1,4 @@
-"""Staging, prices and costs against the DuckDB reference SQL."""
+"""Every query with reference SQL against DuckDB, on a clean and a dirty input."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from costlens import jobs
 from costlens.plans import duckdb_sql
 from tests.compare import assert_same_rows, duck
 
-CORE = ["stage_queries", "stage_access", "accessed_objects", "tables_per_query", "daily_rates",
-        "daily_billable_cloud_services", "query_hour_slices", "cost_per_query"]
+NAMES = sorted(duckdb_sql.BY_QUERY)
 
 
-@pytest.mark.parametrize("name", CORE)
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_matches_reference_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
