@@ -52,11 +52,16 @@ class UsageModel:
 
     @cached_property
     def daily_rates(self) -> DataFrame:
-        """The price list, cached: it is bounded by the price horizon (days ×
-        usage types, a few thousand rows) and every cost model reads it up to
-        four times."""
-        return rates.daily_rates(self.log.rate_sheet_daily, self.log.remaining_balance_daily,
-                                 self.run.account_locator, self.run.as_of).cache()
+        """The price list, computed once and held as a small local table.
+
+        It is bounded by the price horizon (days × usage types, a few thousand
+        rows; ``rates.materialize`` refuses more), every cost model reads it up
+        to four times, and as a local relation it is broadcast to the tasks
+        that price slices and statements.
+        """
+        return rates.materialize(rates.daily_rates(
+            self.log.rate_sheet_daily, self.log.remaining_balance_daily,
+            self.run.account_locator, self.run.as_of))
 
     @cached_property
     def metering(self) -> DataFrame:
