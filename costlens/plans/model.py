@@ -8,6 +8,7 @@ here triggers a Spark action except reading the one scalar ``as_of``.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from functools import cached_property
 
@@ -17,6 +18,27 @@ from costlens.plans import costs, dimensions, fact, params, rates, staging
 from costlens.sources.readers import UsageLog
 
 
+# Small results computed from the inputs once per session: the run's as_of and
+# the price list (bounded by rates.MAX_PRICE_ROWS).  Keys carry the input
+# files' modification times, so changed inputs are read again.
+_MEMO: dict[tuple, object] = {}
+
+
+def _stamp(log: UsageLog, name: str) -> tuple[str, int]:
+    """(path, newest modification time of the input's files) via the Hadoop file system."""
+    jvm = log.spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log.path(name))
+    try:
+        fs = path.getFileSystem(log.spark.sparkContext._jsc.hadoopConfiguration())
+        it = fs.listFiles(path, True)
+        newest = 0
+        while it.hasNext():
+            newest = max(newest, it.next().getModificationTime())
+    except Exception:
+        newest = -1
+    return log.path(name), newest
+
+
 class UsageModel:
     def __init__(self, log: UsageLog, run: params.RunParams):
         self.log = log
@@ -28,7 +50,11 @@ class UsageModel:
         params.ensure_utc(spark)
         log = UsageLog(spark, base_dir)
         acct = account or params.account_locator(spark)
-        return cls(log, params.run_params_for(log.rate_sheet_daily, acct, mark))
+        key = ("as_of", id(spark), acct, _stamp(log, "rate_sheet_daily"))
+        if key not in _MEMO:
+            _MEMO[key] = params.run_params_for(log.rate_sheet_daily, acct)
+        run = dataclasses.replace(_MEMO[key], mark=mark)
+        return cls(log, run)
 
     @property
     def spark(self) -> SparkSession:
@@ -59,9 +85,15 @@ class UsageModel:
         to four times, and as a local relation it is broadcast to the tasks
         that price slices and statements.
         """
-        return rates.materialize(rates.daily_rates(
-            self.log.rate_sheet_daily, self.log.remaining_balance_daily,
-            self.run.account_locator, self.run.as_of))
+        key = ("rates", id(self.spark), self.run.account_locator, self.run.as_of,
+               _stamp(self.log, "rate_sheet_daily"), _stamp(self.log, "remaining_balance_daily"))
+        if key not in _MEMO:
+            local = rates.materialize(rates.daily_rates(
+                self.log.rate_sheet_daily, self.log.remaining_balance_daily,
+                self.run.account_locator, self.run.as_of))
+            _MEMO[key] = (local.collect(), local.schema)
+        rows, schema = _MEMO[key]
+        return self.spark.createDataFrame(rows, schema)
 
     @cached_property
     def metering(self) -> DataFrame:
