@@ -108,3 +108,8 @@ def is_json_array(c: str | Column) -> Column:
 def json_text_field(c: str | Column, key: str) -> Column:
     """Text value of a top-level key of a JSON object; NULL when absent or malformed."""
     return F.get_json_object(col(c), f"$.{key}")
+
+
+def fill_defaults(df, defaults: dict):
+    """Replace NULL in the given columns by their defaults; blanks stay."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})

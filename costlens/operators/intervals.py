@@ -61,3 +61,16 @@ def share_of_group(df: DataFrame, weight: str, keys: list[str], name: str = "sha
               .withColumn(name, F.when(F.col(total_name) == 0, F.lit(0.0))
                           .otherwise(F.col(weight) / F.col(total_name)))
               .drop(total_name, *renamed))
+
+
+def date_spine(spark, as_of, days: int = 1095) -> DataFrame:
+    """One row per day: the ``days`` days ending on ``as_of``, distributed by ``spark.range``."""
+    return spark.range(days).select(F.date_sub(F.lit(as_of), F.col("id").cast("int")).alias("date"))
+
+
+def hour_spine(spark, as_of, hours: int = 17520) -> DataFrame:
+    """(hour_start, hour_end) rows; the last hour starts at 23:00 on ``as_of``."""
+    end_us = F.unix_micros(F.date_add(F.lit(as_of), 1).cast("timestamp"))
+    start = F.timestamp_micros(end_us - (F.col("id") + 1) * F.lit(MICROS_PER_HOUR))
+    return spark.range(hours).select(start.alias("hour_start"),
+                                     F.timestamp_add("HOUR", F.lit(1), start).alias("hour_end"))

@@ -98,3 +98,11 @@ class UsageLog:
         if name in schemas.DECLARED:
             return self.table(name)
         raise AttributeError(name)
+
+
+def register_views(log: UsageLog, names: list[str] | None = None) -> list[str]:
+    """Expose the typed inputs to SQL as temporary views under their own names."""
+    names = names or [n for n in schemas.DECLARED if n not in schemas.OPTIONAL_INPUTS]
+    for n in names:
+        log.table(n).createOrReplaceTempView(n)
+    return names

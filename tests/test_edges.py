@@ -78,3 +78,20 @@ def test_blank_handling(spark):
     rows = df.select(C.first_non_blank("v").alias("a"), C.trimmed_or_na("v").alias("b"), C.na("v").alias("c")).collect()
     assert [tuple(r) for r in rows] == [("N/A", "N/A", "N/A"), ("N/A", "N/A", ""), ("N/A", "N/A", "  "),
                                         (" x ", "x", " x ")]
+
+
+def test_spines(spark):
+    import datetime as dt
+    from costlens.operators.intervals import date_spine, hour_spine
+    days = [r[0] for r in date_spine(spark, dt.date(2024, 1, 31), 3).orderBy("date").collect()]
+    assert days == [dt.date(2024, 1, 29), dt.date(2024, 1, 30), dt.date(2024, 1, 31)]
+    hours = hour_spine(spark, dt.date(2024, 1, 31), 2).orderBy("hour_start").collect()
+    assert [tuple(h) for h in hours] == [(ts("2024-01-31 22:00:00"), ts("2024-01-31 23:00:00")),
+                                         (ts("2024-01-31 23:00:00"), ts("2024-02-01 00:00:00"))]
+
+
+def test_register_views(spark, sf001):
+    from costlens.sources.readers import UsageLog, register_views
+    names = register_views(UsageLog(spark, sf001))
+    assert "query_history" in names
+    assert spark.sql("SELECT count(*) FROM error_codes").first()[0] == 60
