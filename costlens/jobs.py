@@ -90,7 +90,7 @@ dim_warehouse = _dim("warehouse")
 
 
 def fact_usage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).fact_reference
+    return _model(spark, base_dir).fact_original
 
 
 def fact_usage_metrics_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     dims = {f"dim_{n}": m.dims.get(n) for n in m.dims.NAMES}
     return _checks.check_relationships(
-        {"reference": m.fact_reference, "corrected": m.fact_corrected}, dims)
+        {"reference": m.fact_original, "corrected": m.fact_corrected}, dims)
 
 
 def data_checks_cost_per_query(spark: SparkSession, base_dir: str) -> DataFrame:

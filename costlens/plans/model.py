@@ -116,10 +116,10 @@ class UsageModel:
     def fact(self, corrected: bool) -> DataFrame:
         if corrected:
             return self.fact_corrected
-        return self.fact_reference
+        return self.fact_original
 
     @cached_property
-    def fact_reference(self) -> DataFrame:
+    def fact_original(self) -> DataFrame:
         return fact.fact_usage_metrics(self.staged_queries, self.accessed_objects,
                                        self.log.sessions, self.cost_per_query,
                                        self.run.run_ts, corrected=False)

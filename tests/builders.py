@@ -1,4 +1,7 @@
-"""Build small input tables with the declared schemas; unspecified columns are NULL."""
+"""Build small input tables with the declared schemas; unspecified columns are NULL.
+
+The rows the tests build with these helpers are made up for the tests.
+"""
 
 from __future__ import annotations
 
