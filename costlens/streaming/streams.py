@@ -78,53 +78,54 @@ def run_report_stream(spark: SparkSession, source_dir: str, name: str, report, s
     return spark.read.parquet(sink_dir)
 
 
-def _land(landing: str):
-    """Append a micro-batch to a landing table, idempotently per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(landing))
-    return write
-
-
 def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str, access_dir: str,
                    max_files: int | None = 1) -> DataFrame:
     """Keep the mart current from arriving statement and access log files.
 
-    Both logs land in landing tables under the mart (one partition per
-    micro-batch, so a repeated batch replaces itself).  After each statement
-    batch the mart is refreshed with every landed statement not staged yet,
-    whatever its end time, so late rows are kept; statements whose access
-    record lands later are staged by a later refresh.  Other inputs are read
-    whole from ``log``.
+    Two small state tables live under the mart: statements that arrived but
+    are not staged yet (no access record so far) and access records whose
+    statement is not staged yet.  Each access micro-batch is added to the
+    latter; each statement micro-batch, together with both pending tables, is
+    handed to an incremental refresh that decides what is new by ``query_id``
+    (no time mark, so late rows are kept), after which both pending tables
+    keep only what is still unstaged.  A refresh therefore reads the new rows
+    and the pending ones, never the whole history of arrivals.  State tables
+    are versioned and stream progress is checkpointed, so a stopped stream
+    restarts without loss or repeat; exact repeats of an access row collapse.
     """
     spark = log.spark
-    land_q = os.path.join(mart_root, "landing", "query_history")
-    land_a = os.path.join(mart_root, "landing", "access_history")
     ck = os.path.join(mart_root, "_checkpoints")
-
-    def landed(path: str, name: str) -> DataFrame:
-        try:
-            df = spark.read.schema(schemas.DECLARED[name]).parquet(path)
-            return df.select(*[f.name for f in schemas.DECLARED[name].fields])
-        except Exception:
-            return spark.createDataFrame([], schemas.DECLARED[name])
-
-    def refresh_now() -> None:
-        first = M.Mart(spark, mart_root).load_state() is None
-        queries, access = landed(land_q, "query_history"), landed(land_a, "access_history")
-        if queries.limit(1).count() == 0:
-            return
-        M.refresh(log, run, mart_root, full_refresh=first, queries=queries, access=access,
-                  use_mark=False)
-
-    _start(read_stream(spark, access_dir, "access_history", max_files), os.path.join(ck, "access"),
-           _land(land_a)).awaitTermination()
+    mart = M.Mart(spark, mart_root)
+    t_pq, t_pa = mart.table("stream", "pending_queries"), mart.table("stream", "pending_access")
+    q_cols = [f.name for f in schemas.DECLARED["query_history"].fields]
+    a_cols = [f.name for f in schemas.DECLARED["access_history"].fields]
+
+    def pending(t, name: str) -> DataFrame:
+        df = t.read()
+        return spark.createDataFrame([], schemas.DECLARED[name]) if df is None else df
+
+    def on_access(batch: DataFrame, batch_id: int) -> None:
+        t_pa.write(pending(t_pa, "access_history").unionByName(batch.select(*a_cols)).distinct())
+
+    def refresh_with(new_queries: DataFrame) -> None:
+        cand_q = (pending(t_pq, "query_history").unionByName(new_queries.select(*q_cols))
+                  .where(F.col("end_time").isNotNull()).dropDuplicates(["query_id"]))
+        cand_q = t_pq.write(cand_q)
+        cand_a = pending(t_pa, "access_history")
+        first = mart.load_state() is None
+        M.refresh(log, run, mart_root, full_refresh=first, queries=cand_q, access=cand_a, use_mark=False)
+        staged = M.staged_ids(spark, mart_root)
+        t_pq.write(cand_q.join(staged, "query_id", "left_anti"))
+        t_pa.write(cand_a.join(staged, "query_id", "left_anti"))
 
     def on_queries(batch: DataFrame, batch_id: int) -> None:
-        _land(land_q)(batch, batch_id)
-        refresh_now()
+        refresh_with(batch)
 
+    _start(read_stream(spark, access_dir, "access_history", max_files), os.path.join(ck, "access"),
+           on_access).awaitTermination()
     _start(read_stream(spark, query_dir, "query_history", max_files), os.path.join(ck, "queries"),
            on_queries).awaitTermination()
-    refresh_now()
-    return M.Mart(spark, mart_root).fact()
+    # Statements whose access records arrived after them.
+    if t_pq.read() is not None and t_pq.read().limit(1).count():
+        refresh_with(spark.createDataFrame([], schemas.DECLARED["query_history"]))
+    return mart.fact()
