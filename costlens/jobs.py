@@ -352,11 +352,14 @@ def source_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Mart builds -----------------------------------------------------------------
 
 def mart_root(spark: SparkSession, name: str = "mart") -> str:
-    """A fresh folder for one run, inside the shared checkpoint folder of the session."""
+    """A fresh folder for one run's tables: inside the session's shared checkpoint
+    folder when one is configured, else inside its table warehouse folder."""
     import uuid
-    base = _params.checkpoint_dir(spark)
+    base = _params.checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the mart's tables")
+        raise RuntimeError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a shared folder")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
     return f"{base.rstrip('/')}/costlens-{name}-{uuid.uuid4().hex}"
 
 
