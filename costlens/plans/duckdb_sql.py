@@ -618,6 +618,208 @@ FROM metering AS m
 WHERE NOT EXISTS (SELECT 1 FROM slices AS s WHERE s.warehouse_id = m.warehouse_id AND s.hour_start = m.start_time
                   AND s.slice_ms > 0)"""
 
+_DISTINCT_ACCESS = """
+a_rows AS (SELECT DISTINCT query_id, query_start_time, user_name, direct_objects_accessed, base_objects_accessed,
+                           objects_modified FROM access_history)"""
+
+
+def _elements(col: str, src: str = "a_rows") -> str:
+    """Elements of a JSON array column of ``src`` with their objectName, for valid arrays only."""
+    return f"""(SELECT query_id, query_start_time, user_name, el, json_extract_string(el, '$.objectName') AS n
+        FROM (SELECT *, unnest(json_extract({col}, '$[*]')) AS el FROM {src}
+              WHERE json_valid({col}) AND json_type({col}) = 'ARRAY'))"""
+
+
+USAGE_BY_USER_AND_CLIENT_SQL = f"""WITH {_COSTS},
+sess AS (SELECT DISTINCT ON (session_id) session_id, login_event_id FROM sessions),
+logins AS (SELECT DISTINCT ON (event_id) event_id, client_ip, reported_client_type FROM login_history),
+client AS (SELECT s.session_id, l.client_ip, l.reported_client_type FROM sess AS s
+           JOIN logins AS l ON l.event_id = s.login_event_id)
+SELECT q.user_name, coalesce(c.client_ip, 'N/A') AS client_ip,
+       coalesce(c.reported_client_type, 'N/A') AS reported_client_type, count(*) AS query_count,
+       count(DISTINCT q.session_id) AS session_count, count(DISTINCT CAST(q.start_time AS DATE)) AS active_days,
+       min(q.start_time) AS first_seen, max(q.start_time) AS last_seen,
+       coalesce(sum(k.compute_cost + k.cloud_services_cost), 0) AS query_cost
+FROM staged AS q LEFT JOIN client AS c USING (session_id) LEFT JOIN costs AS k USING (query_id)
+GROUP BY 1, 2, 3"""
+
+UNUSED_TABLES_SQL = f"""WITH {_OBJECTS},
+cat AS (
+    SELECT * FROM (SELECT DISTINCT ON (table_catalog, table_schema, table_name) * FROM catalog_tables
+                   ORDER BY table_catalog, table_schema, table_name, last_altered DESC NULLS FIRST, table_id DESC)
+    WHERE deleted IS NULL
+),
+direct AS (
+    SELECT trim(replace(split_part(n, '.', 1), '"', ''), ' ') AS d, trim(replace(split_part(n, '.', 2), '"', ''), ' ') AS s,
+           trim(replace(split_part(n, '.', 3), '"', ''), ' ') AS t
+    FROM {_elements("direct_objects_accessed", "access_history")} WHERE n IS NOT NULL
+),
+read AS (
+    SELECT trim(database_name, ' ') AS d, trim(schema_name, ' ') AS s, trim(table_name, ' ') AS t FROM objects
+    UNION SELECT * FROM direct
+)
+SELECT table_catalog, table_schema, table_name, table_owner, table_type, row_count, bytes, last_altered
+FROM cat WHERE NOT EXISTS (SELECT 1 FROM read AS r WHERE r.d = trim(cat.table_catalog, ' ')
+                           AND r.s = trim(cat.table_schema, ' ') AND r.t = trim(cat.table_name, ' '))"""
+
+COLUMN_USAGE_SQL = f"""WITH {_DISTINCT_ACCESS},
+els AS (SELECT * FROM {_elements("base_objects_accessed")} WHERE n IS NOT NULL),
+cols AS (
+    SELECT query_id, query_start_time, user_name, n AS object_name,
+           json_extract_string(c, '$.columnName') AS column_name
+    FROM (SELECT *, unnest(json_extract(el, '$.columns[*]')) AS c FROM els
+          WHERE json_type(json_extract(el, '$.columns')) = 'ARRAY')
+)
+SELECT object_name, column_name, count(DISTINCT query_id) AS query_count, count(DISTINCT user_name) AS user_count,
+       max(query_start_time) AS last_read
+FROM cols WHERE column_name IS NOT NULL GROUP BY 1, 2"""
+
+TABLE_LINEAGE_EDGES_SQL = f"""WITH {_DISTINCT_ACCESS},
+src AS (SELECT query_id, query_start_time, user_name, n AS source FROM {_elements("base_objects_accessed")}
+        WHERE n IS NOT NULL),
+tgt AS (SELECT DISTINCT query_id, query_start_time, user_name, n AS target FROM {_elements("objects_modified")}
+        WHERE n IS NOT NULL)
+SELECT source, target, count(DISTINCT s.query_id) AS query_count, min(s.query_start_time) AS first_seen,
+       max(s.query_start_time) AS last_seen
+FROM src AS s JOIN tgt AS t ON s.query_id = t.query_id AND s.query_start_time IS NOT DISTINCT FROM t.query_start_time
+     AND s.user_name IS NOT DISTINCT FROM t.user_name
+WHERE source <> target GROUP BY 1, 2"""
+
+SESSION_CLIENT_ENVIRONMENT_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id) * FROM sessions)
+SELECT coalesce(CASE WHEN json_valid(client_environment) AND json_type(client_environment) = 'OBJECT'
+                     THEN json_extract_string(client_environment, '$.OS') END, 'N/A') AS os,
+       coalesce(CASE WHEN json_valid(client_environment) AND json_type(client_environment) = 'OBJECT'
+                     THEN json_extract_string(client_environment, '$.APPLICATION') END, 'N/A') AS application,
+       count(*) AS session_count, count(DISTINCT user_name) AS user_count
+FROM s GROUP BY 1, 2"""
+
+DAILY_COST_ANOMALIES_SQL = f"""WITH {_METERING},
+d AS (SELECT warehouse_id, CAST(start_time AS DATE) AS date, sum(credits_used_compute)::DOUBLE AS compute_credits
+      FROM metering GROUP BY 1, 2),
+w AS (
+    SELECT *, count(compute_credits) OVER h AS n, avg(compute_credits) OVER h AS mean,
+           stddev_samp(compute_credits) OVER h AS stddev
+    FROM d WINDOW h AS (PARTITION BY warehouse_id ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT warehouse_id, date, compute_credits, mean, stddev,
+       CASE WHEN stddev <> 0 THEN (compute_credits - mean) / stddev END AS z
+FROM w WHERE n >= 7 AND compute_credits > mean + 3 * stddev"""
+
+DROPPED_TABLES_STILL_READ_SQL = f"""WITH {_STAGED}, {_OBJECTS},
+reads AS (
+    SELECT DISTINCT o.query_id, trim(o.database_name, ' ') AS d, trim(o.schema_name, ' ') AS s,
+           trim(o.table_name, ' ') AS t, q.start_time
+    FROM objects AS o JOIN staged AS q USING (query_id)
+),
+per_read AS (
+    SELECT r.query_id, r.d, r.s, r.t, r.start_time,
+           bool_and(c.deleted IS NOT NULL) AS all_dropped, bool_or(c.deleted <= r.start_time) AS dropped_before,
+           bool_or(c.created <= r.start_time AND r.start_time < c.deleted) AS live, max(c.deleted) AS last_deleted
+    FROM reads AS r JOIN catalog_tables AS c
+      ON c.table_catalog = r.d AND c.table_schema = r.s AND c.table_name = r.t
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT d AS table_catalog, s AS table_schema, t AS table_name, count(DISTINCT query_id) AS late_reads,
+       max(last_deleted) AS last_deleted, max(start_time) AS last_read
+FROM per_read WHERE all_dropped AND dropped_before AND NOT coalesce(live, false) GROUP BY 1, 2, 3"""
+
+COST_COVERAGE_GAPS_SQL = f"""WITH {_COSTS},
+gaps AS (SELECT q.* FROM staged AS q WHERE q.warehouse_size IS NOT NULL
+         AND q.query_id NOT IN (SELECT query_id FROM costs)),
+has_slice AS (SELECT DISTINCT query_id FROM slices),
+metered AS (SELECT DISTINCT s.query_id FROM slices AS s JOIN metering AS m
+            ON m.warehouse_id = s.warehouse_id AND m.start_time = s.hour_start),
+meter_days AS (SELECT DISTINCT CAST(start_time AS DATE) AS d FROM metering)
+SELECT g.query_id, g.warehouse_id, g.start_time, g.end_time,
+       CASE WHEN g.query_id NOT IN (SELECT query_id FROM has_slice) THEN 'no_slice'
+            WHEN g.query_id NOT IN (SELECT query_id FROM metered) THEN 'unmetered'
+            WHEN CAST(g.start_time AS DATE) NOT IN (SELECT d FROM meter_days) THEN 'no_metering_on_start_date'
+            ELSE 'no_price' END AS reason
+FROM gaps AS g"""
+
+INACTIVE_USERS_SQL = """
+WITH u AS (
+    SELECT * FROM (SELECT DISTINCT ON (name) * FROM catalog_users ORDER BY name, created_on DESC NULLS FIRST, user_id DESC)
+    WHERE deleted_on IS NULL AND NOT coalesce(disabled, false)
+),
+e AS (SELECT max(start_time) AS t FROM query_history),
+q AS (SELECT user_name, max(start_time) AS last_query,
+             bool_or(start_time > (SELECT t FROM e) - INTERVAL 30 DAY AND start_time <= (SELECT t FROM e)) AS recent
+      FROM query_history GROUP BY 1),
+l AS (SELECT user_name, max(event_timestamp) AS last_login,
+             bool_or(event_timestamp > (SELECT t FROM e) - INTERVAL 30 DAY AND event_timestamp <= (SELECT t FROM e)) AS recent
+      FROM login_history WHERE is_success = 'YES' GROUP BY 1)
+SELECT u.name, u.created_on, u.default_role, q.last_query, l.last_login
+FROM u LEFT JOIN q ON q.user_name = u.name LEFT JOIN l ON l.user_name = u.name
+WHERE NOT coalesce(q.recent, false) AND NOT coalesce(l.recent, false)"""
+
+def _fact_sql(corrected: bool) -> str:
+    """The usage fact in DuckDB, in the original or the corrected mode."""
+    na = _TRIM_NA.format
+    if corrected:
+        keys = f"""{_k("q.query_id")} AS access_history_id, l.login_history_id, l.combined_session_id,
+       q.query_id AS query_id, {_k(na(c="q.database_name"))} AS database_id,
+       {_k("coalesce(q.error_code, '0')")} AS error_id, {_k(f"coalesce({_nb('q.role_name')}, 'N/A')")} AS roles_id,
+       {_k(f"coalesce({_nb('q.database_name')}, 'N/A')", f"coalesce({_nb('q.schema_name')}, 'N/A')")} AS schema_id,
+       {_k(f"coalesce({_nb('q.query_tag')}, 'N/A')", f"coalesce({_nb('q.database_name')}, 'N/A')",
+           f"coalesce({_nb('q.schema_name')}, 'N/A')")} AS tags_id,
+       {_k(f"coalesce({_nb('q.user_name')}, 'N/A')")} AS combined_users_id,
+       {_k(f"coalesce({_nb('q.warehouse_name')}, 'N/A')")} AS combined_warehouse_id, dt.table_id"""
+        n_expr = "count(DISTINCT (d, s, t))"
+        weight = "1"
+        table_join = f"""LEFT JOIN (WITH {_OBJECTS.replace("objects AS", "objs AS")}, {_RUN_TS},
+            cat AS (SELECT DISTINCT ON (table_catalog, table_schema, table_name) * FROM catalog_tables
+                    ORDER BY table_catalog, table_schema, table_name, last_altered DESC NULLS FIRST, table_id DESC),
+            obs AS (SELECT {na(c="database_name")} AS kc, {na(c="schema_name")} AS ks, {na(c="table_name")} AS kt,
+                           min(database_name) AS odb, min(schema_name) AS osch, min(table_name) AS otbl
+                    FROM objs GROUP BY 1, 2, 3),
+            rows AS (SELECT coalesce({_nb("o.odb")}, {_nb("c.table_catalog")}, 'N/A') AS table_catalog,
+                            coalesce({_nb("o.osch")}, {_nb("c.table_schema")}, 'N/A') AS table_schema,
+                            coalesce({_nb("c.table_name")}, {_nb("o.otbl")}, 'N/A') AS table_name
+                     FROM cat AS c FULL OUTER JOIN obs AS o
+                       ON {na(c="c.table_catalog")} = o.kc AND {na(c="c.table_schema")} = o.ks
+                      AND {na(c="c.table_name")} = o.kt)
+            SELECT DISTINCT {_k("table_catalog", "table_schema", "table_name")} AS table_id,
+                   {na(c="table_catalog")} AS kc, {na(c="table_schema")} AS ks, {na(c="table_name")} AS kt FROM rows
+        ) AS dt ON dt.kc = tr.d AND dt.ks = tr.s AND dt.kt = tr.t"""
+    else:
+        keys = f"""q.query_id AS access_history_id, l.login_history_id, l.combined_session_id,
+       {_k("q.query_id")} AS query_id, {_k("q.database_name")} AS database_id, {_k("q.error_code")} AS error_id,
+       {_k("q.role_name")} AS roles_id, {_k("q.database_name", "q.schema_name")} AS schema_id,
+       {_k("q.query_tag", "q.database_name", "q.schema_name")} AS tags_id, {_k("q.user_name")} AS combined_users_id,
+       {_k("q.warehouse_name")} AS combined_warehouse_id, {_k("tr.d", "tr.t", "tr.s")} AS table_id"""
+        n_expr = "count(DISTINCT raw_t)"
+        weight = "tr.occ"
+        table_join = ""
+    measures = ",\n       ".join(
+        f"{expr} * {weight} / n.n AS {name}" for name, expr in [
+            ("query_time_in_secs", "(epoch_ms(q.end_time) - epoch_ms(q.start_time)) / 1000.0"),
+            ("bytes_scanned", "q.bytes_scanned::DOUBLE"),
+            ("outbound_data_transfer_bytes", "q.outbound_data_transfer_bytes::DOUBLE"),
+            ("inbound_data_transfer_bytes", "q.inbound_data_transfer_bytes::DOUBLE"),
+            ("external_function_total_sent_bytes", "q.external_function_total_sent_bytes::DOUBLE"),
+            ("compute_cost", "round(k.compute_cost, 5)"),
+            ("cloud_services_cost", "round(k.cloud_services_cost, 5)"),
+            ("query_cost", "round(k.compute_cost + k.cloud_services_cost, 5)")])
+    return f"""WITH {_COSTS}, {_OBJECTS}, {_RUN_TS},
+o AS (SELECT query_id, table_name AS raw_t, {na(c="database_name")} AS d, {na(c="schema_name")} AS s,
+             {na(c="table_name")} AS t FROM objects),
+n AS (SELECT query_id, {n_expr} AS n FROM o GROUP BY 1),
+tr AS (SELECT query_id, d, s, t, count(*) AS occ FROM o GROUP BY 1, 2, 3, 4),
+l AS (SELECT session_id, {_k("session_id")} AS combined_session_id, {_k("login_event_id")} AS login_history_id
+      FROM (SELECT DISTINCT ON (session_id) * FROM sessions) WHERE login_event_id IS NOT NULL)
+SELECT {keys},
+       strftime(q.start_time, '%Y%m%d') AS query_start_dt, strftime(q.end_time, '%Y%m%d') AS query_end_dt,
+       {measures},
+       k.currency, (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
+FROM staged AS q JOIN costs AS k USING (query_id) JOIN tr USING (query_id) JOIN n USING (query_id)
+JOIN l USING (session_id) {table_join}"""
+
+
+FACT_USAGE_METRICS_SQL = _fact_sql(corrected=False)
+FACT_USAGE_METRICS_CORRECTED_SQL = _fact_sql(corrected=True)
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -658,4 +860,15 @@ BY_QUERY: dict[str, str] = {
     "uncatalogued_objects": UNCATALOGUED_OBJECTS_SQL,
     "cost_reconciliation_daily": COST_RECONCILIATION_DAILY_SQL,
     "unattributed_idle_credits": UNATTRIBUTED_IDLE_CREDITS_SQL,
+    "usage_by_user_and_client": USAGE_BY_USER_AND_CLIENT_SQL,
+    "unused_tables": UNUSED_TABLES_SQL,
+    "column_usage": COLUMN_USAGE_SQL,
+    "table_lineage_edges": TABLE_LINEAGE_EDGES_SQL,
+    "session_client_environment": SESSION_CLIENT_ENVIRONMENT_SQL,
+    "daily_cost_anomalies": DAILY_COST_ANOMALIES_SQL,
+    "dropped_tables_still_read": DROPPED_TABLES_STILL_READ_SQL,
+    "cost_coverage_gaps": COST_COVERAGE_GAPS_SQL,
+    "inactive_users": INACTIVE_USERS_SQL,
+    "fact_usage_metrics": FACT_USAGE_METRICS_SQL,
+    "fact_usage_metrics_corrected": FACT_USAGE_METRICS_CORRECTED_SQL,
 }
