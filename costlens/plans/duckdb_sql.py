@@ -820,6 +820,41 @@ JOIN l USING (session_id) {table_join}"""
 FACT_USAGE_METRICS_SQL = _fact_sql(corrected=False)
 FACT_USAGE_METRICS_CORRECTED_SQL = _fact_sql(corrected=True)
 
+TABLE_USAGE_SQL = f"""WITH fact AS ({FACT_USAGE_METRICS_CORRECTED_SQL}),
+dimt AS ({DIM_TABLE_SQL}),
+per AS (SELECT table_id, count(DISTINCT query_id) AS query_count, count(DISTINCT combined_users_id) AS user_count,
+               sum(bytes_scanned) AS bytes_scanned, sum(query_cost) AS query_cost,
+               min(query_start_dt) AS first_read_date, max(query_start_dt) AS last_read_date
+        FROM fact GROUP BY 1)
+SELECT d.table_id, d.table_catalog, d.table_schema, d.table_name, coalesce(p.query_count, 0) AS query_count,
+       coalesce(p.user_count, 0) AS user_count, coalesce(p.bytes_scanned, 0) AS bytes_scanned,
+       coalesce(p.query_cost, 0) AS query_cost, p.first_read_date, p.last_read_date
+FROM dimt AS d LEFT JOIN per AS p USING (table_id)"""
+
+DATA_CHECKS_COST_PER_QUERY_SQL = f"""WITH {_COSTS}
+SELECT 'not_null' AS check_name, 'query_id' AS column_name, count(*) FILTER (WHERE query_id IS NULL) AS failures,
+       count(*) FILTER (WHERE query_id IS NULL) = 0 AS passed FROM costs
+UNION ALL
+SELECT 'unique', 'query_id', count(*), count(*) = 0
+FROM (SELECT query_id FROM costs WHERE query_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"""
+
+
+def _dup_profile(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+       '{key}' AS key_column, (SELECT count(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys"""
+
+
+SOURCE_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(_dup_profile(t, k) for t, k in [
+    ("query_history", "query_id"), ("access_history", "query_id"), ("sessions", "session_id"),
+    ("login_history", "event_id"), ("warehouse_metering_history", "organization_name"),
+    ("rate_sheet_daily", "date"), ("remaining_balance_daily", "date"), ("catalog_tables", "table_id"),
+    ("catalog_schemata", "schema_id"), ("catalog_users", "user_id"), ("catalog_warehouses", "name"),
+    ("error_codes", "error_type")])
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -871,4 +906,7 @@ BY_QUERY: dict[str, str] = {
     "inactive_users": INACTIVE_USERS_SQL,
     "fact_usage_metrics": FACT_USAGE_METRICS_SQL,
     "fact_usage_metrics_corrected": FACT_USAGE_METRICS_CORRECTED_SQL,
+    "table_usage": TABLE_USAGE_SQL,
+    "data_checks_cost_per_query": DATA_CHECKS_COST_PER_QUERY_SQL,
+    "source_duplicate_report": SOURCE_DUPLICATE_REPORT_SQL,
 }
