@@ -855,6 +855,21 @@ SOURCE_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(_dup_profile(t, k) for t, k i
     ("catalog_schemata", "schema_id"), ("catalog_users", "user_id"), ("catalog_warehouses", "name"),
     ("error_codes", "error_type")])
 
+def _bad_json(col: str) -> str:
+    is_array = f"CASE WHEN json_valid({col}) THEN json_type({col}) = 'ARRAY' ELSE false END"
+    return f"CASE WHEN {col} IS NOT NULL AND NOT {is_array} THEN '{col}' END"
+
+
+ACCESS_JSON_QUARANTINE_SQL = f"""
+SELECT query_id, query_start_time, bad_columns FROM (
+    SELECT query_id, query_start_time,
+           list_filter([{_bad_json("direct_objects_accessed")}, {_bad_json("base_objects_accessed")},
+                        {_bad_json("objects_modified")}], lambda x: x IS NOT NULL) AS bad_columns
+    FROM access_history)
+WHERE len(bad_columns) > 0"""
+
+LOAD_ERROR_CODES_SQL = "SELECT error_type, error_code, description FROM error_codes"
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -909,4 +924,6 @@ BY_QUERY: dict[str, str] = {
     "table_usage": TABLE_USAGE_SQL,
     "data_checks_cost_per_query": DATA_CHECKS_COST_PER_QUERY_SQL,
     "source_duplicate_report": SOURCE_DUPLICATE_REPORT_SQL,
+    "access_json_quarantine": ACCESS_JSON_QUARANTINE_SQL,
+    "load_error_codes": LOAD_ERROR_CODES_SQL,
 }
