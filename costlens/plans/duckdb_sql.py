@@ -870,6 +870,48 @@ WHERE len(bad_columns) > 0"""
 
 LOAD_ERROR_CODES_SQL = "SELECT error_type, error_code, description FROM error_codes"
 
+_DIM_SQL = {
+    "dim_access_history": DIM_ACCESS_HISTORY_SQL, "dim_database": DIM_DATABASE_SQL, "dim_error": DIM_ERROR_SQL,
+    "dim_login_history": DIM_LOGIN_HISTORY_SQL, "dim_roles": DIM_ROLES_SQL, "dim_schema": DIM_SCHEMA_SQL,
+    "dim_sessions": DIM_SESSIONS_SQL, "dim_table": DIM_TABLE_SQL, "dim_tags": DIM_TAGS_SQL,
+    "dim_users": DIM_USERS_SQL, "dim_warehouse": DIM_WAREHOUSE_SQL,
+}
+
+_RELATIONSHIPS = [
+    ("access_history_id", "dim_access_history", "access_history_id"), ("query_id", "dim_access_history", "query_id"),
+    ("login_history_id", "dim_login_history", "login_history_id"),
+    ("combined_session_id", "dim_sessions", "combined_session_id"), ("database_id", "dim_database", "database_id"),
+    ("error_id", "dim_error", "error_id"), ("roles_id", "dim_roles", "roles_id"), ("schema_id", "dim_schema", "schema_id"),
+    ("tags_id", "dim_tags", "tags_id"), ("combined_users_id", "dim_users", "combined_users_id"),
+    ("combined_warehouse_id", "dim_warehouse", "combined_warehouse_id"), ("table_id", "dim_table", "table_id"),
+]
+
+_STAR = ",\n".join([f"{n} AS MATERIALIZED ({q})" for n, q in _DIM_SQL.items()]
+                   + [f"fact_original AS MATERIALIZED ({FACT_USAGE_METRICS_SQL})",
+                      f"fact_corrected AS MATERIALIZED ({FACT_USAGE_METRICS_CORRECTED_SQL})"])
+
+CHECK_RELATIONSHIPS_SQL = f"""WITH {_STAR}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{mode}' AS mode, '{key}' AS fact_column, '{dim}.{col}' AS dimension, count(*) AS orphan_rows,
+       count(DISTINCT f.{key}) AS orphan_keys
+FROM {cte} AS f WHERE f.{key} IS NULL OR f.{key} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)"""
+    for mode, cte in (("reference", "fact_original"), ("corrected", "fact_corrected"))
+    for key, dim, col in _RELATIONSHIPS)
+
+_UNIQUE = [("dim_access_history", "access_history_id"), ("dim_access_history", "query_id"),
+           ("dim_database", "database_id"), ("dim_error", "error_id"), ("dim_error", "error_code"),
+           ("dim_login_history", "event_id"), ("dim_roles", "roles_id"), ("dim_schema", "schema_id"),
+           ("dim_sessions", "combined_session_id"), ("dim_sessions", "session_id"), ("dim_table", "table_id"),
+           ("dim_tags", "tags_id"), ("dim_users", "combined_users_id"), ("dim_warehouse", "combined_warehouse_id"),
+           ("dim_warehouse", "uuid")]
+
+CHECK_UNIQUE_STAR_SQL = "WITH " + ",\n".join([f"{n} AS MATERIALIZED ({q})" for n, q in _DIM_SQL.items()]
+                                              + [f"cost_per_query AS MATERIALIZED ({COST_PER_QUERY_SQL})"]) + "\n" + \
+    "\nUNION ALL\n".join(
+        f"""SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences
+FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"""
+        for m, c in _UNIQUE + [("cost_per_query", "query_id")])
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -926,4 +968,6 @@ BY_QUERY: dict[str, str] = {
     "source_duplicate_report": SOURCE_DUPLICATE_REPORT_SQL,
     "access_json_quarantine": ACCESS_JSON_QUARANTINE_SQL,
     "load_error_codes": LOAD_ERROR_CODES_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_unique_star": CHECK_UNIQUE_STAR_SQL,
 }
