@@ -912,6 +912,27 @@ CHECK_UNIQUE_STAR_SQL = "WITH " + ",\n".join([f"{n} AS MATERIALIZED ({q})" for n
 FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"""
         for m, c in _UNIQUE + [("cost_per_query", "query_id")])
 
+# A single-quoted string with doubled quotes inside, as a DuckDB string literal.
+_SQL_STRING_PATTERN = "'''(?:[^'']|'''')*'''"
+
+_FINGERPRINT = (
+    "trim(regexp_replace(array_to_string(list_transform(string_split("
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(query_text, "
+    r"'--[^\n]*', '', 'g'), "
+    r"'(?s)/\*.*?\*/', '', 'g'), "
+    + _SQL_STRING_PATTERN + ", '?', 'g'), "
+    r"'(^|[^\pL\pN_.])\d+(?:\.\d+)?(?:[eE][+-]?\d+)?', '\1?', 'g'), "
+    r"'\(\s*\?(?:\s*,\s*\?)*\s*\)', '(?)', 'g'), "
+    "'\"'), lambda p, i: CASE WHEN i % 2 = 1 THEN lower(p) ELSE p END), '\"'), "
+    r"'\s+', ' ', 'g'))")
+
+QUERY_FINGERPRINT_COST_SQL = f"""WITH {_COSTS}
+SELECT {_FINGERPRINT} AS fingerprint, count(*) AS query_count, count(DISTINCT q.user_name) AS user_count,
+       sum(q.total_elapsed_time) AS total_elapsed_ms,
+       coalesce(sum(c.compute_cost + c.cloud_services_cost), 0) AS query_cost
+FROM staged AS q LEFT JOIN costs AS c USING (query_id) GROUP BY 1"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -970,4 +991,5 @@ BY_QUERY: dict[str, str] = {
     "load_error_codes": LOAD_ERROR_CODES_SQL,
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
     "check_unique_star": CHECK_UNIQUE_STAR_SQL,
+    "query_fingerprint_cost": QUERY_FINGERPRINT_COST_SQL,
 }
