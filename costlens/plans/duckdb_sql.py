@@ -933,6 +933,51 @@ SELECT {_FINGERPRINT} AS fingerprint, count(*) AS query_count, count(DISTINCT q.
 FROM staged AS q LEFT JOIN costs AS c USING (query_id) GROUP BY 1"""
 
 
+WAREHOUSE_DAILY_COST_SQL = f"""WITH {_RATES}, {_METERING},
+compute_price AS (SELECT date, effective_rate::DOUBLE AS rate, currency FROM rates
+                  WHERE service_type = 'COMPUTE' AND usage_type = 'compute'),
+latest AS (SELECT rate, currency FROM compute_price WHERE date = (SELECT max(date) FROM compute_price)),
+d AS (SELECT warehouse_id, CAST(start_time AS DATE) AS date, max(warehouse_name) AS warehouse_name,
+             sum(credits_used_compute)::DOUBLE AS compute_credits,
+             coalesce(sum(credits_used_cloud_services), 0)::DOUBLE AS cloud_services_credits
+      FROM metering GROUP BY 1, 2)
+SELECT d.warehouse_id, d.warehouse_name, d.date, d.compute_credits, d.cloud_services_credits,
+       coalesce(p.rate, l.rate) AS compute_rate, d.compute_credits * coalesce(p.rate, l.rate) AS compute_cost,
+       coalesce(p.currency, l.currency) AS currency
+FROM d LEFT JOIN compute_price AS p USING (date) CROSS JOIN latest AS l"""
+
+WAREHOUSE_SIZE_HISTORY_SQL = """
+WITH snap AS (SELECT DISTINCT ON (name, updated_on, size, min_cluster_count, max_cluster_count) * FROM catalog_warehouses),
+w AS (
+    SELECT name AS warehouse_name, updated_on, lag(size) OVER o AS previous_size, size,
+           lag(min_cluster_count) OVER o AS previous_min_cluster_count, min_cluster_count,
+           lag(max_cluster_count) OVER o AS previous_max_cluster_count, max_cluster_count,
+           lag(updated_on) OVER o AS prev_ts
+    FROM snap WINDOW o AS (PARTITION BY name ORDER BY updated_on, size)
+)
+SELECT * EXCLUDE (prev_ts) FROM w
+WHERE prev_ts IS NOT NULL AND (size IS DISTINCT FROM previous_size
+      OR min_cluster_count IS DISTINCT FROM previous_min_cluster_count
+      OR max_cluster_count IS DISTINCT FROM previous_max_cluster_count)"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH {_DISTINCT_QUERIES},
+q AS (SELECT user_name, min(start_time) AS first_query, max(start_time) AS last_query, count(*) AS query_count,
+             count(*) FILTER (WHERE execution_status IN ('FAIL', 'INCIDENT')) AS failed_queries,
+             count(DISTINCT CAST(start_time AS DATE)) AS active_days
+      FROM all_queries GROUP BY 1),
+l AS (SELECT user_name, max(event_timestamp) FILTER (WHERE is_success = 'YES') AS last_login,
+             count(*) FILTER (WHERE is_success = 'NO') AS failed_logins
+      FROM (SELECT DISTINCT ON (event_id) * FROM login_history) GROUP BY 1),
+k AS (SELECT DISTINCT name AS user_name FROM catalog_users)
+SELECT coalesce(q.user_name, l.user_name) AS user_name, q.first_query, q.last_query,
+       coalesce(q.query_count, 0) AS query_count, coalesce(q.failed_queries, 0) AS failed_queries,
+       coalesce(q.active_days, 0) AS active_days, l.last_login, coalesce(l.failed_logins, 0) AS failed_logins,
+       coalesce(coalesce(q.user_name, l.user_name) IN (SELECT user_name FROM k), false) AS in_catalog
+FROM q FULL OUTER JOIN l ON q.user_name = l.user_name"""
+
+SOURCE_SCAN_QUERY_HISTORY_SQL = "SELECT * FROM query_history"
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -992,4 +1037,8 @@ BY_QUERY: dict[str, str] = {
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
     "check_unique_star": CHECK_UNIQUE_STAR_SQL,
     "query_fingerprint_cost": QUERY_FINGERPRINT_COST_SQL,
+    "warehouse_daily_cost": WAREHOUSE_DAILY_COST_SQL,
+    "warehouse_size_history": WAREHOUSE_SIZE_HISTORY_SQL,
+    "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
+    "source_scan_query_history": SOURCE_SCAN_QUERY_HISTORY_SQL,
 }
