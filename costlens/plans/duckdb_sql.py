@@ -978,6 +978,33 @@ FROM q FULL OUTER JOIN l ON q.user_name = l.user_name"""
 SOURCE_SCAN_QUERY_HISTORY_SQL = "SELECT * FROM query_history"
 
 
+WAREHOUSE_CONCURRENCY_PEAK_SQL = f"""WITH {_DISTINCT_QUERIES},
+wq AS (
+    SELECT query_id, warehouse_id, warehouse_name, end_time,
+           start_time + to_milliseconds(coalesce(queued_overload_time, 0) + coalesce(queued_provisioning_time, 0)
+               + coalesce(queued_repair_time, 0) + coalesce(compilation_time, 0)
+               + coalesce(list_external_files_time, 0)) AS exec_start
+    FROM all_queries WHERE warehouse_id IS NOT NULL AND end_time IS NOT NULL AND warehouse_size IS NOT NULL
+),
+spine AS (SELECT unnest(generate_series((SELECT date_trunc('hour', min(exec_start)) FROM wq),
+                                        (SELECT max(end_time) FROM wq), INTERVAL 1 HOUR)) AS h),
+iv AS (
+    SELECT * FROM (
+        SELECT w.query_id, w.warehouse_id, w.warehouse_name, spine.h AS hour_start,
+               greatest(epoch_us(w.exec_start), epoch_us(spine.h)) AS lo,
+               least(epoch_us(w.end_time), epoch_us(spine.h) + 3600000000) AS hi
+        FROM wq AS w JOIN spine ON spine.h >= date_trunc('hour', w.exec_start) AND spine.h < w.end_time)
+    WHERE lo < hi
+),
+ev AS (SELECT warehouse_id, warehouse_name, hour_start, query_id, lo AS t, 1 AS d FROM iv
+       UNION ALL SELECT warehouse_id, warehouse_name, hour_start, query_id, hi AS t, -1 AS d FROM iv),
+r AS (SELECT *, sum(d) OVER (PARTITION BY warehouse_id, hour_start ORDER BY t, d, query_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM ev)
+SELECT warehouse_id, max(warehouse_name) AS warehouse_name, hour_start, max(running) AS peak_concurrency,
+       count(DISTINCT query_id) AS statement_count
+FROM r GROUP BY warehouse_id, hour_start"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -1041,4 +1068,5 @@ BY_QUERY: dict[str, str] = {
     "warehouse_size_history": WAREHOUSE_SIZE_HISTORY_SQL,
     "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
     "source_scan_query_history": SOURCE_SCAN_QUERY_HISTORY_SQL,
+    "warehouse_concurrency_peak": WAREHOUSE_CONCURRENCY_PEAK_SQL,
 }
