@@ -1005,6 +1005,26 @@ SELECT warehouse_id, max(warehouse_name) AS warehouse_name, hour_start, max(runn
 FROM r GROUP BY warehouse_id, hour_start"""
 
 
+WAREHOUSE_UTILIZATION_HOURLY_SQL = WAREHOUSE_CONCURRENCY_PEAK_SQL.split("ev AS (")[0] + f""" {_METERING},
+isl AS (
+    SELECT *, sum(new) OVER (PARTITION BY warehouse_id, hour_start ORDER BY lo, hi, query_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+    FROM (SELECT *, CASE WHEN reach IS NULL OR lo > reach THEN 1 ELSE 0 END AS new
+          FROM (SELECT *, max(hi) OVER (PARTITION BY warehouse_id, hour_start ORDER BY lo, hi, query_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv))
+),
+busy AS (
+    SELECT warehouse_id, hour_start, CAST(floor(sum(b - a) / 1000) AS BIGINT) AS busy_ms
+    FROM (SELECT warehouse_id, hour_start, island, min(lo) AS a, max(hi) AS b FROM isl GROUP BY 1, 2, 3)
+    GROUP BY 1, 2
+)
+SELECT m.warehouse_id, m.warehouse_name, m.start_time AS hour_start, m.credits_used_compute::DOUBLE AS credits_used_compute,
+       coalesce(b.busy_ms, 0) AS busy_ms, coalesce(b.busy_ms, 0) / 3600000.0 AS busy_share,
+       CASE WHEN coalesce(b.busy_ms, 0) > 0
+            THEN m.credits_used_compute::DOUBLE / (b.busy_ms / 3600000.0) END AS credits_per_busy_hour
+FROM metering AS m LEFT JOIN busy AS b ON b.warehouse_id = m.warehouse_id AND b.hour_start = m.start_time"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -1069,4 +1089,5 @@ BY_QUERY: dict[str, str] = {
     "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
     "source_scan_query_history": SOURCE_SCAN_QUERY_HISTORY_SQL,
     "warehouse_concurrency_peak": WAREHOUSE_CONCURRENCY_PEAK_SQL,
+    "warehouse_utilization_hourly": WAREHOUSE_UTILIZATION_HOURLY_SQL,
 }
