@@ -1025,6 +1025,21 @@ SELECT m.warehouse_id, m.warehouse_name, m.start_time AS hour_start, m.credits_u
 FROM metering AS m LEFT JOIN busy AS b ON b.warehouse_id = m.warehouse_id AND b.hour_start = m.start_time"""
 
 
+USER_ACTIVITY_SESSIONS_SQL = f"""WITH {_DISTINCT_QUERIES},
+q AS (SELECT user_name, query_id, warehouse_name, start_time, coalesce(end_time, start_time) AS end_time
+      FROM all_queries),
+f AS (
+    SELECT *, CASE WHEN prev_end IS NULL OR start_time > prev_end + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+    FROM (SELECT *, max(end_time) OVER (PARTITION BY user_name ORDER BY start_time, query_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM q)
+),
+g AS (SELECT *, sum(new) OVER (PARTITION BY user_name ORDER BY start_time, query_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM f)
+SELECT user_name, min(start_time) AS burst_start, max(end_time) AS burst_end, count(*) AS query_count,
+       count(DISTINCT warehouse_name) AS warehouse_count
+FROM g GROUP BY user_name, burst"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -1090,4 +1105,5 @@ BY_QUERY: dict[str, str] = {
     "source_scan_query_history": SOURCE_SCAN_QUERY_HISTORY_SQL,
     "warehouse_concurrency_peak": WAREHOUSE_CONCURRENCY_PEAK_SQL,
     "warehouse_utilization_hourly": WAREHOUSE_UTILIZATION_HOURLY_SQL,
+    "user_activity_sessions": USER_ACTIVITY_SESSIONS_SQL,
 }
