@@ -1040,6 +1040,22 @@ SELECT user_name, min(start_time) AS burst_start, max(end_time) AS burst_end, co
 FROM g GROUP BY user_name, burst"""
 
 
+PASSWORD_SPRAY_SUSPECTS_SQL = """
+WITH f AS (SELECT client_ip, event_timestamp, upper(user_name) AS u FROM login_history WHERE is_success = 'NO'),
+w AS (
+    SELECT client_ip, event_timestamp,
+           count(DISTINCT u) OVER (PARTITION BY client_ip ORDER BY event_timestamp
+                                   RANGE BETWEEN CURRENT ROW AND INTERVAL '3599999999 microseconds' FOLLOWING) AS users
+    FROM f
+),
+first AS (SELECT client_ip, min(event_timestamp) AS window_start FROM w WHERE users >= 5 GROUP BY 1)
+SELECT first.client_ip, first.window_start,
+       (SELECT max(users) FROM w WHERE w.client_ip = first.client_ip AND w.event_timestamp = first.window_start)
+           AS users_in_window,
+       (SELECT count(*) FROM f WHERE f.client_ip = first.client_ip) AS total_failures
+FROM first"""
+
+
 BY_QUERY: dict[str, str] = {
     "stage_queries": STAGED_QUERIES_SQL,
     "stage_access": STAGED_ACCESS_SQL,
@@ -1106,4 +1122,5 @@ BY_QUERY: dict[str, str] = {
     "warehouse_concurrency_peak": WAREHOUSE_CONCURRENCY_PEAK_SQL,
     "warehouse_utilization_hourly": WAREHOUSE_UTILIZATION_HOURLY_SQL,
     "user_activity_sessions": USER_ACTIVITY_SESSIONS_SQL,
+    "password_spray_suspects": PASSWORD_SPRAY_SUSPECTS_SQL,
 }
