@@ -126,7 +126,7 @@ def _longest(counts: dict[str, int]) -> list[str]:
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, *, sample: int = 6000, support: int = 5,
-                least_odds: float = 2.5, most_terms: int = 5000) -> Lexicon:
+                least_odds: float = 4.0, most_terms: int = 5000) -> Lexicon:
     """Learn a lexicon from docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     A term needs `support` toxic texts, followed by as many different words, and log-odds of `least_odds`.
