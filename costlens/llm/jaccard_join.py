@@ -13,9 +13,12 @@ holds everything. Pivots are therefore found through shared shingles:
 3. Of the documents that list a shingle, the one with the smallest id is the pivot, and the others join
    its region. Linked documents so always meet in a region, and a shingle listed by n documents makes
    n rows, not n * n.
-4. Regions are joined exactly. Large ones are first dealt out as pairs of blocks; within a task, a
+4. Sharing one shingle is common, similarity is rare. Parity bitmaps of the sets, whose Hamming distance
+   never exceeds the size of the symmetric difference, show which documents of a region can have a link at
+   all; only their texts are gathered.
+5. Regions are joined exactly. Large ones are first dealt out as pairs of blocks; within a task, a
    region is split recursively by further pivots, and documents near the border go to both sides.
-5. Only a spanning forest of the links leaves a task. Its connected components are the groups.
+6. Only a spanning forest of the links leaves a task. Its connected components are the groups.
 """
 
 from __future__ import annotations
@@ -53,19 +56,27 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
+def _parity(values: np.ndarray) -> bytes:
+    """For each residue of the hashes, whether an odd number of them has it: a bit each, 4 or more a shingle."""
+    size = 64 << max(0, (len(values) - 1).bit_length() - 4)
+    counts = np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
 def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Rows (doc_id, n_shingles, sig_a, sig_b): two 64-bit sums identify each document's shingle set."""
+    """Rows (doc_id, n_shingles, sig_a, sig_b, parity): two 64-bit sums identify each document's shingle set."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, first = _shingle_sets(batch.column("text"), width)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(W.mix(values ^ np.uint64(salt)))))
                     for salt in (1, 2)]
             a, b = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
+            parity = [_parity(values[i:j]) for i, j in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(a), pa.array(b)],
-                ["doc_id", "n_shingles", "sig_a", "sig_b"])
+                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(a), pa.array(b), pa.array(parity, pa.binary())],
+                ["doc_id", "n_shingles", "sig_a", "sig_b", "parity"])
 
-    return docs.mapInArrow(task, "doc_id long, n_shingles long, sig_a long, sig_b long")
+    return docs.mapInArrow(task, "doc_id long, n_shingles long, sig_a long, sig_b long, parity binary")
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -225,26 +236,76 @@ class _Region:
             self.join(a, b)
 
 
+#: Words of bitmaps that are compared at once.
+COMPARED_WORDS = 1 << 21
+BLOCK_KEYS = ["pivot", "left_block", "right_block"]
+
+
+def _sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a region's documents in its left and in its right block."""
+    block = group.column("block").to_numpy()
+    return tuple(np.flatnonzero(block == group.column(k)[0].as_py()) for k in BLOCK_KEYS[1:])
+
+
+def _can_link(sizes: np.ndarray, parity: list[bytes], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which documents have another on the other side that their bitmaps don't rule out."""
+    can = np.zeros(len(sizes), bool)
+    lengths = np.array([len(p) for p in parity])
+    for length in np.unique(lengths).tolist():
+        # Linked sets differ little in size, so one bitmap is at most twice as long; folding halves it.
+        maps = {}
+        for k, side in enumerate((left, right)):
+            same, twice = side[lengths[side] == length], side[lengths[side] == 2 * length]
+            held, double = (np.frombuffer(b"".join(parity[i] for i in at), np.uint64).reshape(len(at), width)
+                            for at, width in ((same, length // 8), (twice, length // 4)))
+            maps[k] = (np.concatenate((same, twice)),
+                       np.concatenate((held, double[:, :length // 8] ^ double[:, length // 8:])))
+        (a, x), (b, y) = maps[0], maps[1]
+        rows = max(1, int((COMPARED_WORDS * 8 // length) ** 0.5))
+        for i in range(0, len(a), rows):
+            for j in range(0, len(b), rows):
+                p, q = a[i:i + rows], b[j:j + rows]
+                differ = np.bitwise_count(x[i:i + rows, None] ^ y[None, j:j + rows]).sum(2, dtype=np.int64)
+                total = sizes[p][:, None] + sizes[q][None]
+                near = ((100 + percent) * differ <= (100 - percent) * total) & (p[:, None] != q[None])
+                near &= (lengths[p] == length)[:, None] | (lengths[q] == length)[None]
+                near &= 100 * np.minimum(sizes[p][:, None], sizes[q][None]) >= percent * np.maximum(sizes[p][:, None], sizes[q][None])
+                can[p[near.any(1)]] = True
+                can[q[near.any(0)]] = True
+    return can
+
+
+def _linkable(blocks: DataFrame, percent: int) -> DataFrame:
+    """The rows of blocks (with n_shingles and parity) whose document can have a link there."""
+    names = [*BLOCK_KEYS, "block", "doc_id"]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, BLOCK_KEYS):
+            can = _can_link(group.column("n_shingles").to_numpy(), group.column("parity").to_pylist(), *_sides(group), percent)
+            if can.any():
+                yield from group.select(names).filter(pa.array(can)).combine_chunks().to_batches()
+
+    return (blocks.repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
+            .mapInArrow(task, ", ".join(f"{n} long" for n in names)))
+
+
 def _join_regions(blocks: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows (node, other): a spanning forest of the links in each pair of blocks of each region."""
-    keys = ["pivot", "left_block", "right_block"]
-
     def links(group: pa.Table) -> np.ndarray:
         texts = group.column("text").combine_chunks()
         values, first = _shingle_sets(texts, width)
         region = _Region(np.split(values, first[1:-1]), percent)
-        ids, block = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
-        left, right = (np.flatnonzero(block == group.column(k)[0].as_py()) for k in keys[1:])
-        region.join(left, right)
+        ids = group.column("doc_id").to_numpy()
+        region.join(*_sides(group))
         nodes, others = ids, ids[region.group]
         pairs = np.stack([np.maximum(nodes, others), np.minimum(nodes, others)], 1)
         return pairs[nodes != others]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in map(links, runs(batches, keys)):
+        for found in map(links, runs(batches, BLOCK_KEYS)):
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["node", "other"])
 
-    return (blocks.repartition(*keys).sortWithinPartitions(*keys)
+    return (blocks.repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
             .mapInArrow(task, "node long, other long"))
 
 
@@ -296,7 +357,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
 
     frequent = frequent_shingles(docs, width)
     members = written(_regions(_listed_shingles(single, frequent, width, percent)), folder, "members")
-    sizes = signed.select("doc_id", "n_shingles").distinct()
+    sizes = signed.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select(
+        "doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
     pivots = members.select("pivot").distinct()
     members = members.unionByName(pivots.select("pivot", F.col("pivot").alias("doc_id"))).join(sizes, "doc_id")
     blocks = members.groupBy("pivot").agg(F.greatest(
@@ -304,9 +366,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
     dealt = (members.join(blocks, "pivot")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("pivot", "doc_id", "block", F.least("block", "with").alias("left_block"),
-                     F.greatest("block", "with").alias("right_block")))
-    links = _join_regions(dealt.join(single, "doc_id"), width, percent)
+             .select("pivot", F.least("block", "with").alias("left_block"), F.greatest("block", "with").alias("right_block"),
+                     "block", "doc_id", "n_shingles", "parity"))
+    linkable = written(_linkable(dealt, percent), folder, "linkable")
+    links = _join_regions(linkable.join(single, "doc_id"), width, percent)
 
     groups = components(links.unionByName(copies), folder)
     return (signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")

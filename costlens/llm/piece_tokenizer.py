@@ -21,6 +21,8 @@ from costlens.llm import words as W
 #: SentencePiece writes a space as this character.
 SPACE = "▁"
 BYTE_SCORE = -1000.0
+#: Bytes of text encoded at once; the score table takes up to some hundred bytes for each.
+ENCODED_BYTES = 1 << 19
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -169,13 +171,13 @@ def pieces_of(text: str | Column, model: PieceModel) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder, parts = _Encoder(model), [pa.array([], pa.list_(pa.int32()))]
-        for a, b in W.slices(texts):
+        for a, b in W.slices(texts, ENCODED_BYTES):
             part = texts.slice(a, b - a)
             ids, first = encoder.encode(part)
             parts.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()), mask=part.is_null()))
         return pa.concat_arrays(parts)
 
-    return encode(F.col(text) if isinstance(text, str) else text)
+    return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def text_of(pieces: str | Column, model: PieceModel) -> Column:

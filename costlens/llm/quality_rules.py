@@ -38,7 +38,7 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars / n_words", 2, 15),
     Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("repeated_lines", "n_dup_lines / n_lines", most=0.3),
+    Rule("repeated_lines", "if(n_lines < 5, 0, n_dup_lines / n_lines)", most=0.3),
     Rule("stop_words", "if(n_words < 50, 1, n_stop_words / n_words)", 0.01),
 )
 
