@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm import words as W
 from costlens.llm.components import components
+from costlens.llm.idfilter import likely_among
 from costlens.llm.workspace import new_folder, written
 
 #: Documents, and shingles in all, that one side of a block holds.
@@ -353,14 +354,14 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
     copies = written(
         signed.join(repeated, ["sig_a", "sig_b", "n_shingles"]).where("doc_id > first_id")
         .select(F.col("doc_id").alias("node"), F.col("first_id").alias("other")).distinct(), folder, "copies")
-    single = docs.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
-
+    # The smallest id of a region is never a copy, so copies can go once the texts are no longer needed.
     frequent = frequent_shingles(docs, width)
-    members = written(_regions(_listed_shingles(single, frequent, width, percent)), folder, "members")
-    sizes = signed.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select(
-        "doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
+    members = written(_regions(_listed_shingles(docs, frequent, width, percent)).join(
+        copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), folder, "members")
+    sizes = signed.select("doc_id", "n_shingles", "parity")
     pivots = members.select("pivot").distinct()
-    members = members.unionByName(pivots.select("pivot", F.col("pivot").alias("doc_id"))).join(sizes, "doc_id")
+    members = members.unionByName(pivots.select("pivot", F.col("pivot").alias("doc_id"))).join(
+        sizes, "doc_id").dropDuplicates(["pivot", "doc_id"])
     blocks = members.groupBy("pivot").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
     dealt = (members.join(blocks, "pivot")
@@ -369,7 +370,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
              .select("pivot", F.least("block", "with").alias("left_block"), F.greatest("block", "with").alias("right_block"),
                      "block", "doc_id", "n_shingles", "parity"))
     linkable = written(_linkable(dealt, percent), folder, "linkable")
-    links = _join_regions(linkable.join(single, "doc_id"), width, percent)
+    wanted = docs.where(likely_among(linkable.select("doc_id"))("doc_id")).dropDuplicates(["doc_id"])
+    links = _join_regions(linkable.join(wanted, "doc_id"), width, percent)
 
     groups = components(links.unionByName(copies), folder)
     return (signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
