@@ -95,7 +95,7 @@ def table_lineage_edges(access: DataFrame) -> DataFrame:
                  F.min("query_start_time").alias("first_seen"), F.max("query_start_time").alias("last_seen")))
 
 
-def lineage_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def lineage_closure(edges: DataFrame) -> DataFrame:
     """All (target, ancestor) pairs joined by a directed path, with the fewest edges.
 
     ``edges`` has columns ``source`` and ``target``.  Each round joins the
@@ -113,7 +113,7 @@ def lineage_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     found = found.checkpoint() if can_checkpoint else found.cache()
     frontier = found
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (frontier.select(F.col("ancestor").alias("_mid"), "target")
                 .join(e.select(F.col("target").alias("_mid"), F.col("source").alias("ancestor")), "_mid")

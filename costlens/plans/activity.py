@@ -28,10 +28,9 @@ def failed_queries_by_error(queries: DataFrame, error_codes: DataFrame) -> DataF
     agg = (failed.groupBy(F.to_date("start_time").alias("date"),
                           F.coalesce("error_code", F.lit(NA)).alias("error_code"))
            .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("user_name").alias("user_count"),
-                # The latest failure that carries a message; NULL when none does.
-                F.max_by("error_message", F.when(F.col("error_message").isNotNull(),
-                                                 F.struct("start_time", "query_id"))).alias("sample_message")))
-    return (agg.join(F.broadcast(lookup), agg["error_code"] == lookup["_code"], "left")
+                # The message of the latest failure, NULL when that one has none.
+                F.max_by("error_message", F.struct("start_time", "query_id")).alias("sample_message")))
+    return (agg.join(lookup, agg["error_code"] == lookup["_code"], "left")
             .select("date", "error_code", F.coalesce("_type", F.lit(NA)).alias("error_type"),
                     "failures", "user_count", "sample_message"))
 
@@ -130,11 +129,11 @@ def _executing_intervals(queries: DataFrame) -> DataFrame:
     from costlens.operators.intervals import hour_slices
     from costlens.plans.costs import with_execution_start
     q = (with_execution_start(distinct_statements(queries))
-         .where(F.col("warehouse_id").isNotNull() & F.col("end_time").isNotNull() & F.col("ran_on_warehouse"))
-         .select("query_id", "warehouse_id", "warehouse_name", "execution_start_time", "end_time"))
+         .where(F.col("warehouse_id").isNotNull() & F.col("end_time").isNotNull())
+         .select("query_id", "warehouse_id", "execution_start_time", "end_time"))
     s = hour_slices(q, "execution_start_time", "end_time")
     h = F.unix_micros("hour_start")
-    return s.select("query_id", "warehouse_id", "warehouse_name", "hour_start",
+    return s.select("query_id", "warehouse_id", "hour_start",
                     F.greatest(F.unix_micros("execution_start_time"), h).alias("_lo"),
                     F.least(F.unix_micros("end_time"), h + F.lit(MICROS_PER_HOUR)).alias("_hi"))
 
@@ -147,7 +146,7 @@ def warehouse_concurrency_peak(queries: DataFrame) -> DataFrame:
     warehouse-hour bounds each window partition to one hour of one warehouse.
     """
     iv = _executing_intervals(queries).where(F.col("_lo") < F.col("_hi"))
-    ev = iv.select("warehouse_id", "warehouse_name", "hour_start", "query_id",
+    ev = iv.select("warehouse_id", "hour_start", "query_id",
                    F.explode(F.array(F.struct(F.col("_lo").alias("t"), F.lit(1).alias("d")),
                                      F.struct(F.col("_hi").alias("t"), F.lit(-1).alias("d")))).alias("e"))
     w = (Window.partitionBy("warehouse_id", "hour_start")
@@ -155,10 +154,8 @@ def warehouse_concurrency_peak(queries: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, 0))
     running = ev.withColumn("_running", F.sum("e.d").over(w))
     return (running.groupBy("warehouse_id", "hour_start")
-            .agg(F.max("warehouse_name").alias("warehouse_name"),
-                 F.max("_running").cast("long").alias("peak_concurrency"),
-                 F.count_distinct("query_id").alias("statement_count"))
-            .select("warehouse_id", "warehouse_name", "hour_start", "peak_concurrency", "statement_count"))
+            .agg(F.count_if(F.col("e.d") == 1).alias("query_count"),
+                 F.max("_running").cast("long").alias("peak_concurrency")))
 
 
 def busy_time_per_hour(queries: DataFrame) -> DataFrame:
@@ -179,34 +176,31 @@ def busy_time_per_hour(queries: DataFrame) -> DataFrame:
 def warehouse_utilization_hourly(queries: DataFrame, metering: DataFrame) -> DataFrame:
     """Per metered warehouse-hour: busy time, its share of the hour and credits per busy hour."""
     busy = busy_time_per_hour(queries)
-    m = metering.select("warehouse_id", "warehouse_name", F.col("start_time").alias("hour_start"),
-                        F.col("credits_used_compute").cast("double").alias("credits_used_compute"))
-    j = m.join(busy, ["warehouse_id", "hour_start"], "left")
-    busy_ms = F.coalesce("busy_ms", F.lit(0))
-    return j.select(
-        "warehouse_id", "warehouse_name", "hour_start", "credits_used_compute",
-        busy_ms.cast("long").alias("busy_ms"),
-        (busy_ms / F.lit(3_600_000.0)).alias("busy_share"),
-        F.when(busy_ms > 0, F.col("credits_used_compute") / (busy_ms / F.lit(3_600_000.0))).alias(
-            "credits_per_busy_hour"))
+    m = metering.select("warehouse_id", F.col("start_time").alias("hour_start"),
+                        F.col("credits_used_compute").cast("double").alias("_credits"))
+    busy_ms = F.coalesce("busy_ms", F.lit(0)).cast("long")
+    return (m.join(busy, ["warehouse_id", "hour_start"], "left")
+            .select("warehouse_id", "hour_start", busy_ms.alias("busy_ms"),
+                    (busy_ms / F.lit(3_600_000.0)).alias("utilization"), "_credits")
+            .select("warehouse_id", "hour_start", "busy_ms", "utilization",
+                    F.when(F.col("busy_ms") > 0, F.col("_credits") / F.col("utilization")).alias(
+                        "credits_per_busy_hour")))
 
 
 def user_activity_summary(queries: DataFrame, logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user name seen in the statement or login log: span, volume, failures,
-    last successful login and whether the user catalog knows the name."""
+    """Per user name of the statement log: span, volume, failures, last successful login.
+
+    ``in_catalog`` tells whether the newest catalogued incarnation of the name is not dropped.
+    """
     q = (distinct_statements(queries).groupBy("user_name")
          .agg(F.min("start_time").alias("first_query"), F.max("start_time").alias("last_query"),
               F.count(F.lit(1)).alias("query_count"),
-              F.count_if(F.col("execution_status").isin(FAILED_STATUSES)).alias("failed_queries"),
-              F.count_distinct(F.to_date("start_time")).alias("active_days")))
-    lg = (logins.dropDuplicates(["event_id"]).groupBy("user_name")
-          .agg(F.max(F.when(F.col("is_success") == "YES", F.col("event_timestamp"))).alias("last_login"),
-               F.count_if(F.col("is_success") == "NO").alias("failed_logins")))
-    known = users.select(F.col("name").alias("user_name")).distinct().withColumn("in_catalog", F.lit(True))
-    return (q.join(lg, "user_name", "full").join(known, "user_name", "left")
-            .select("user_name", "first_query", "last_query",
-                    F.coalesce("query_count", F.lit(0)).alias("query_count"),
-                    F.coalesce("failed_queries", F.lit(0)).alias("failed_queries"),
-                    F.coalesce("active_days", F.lit(0)).alias("active_days"),
-                    "last_login", F.coalesce("failed_logins", F.lit(0)).alias("failed_logins"),
-                    F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
+              F.count_distinct(F.to_date("start_time")).alias("active_days"),
+              F.count_if(F.col("execution_status").isin(FAILED_STATUSES)).alias("failed_count")))
+    last = logins.where(F.col("is_success") == "YES").groupBy("user_name").agg(
+        F.max("event_timestamp").alias("last_login"))
+    known = users.groupBy(F.col("name").alias("user_name")).agg(
+        F.max_by(F.col("deleted_on").isNull(), F.struct("created_on", "user_id")).alias("_current"))
+    return (q.join(last, "user_name", "left").join(known, "user_name", "left")
+            .select("user_name", "first_query", "last_query", "query_count", "active_days", "failed_count",
+                    "last_login", F.coalesce("_current", F.lit(False)).alias("in_catalog")))

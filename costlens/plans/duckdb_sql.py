@@ -59,64 +59,6 @@ SELECT query_id, count(*)::BIGINT AS table_count FROM (
     FROM objects)
 GROUP BY query_id"""
 
-_RATES = f"""
-sheet AS (
-    SELECT DISTINCT ON (date, usage_type) date, usage_type, currency,
-           effective_rate::DECIMAL(12,2) AS effective_rate, service_type
-    FROM rate_sheet_daily WHERE account_locator = '{ACCOUNT}'
-),
-bounds AS (
-    SELECT currency, greatest(min(date), max(date) - 1094) AS d0, max(date) AS d1
-    FROM sheet GROUP BY currency
-),
-days AS (
-    SELECT CAST(unnest(generate_series(d0::TIMESTAMP, d1::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS date,
-           currency
-    FROM bounds
-),
-balance AS (
-    SELECT date,
-           bool_or(coalesce(free_usage_balance + capacity_balance + on_demand_consumption_balance
-                            + rollover_balance < 0, false)) AS in_overage
-    FROM (SELECT DISTINCT * FROM remaining_balance_daily) GROUP BY date
-),
-grid AS (
-    SELECT days.date, t.usage_type, days.currency, balance.in_overage,
-           s.service_type, s.effective_rate
-    FROM days CROSS JOIN (SELECT DISTINCT usage_type FROM sheet) AS t
-    JOIN balance ON balance.date = days.date
-    LEFT JOIN sheet AS s ON s.date = days.date AND s.usage_type = t.usage_type
-),
-filled AS (
-    SELECT date, usage_type, currency, in_overage,
-        coalesce(service_type,
-                 last_value(service_type IGNORE NULLS) OVER before_row,
-                 first_value(service_type IGNORE NULLS) OVER after_row) AS service_type,
-        coalesce(effective_rate,
-                 last_value(effective_rate IGNORE NULLS) OVER before_row,
-                 first_value(effective_rate IGNORE NULLS) OVER after_row) AS effective_rate,
-        starts_with(usage_type, 'overage-') AS is_overage_rate,
-        replace(usage_type, 'overage-', '') AS base_type
-    FROM grid
-    WINDOW before_row AS (PARTITION BY currency, usage_type ORDER BY date
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-           after_row AS (PARTITION BY currency, usage_type ORDER BY date
-                         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
-),
-kept AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY date, service_type, base_type
-            ORDER BY (is_overage_rate = in_overage) DESC, is_overage_rate, currency, effective_rate) AS rn
-        FROM filled) WHERE rn = 1
-),
-rates AS (
-    SELECT date, currency, base_type AS usage_type, service_type, effective_rate, is_overage_rate,
-           row_number() OVER (PARTITION BY service_type, base_type ORDER BY date DESC) = 1 AS is_latest_rate
-    FROM kept
-)"""
-
-DAILY_RATES_SQL = f"WITH {_RATES} SELECT * FROM rates"
 
 _METERING = f"""
 metering AS (
@@ -139,79 +81,6 @@ SELECT date, compute_credits, cloud_services_credits,
        greatest(cloud_services_credits - 0.1 * compute_credits, 0)::DECIMAL(38,10) AS billable_credits
 FROM daily_credits"""
 
-_SLICES = _STAGED + """,
-warehouse_queries AS (
-    SELECT query_id, warehouse_id, start_time, end_time,
-           start_time + to_milliseconds(coalesce(queued_overload_time, 0) + coalesce(queued_provisioning_time, 0)
-               + coalesce(queued_repair_time, 0) + coalesce(compilation_time, 0)
-               + coalesce(list_external_files_time, 0)) AS exec_start
-    FROM staged WHERE warehouse_size IS NOT NULL
-),
-spine AS (
-    SELECT unnest(generate_series((SELECT date_trunc('hour', min(exec_start)) FROM warehouse_queries),
-                                  (SELECT max(end_time) FROM warehouse_queries), INTERVAL 1 HOUR)) AS h
-),
-raw_slices AS (
-    SELECT w.query_id, w.warehouse_id, w.start_time, spine.h AS hour_start,
-           greatest(epoch_ms(least(w.end_time, spine.h + INTERVAL 1 HOUR))
-                    - epoch_ms(greatest(w.exec_start, spine.h)), 0)::BIGINT AS slice_ms
-    FROM warehouse_queries AS w JOIN spine
-      ON spine.h >= date_trunc('hour', w.exec_start) AND spine.h < w.end_time
-),
-slices AS (
-    SELECT *, CASE WHEN sum(slice_ms) OVER hour_w = 0 THEN 0.0
-                   ELSE slice_ms / sum(slice_ms) OVER hour_w END AS share
-    FROM raw_slices WINDOW hour_w AS (PARTITION BY warehouse_id, hour_start)
-)"""
-
-QUERY_HOUR_SLICES_SQL = f"""WITH {_SLICES}
-SELECT query_id, warehouse_id, hour_start, slice_ms, share FROM slices"""
-
-_COSTS = _SLICES + "," + _RATES + "," + _DAILY_CREDITS + """,
-compute_price AS (SELECT date, effective_rate::DOUBLE AS rate, currency FROM rates
-                  WHERE service_type = 'COMPUTE' AND usage_type = 'compute'),
-compute_latest AS (SELECT rate, currency FROM compute_price
-                   WHERE date = (SELECT max(date) FROM compute_price)),
-cs_price AS (SELECT date, effective_rate::DOUBLE AS rate, currency FROM rates
-             WHERE service_type = 'COMPUTE' AND usage_type = 'cloud services'),
-cs_latest AS (SELECT rate, currency FROM cs_price WHERE date = (SELECT max(date) FROM cs_price)),
-compute AS (
-    SELECT s.query_id,
-           sum(m.credits_used_compute::DOUBLE * s.share * coalesce(p.rate, l.rate)) AS compute_cost
-    FROM slices AS s
-    JOIN metering AS m ON m.warehouse_id = s.warehouse_id AND m.start_time = s.hour_start
-    LEFT JOIN compute_price AS p ON p.date = CAST(s.start_time AS DATE)
-    CROSS JOIN compute_latest AS l
-    GROUP BY s.query_id
-),
-all_queries AS (
-    SELECT q.query_id, q.start_time, q.end_time,
-           q.start_time + to_milliseconds(coalesce(q.queued_overload_time, 0) + coalesce(q.queued_provisioning_time, 0)
-               + coalesce(q.queued_repair_time, 0) + coalesce(q.compilation_time, 0)
-               + coalesce(q.list_external_files_time, 0)) AS execution_start_time,
-           CASE WHEN q.warehouse_size IS NULL THEN 0.0 ELSE c.compute_cost END AS compute_cost,
-           q.credits_used_cloud_services::DOUBLE AS own_cs,
-           q.warehouse_size IS NOT NULL AS ran_on_warehouse
-    FROM staged AS q LEFT JOIN compute AS c USING (query_id)
-    WHERE q.warehouse_size IS NULL OR c.query_id IS NOT NULL
-),
-costs AS (
-    SELECT a.query_id, a.start_time, a.end_time, a.execution_start_time, a.compute_cost,
-           CASE WHEN d.cloud_services_credits = 0 THEN 0.0
-                ELSE a.own_cs / d.cloud_services_credits::DOUBLE END
-             * greatest(d.cloud_services_credits - 0.1 * d.compute_credits, 0)::DOUBLE
-             * coalesce(p.rate, l.rate) AS cloud_services_cost,
-           coalesce(p.currency, l.currency) AS currency, a.ran_on_warehouse
-    FROM all_queries AS a
-    JOIN daily_credits AS d ON d.date = CAST(a.start_time AS DATE)
-    LEFT JOIN cs_price AS p ON p.date = d.date
-    CROSS JOIN cs_latest AS l
-)"""
-
-COST_PER_QUERY_SQL = f"""WITH {_COSTS}
-SELECT query_id, start_time, end_time, execution_start_time, compute_cost, cloud_services_cost,
-       compute_cost + cloud_services_cost AS query_cost, currency, ran_on_warehouse
-FROM costs"""
 
 _RUN_TS = """
 run_ts AS (
@@ -469,15 +338,6 @@ SELECT coalesce(warehouse_name, 'N/A') AS warehouse_name, CAST(isodow(start_time
        CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS query_count, count(DISTINCT user_name) AS user_count
 FROM all_queries GROUP BY 1, 2, 3"""
 
-FAILED_QUERIES_BY_ERROR_SQL = f"""WITH {_DISTINCT_QUERIES},
-failed AS (SELECT * FROM all_queries WHERE execution_status IN ('FAIL', 'INCIDENT')),
-lookup AS (SELECT DISTINCT ON (error_code) error_code, error_type FROM error_codes ORDER BY error_code)
-SELECT CAST(f.start_time AS DATE) AS date, coalesce(f.error_code, 'N/A') AS error_code,
-       coalesce(any_value(l.error_type), 'N/A') AS error_type, count(*) AS failures,
-       count(DISTINCT f.user_name) AS user_count,
-       arg_max(f.error_message, (f.start_time, f.query_id)) FILTER (WHERE f.error_message IS NOT NULL) AS sample_message
-FROM failed AS f LEFT JOIN lookup AS l ON l.error_code = coalesce(f.error_code, 'N/A')
-GROUP BY 1, 2"""
 
 RATE_CHANGE_LOG_SQL = """
 SELECT account_locator, service_type, usage_type, date, old_rate::DECIMAL(38,2) AS old_rate,
@@ -504,61 +364,6 @@ w AS (
 SELECT *, CASE WHEN total_balance > 0 AND burn_per_day > 0 THEN total_balance / burn_per_day END AS runway_days
 FROM w"""
 
-OVERAGE_DAYS_SQL = f"""WITH {_RATES}
-SELECT b.date, b.total_balance::DECIMAL(38,10) AS total_balance, r.effective_rate::DECIMAL(12,2) AS compute_rate,
-       r.is_overage_rate
-FROM (SELECT date, free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance AS total_balance
-      FROM (SELECT DISTINCT * FROM remaining_balance_daily)) AS b
-LEFT JOIN rates AS r ON r.date = b.date AND r.service_type = 'COMPUTE' AND r.usage_type = 'compute'
-WHERE b.total_balance < 0"""
-
-_COST_ROWS = _COSTS + """,
-cost_rows AS (
-    SELECT q.*, c.compute_cost AS cc, c.cloud_services_cost AS csc, c.compute_cost + c.cloud_services_cost AS qc
-    FROM staged AS q JOIN costs AS c USING (query_id)
-)"""
-
-COST_BY_USER_MONTH_SQL = f"""WITH {_COST_ROWS}
-SELECT user_name, strftime(start_time, '%Y-%m') AS month, count(*) AS query_count, sum(cc) AS compute_cost,
-       sum(csc) AS cloud_services_cost, sum(qc) AS query_cost
-FROM cost_rows GROUP BY 1, 2"""
-
-COST_BY_ROLE_MONTH_SQL = f"""WITH {_COST_ROWS}
-SELECT coalesce(role_name, 'N/A') AS role_name, strftime(start_time, '%Y-%m') AS month, count(*) AS query_count,
-       sum(cc) AS compute_cost, sum(csc) AS cloud_services_cost, sum(qc) AS query_cost
-FROM cost_rows GROUP BY 1, 2"""
-
-COST_BY_QUERY_TAG_SQL = f"""WITH {_COST_ROWS}
-SELECT CASE WHEN query_tag IS NULL OR query_tag = '' THEN 'N/A' ELSE query_tag END AS query_tag,
-       count(*) AS query_count, count(DISTINCT user_name) AS user_count,
-       sum(total_elapsed_time) AS total_elapsed_ms, sum(qc) AS query_cost
-FROM cost_rows GROUP BY 1"""
-
-COST_BY_DATABASE_CONTEXT_SQL = f"""WITH {_COST_ROWS}
-SELECT {_TRIM_NA.format(c="database_name")} AS database_name, {_TRIM_NA.format(c="schema_name")} AS schema_name,
-       count(*) AS query_count, sum(qc) AS query_cost
-FROM cost_rows GROUP BY 1, 2"""
-
-DAILY_USAGE_TREND_SQL = f"""WITH {_COSTS},
-d AS (
-    SELECT CAST(q.start_time AS DATE) AS date, count(*) AS query_count, count(DISTINCT q.user_name) AS user_count,
-           sum(q.bytes_scanned) AS bytes_scanned,
-           coalesce(sum(c.compute_cost + c.cloud_services_cost), 0) AS query_cost
-    FROM staged AS q LEFT JOIN costs AS c USING (query_id) GROUP BY 1
-)
-SELECT *, query_cost - lag(query_cost) OVER (ORDER BY date) AS cost_change,
-       CASE WHEN lag(query_cost) OVER (ORDER BY date) <> 0
-            THEN (query_cost - lag(query_cost) OVER (ORDER BY date)) / lag(query_cost) OVER (ORDER BY date) END
-           AS cost_change_pct
-FROM d"""
-
-TOP_QUERIES_BY_COST_SQL = f"""WITH {_COSTS}
-SELECT CAST(row_number() OVER (ORDER BY c.compute_cost + c.cloud_services_cost DESC NULLS LAST, c.query_id) AS INTEGER)
-           AS rank,
-       c.query_id, q.user_name, q.warehouse_name, q.query_type, c.start_time,
-       c.compute_cost + c.cloud_services_cost AS query_cost
-FROM costs AS c JOIN staged AS q USING (query_id)
-ORDER BY rank LIMIT 10"""
 
 ROLE_TABLE_ACCESS_SQL = f"""WITH {_STAGED}, {_OBJECTS}
 SELECT coalesce(q.role_name, 'N/A') AS role_name, {_TRIM_NA.format(c="o.database_name")} AS database_name,
@@ -599,24 +404,6 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_tables AS c WHERE c.table_catalog = o.da
                   AND c.table_schema = o.schema_name AND c.table_name = o.table_name)
 GROUP BY 1, 2, 3"""
 
-COST_RECONCILIATION_DAILY_SQL = f"""WITH {_SLICES}, {_METERING},
-attributed AS (
-    SELECT m.warehouse_id, m.start_time, sum(m.credits_used_compute::DOUBLE * s.share) AS credits
-    FROM metering AS m JOIN slices AS s ON s.warehouse_id = m.warehouse_id AND s.hour_start = m.start_time
-    GROUP BY 1, 2
-)
-SELECT CAST(m.start_time AS DATE) AS date, sum(m.credits_used_compute::DOUBLE) AS metered_credits,
-       coalesce(sum(a.credits), 0) AS attributed_credits,
-       sum(m.credits_used_compute::DOUBLE) - coalesce(sum(a.credits), 0) AS unattributed_credits
-FROM metering AS m LEFT JOIN attributed AS a USING (warehouse_id, start_time)
-GROUP BY 1"""
-
-UNATTRIBUTED_IDLE_CREDITS_SQL = f"""WITH {_SLICES}, {_METERING}
-SELECT m.warehouse_id, m.warehouse_name, m.start_time AS hour_start, m.credits_used_compute,
-       m.credits_used_cloud_services
-FROM metering AS m
-WHERE NOT EXISTS (SELECT 1 FROM slices AS s WHERE s.warehouse_id = m.warehouse_id AND s.hour_start = m.start_time
-                  AND s.slice_ms > 0)"""
 
 _DISTINCT_ACCESS = """
 a_rows AS (SELECT DISTINCT query_id, query_start_time, user_name, direct_objects_accessed, base_objects_accessed,
@@ -630,19 +417,6 @@ def _elements(col: str, src: str = "a_rows") -> str:
               WHERE json_valid({col}) AND json_type({col}) = 'ARRAY'))"""
 
 
-USAGE_BY_USER_AND_CLIENT_SQL = f"""WITH {_COSTS},
-sess AS (SELECT DISTINCT ON (session_id) session_id, login_event_id FROM sessions),
-logins AS (SELECT DISTINCT ON (event_id) event_id, client_ip, reported_client_type FROM login_history),
-client AS (SELECT s.session_id, l.client_ip, l.reported_client_type FROM sess AS s
-           JOIN logins AS l ON l.event_id = s.login_event_id)
-SELECT q.user_name, coalesce(c.client_ip, 'N/A') AS client_ip,
-       coalesce(c.reported_client_type, 'N/A') AS reported_client_type, count(*) AS query_count,
-       count(DISTINCT q.session_id) AS session_count, count(DISTINCT CAST(q.start_time AS DATE)) AS active_days,
-       min(q.start_time) AS first_seen, max(q.start_time) AS last_seen,
-       coalesce(sum(k.compute_cost + k.cloud_services_cost), 0) AS query_cost
-FROM staged AS q LEFT JOIN client AS c USING (session_id) LEFT JOIN costs AS k USING (query_id)
-GROUP BY 1, 2, 3"""
-
 UNUSED_TABLES_SQL = f"""WITH {_OBJECTS},
 cat AS (
     SELECT * FROM (SELECT DISTINCT ON (table_catalog, table_schema, table_name) * FROM catalog_tables
@@ -724,19 +498,6 @@ SELECT d AS table_catalog, s AS table_schema, t AS table_name, count(DISTINCT qu
        max(last_deleted) AS last_deleted, max(start_time) AS last_read
 FROM per_read WHERE all_dropped AND dropped_before AND NOT coalesce(live, false) GROUP BY 1, 2, 3"""
 
-COST_COVERAGE_GAPS_SQL = f"""WITH {_COSTS},
-gaps AS (SELECT q.* FROM staged AS q WHERE q.warehouse_size IS NOT NULL
-         AND q.query_id NOT IN (SELECT query_id FROM costs)),
-has_slice AS (SELECT DISTINCT query_id FROM slices),
-metered AS (SELECT DISTINCT s.query_id FROM slices AS s JOIN metering AS m
-            ON m.warehouse_id = s.warehouse_id AND m.start_time = s.hour_start),
-meter_days AS (SELECT DISTINCT CAST(start_time AS DATE) AS d FROM metering)
-SELECT g.query_id, g.warehouse_id, g.start_time, g.end_time,
-       CASE WHEN g.query_id NOT IN (SELECT query_id FROM has_slice) THEN 'no_slice'
-            WHEN g.query_id NOT IN (SELECT query_id FROM metered) THEN 'unmetered'
-            WHEN CAST(g.start_time AS DATE) NOT IN (SELECT d FROM meter_days) THEN 'no_metering_on_start_date'
-            ELSE 'no_price' END AS reason
-FROM gaps AS g"""
 
 INACTIVE_USERS_SQL = """
 WITH u AS (
@@ -754,90 +515,6 @@ SELECT u.name, u.created_on, u.default_role, q.last_query, l.last_login
 FROM u LEFT JOIN q ON q.user_name = u.name LEFT JOIN l ON l.user_name = u.name
 WHERE NOT coalesce(q.recent, false) AND NOT coalesce(l.recent, false)"""
 
-def _fact_sql(corrected: bool) -> str:
-    """The usage fact in DuckDB, in the original or the corrected mode."""
-    na = _TRIM_NA.format
-    if corrected:
-        keys = f"""{_k("q.query_id")} AS access_history_id, l.login_history_id, l.combined_session_id,
-       q.query_id AS query_id, {_k(na(c="q.database_name"))} AS database_id,
-       {_k("coalesce(q.error_code, '0')")} AS error_id, {_k(f"coalesce({_nb('q.role_name')}, 'N/A')")} AS roles_id,
-       {_k(f"coalesce({_nb('q.database_name')}, 'N/A')", f"coalesce({_nb('q.schema_name')}, 'N/A')")} AS schema_id,
-       {_k(f"coalesce({_nb('q.query_tag')}, 'N/A')", f"coalesce({_nb('q.database_name')}, 'N/A')",
-           f"coalesce({_nb('q.schema_name')}, 'N/A')")} AS tags_id,
-       {_k(f"coalesce({_nb('q.user_name')}, 'N/A')")} AS combined_users_id,
-       {_k(f"coalesce({_nb('q.warehouse_name')}, 'N/A')")} AS combined_warehouse_id, dt.table_id"""
-        n_expr = "count(DISTINCT (d, s, t))"
-        weight = "1"
-        table_join = f"""LEFT JOIN (WITH {_OBJECTS.replace("objects AS", "objs AS")}, {_RUN_TS},
-            cat AS (SELECT DISTINCT ON (table_catalog, table_schema, table_name) * FROM catalog_tables
-                    ORDER BY table_catalog, table_schema, table_name, last_altered DESC NULLS FIRST, table_id DESC),
-            obs AS (SELECT {na(c="database_name")} AS kc, {na(c="schema_name")} AS ks, {na(c="table_name")} AS kt,
-                           min(database_name) AS odb, min(schema_name) AS osch, min(table_name) AS otbl
-                    FROM objs GROUP BY 1, 2, 3),
-            rows AS (SELECT coalesce({_nb("o.odb")}, {_nb("c.table_catalog")}, 'N/A') AS table_catalog,
-                            coalesce({_nb("o.osch")}, {_nb("c.table_schema")}, 'N/A') AS table_schema,
-                            coalesce({_nb("c.table_name")}, {_nb("o.otbl")}, 'N/A') AS table_name
-                     FROM cat AS c FULL OUTER JOIN obs AS o
-                       ON {na(c="c.table_catalog")} = o.kc AND {na(c="c.table_schema")} = o.ks
-                      AND {na(c="c.table_name")} = o.kt)
-            SELECT DISTINCT {_k("table_catalog", "table_schema", "table_name")} AS table_id,
-                   {na(c="table_catalog")} AS kc, {na(c="table_schema")} AS ks, {na(c="table_name")} AS kt FROM rows
-        ) AS dt ON dt.kc = tr.d AND dt.ks = tr.s AND dt.kt = tr.t"""
-    else:
-        keys = f"""q.query_id AS access_history_id, l.login_history_id, l.combined_session_id,
-       {_k("q.query_id")} AS query_id, {_k("q.database_name")} AS database_id, {_k("q.error_code")} AS error_id,
-       {_k("q.role_name")} AS roles_id, {_k("q.database_name", "q.schema_name")} AS schema_id,
-       {_k("q.query_tag", "q.database_name", "q.schema_name")} AS tags_id, {_k("q.user_name")} AS combined_users_id,
-       {_k("q.warehouse_name")} AS combined_warehouse_id, {_k("tr.d", "tr.t", "tr.s")} AS table_id"""
-        n_expr = "count(DISTINCT raw_t)"
-        weight = "tr.occ"
-        table_join = ""
-    measures = ",\n       ".join(
-        f"{expr} * {weight} / n.n AS {name}" for name, expr in [
-            ("query_time_in_secs", "(epoch_ms(q.end_time) - epoch_ms(q.start_time)) / 1000.0"),
-            ("bytes_scanned", "q.bytes_scanned::DOUBLE"),
-            ("outbound_data_transfer_bytes", "q.outbound_data_transfer_bytes::DOUBLE"),
-            ("inbound_data_transfer_bytes", "q.inbound_data_transfer_bytes::DOUBLE"),
-            ("external_function_total_sent_bytes", "q.external_function_total_sent_bytes::DOUBLE"),
-            ("compute_cost", "round(k.compute_cost, 5)"),
-            ("cloud_services_cost", "round(k.cloud_services_cost, 5)"),
-            ("query_cost", "round(k.compute_cost + k.cloud_services_cost, 5)")])
-    return f"""WITH {_COSTS}, {_OBJECTS}, {_RUN_TS},
-o AS (SELECT query_id, table_name AS raw_t, {na(c="database_name")} AS d, {na(c="schema_name")} AS s,
-             {na(c="table_name")} AS t FROM objects),
-n AS (SELECT query_id, {n_expr} AS n FROM o GROUP BY 1),
-tr AS (SELECT query_id, d, s, t, count(*) AS occ FROM o GROUP BY 1, 2, 3, 4),
-l AS (SELECT session_id, {_k("session_id")} AS combined_session_id, {_k("login_event_id")} AS login_history_id
-      FROM (SELECT DISTINCT ON (session_id) * FROM sessions) WHERE login_event_id IS NOT NULL)
-SELECT {keys},
-       strftime(q.start_time, '%Y%m%d') AS query_start_dt, strftime(q.end_time, '%Y%m%d') AS query_end_dt,
-       {measures},
-       k.currency, (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
-FROM staged AS q JOIN costs AS k USING (query_id) JOIN tr USING (query_id) JOIN n USING (query_id)
-JOIN l USING (session_id) {table_join}"""
-
-
-FACT_USAGE_METRICS_SQL = _fact_sql(corrected=False)
-FACT_USAGE_METRICS_CORRECTED_SQL = _fact_sql(corrected=True)
-
-TABLE_USAGE_SQL = f"""WITH fact AS ({FACT_USAGE_METRICS_CORRECTED_SQL}),
-dimt AS ({DIM_TABLE_SQL}),
-per AS (SELECT table_id, count(DISTINCT query_id) AS query_count, count(DISTINCT combined_users_id) AS user_count,
-               sum(bytes_scanned) AS bytes_scanned, sum(query_cost) AS query_cost,
-               min(query_start_dt) AS first_read_date, max(query_start_dt) AS last_read_date
-        FROM fact GROUP BY 1)
-SELECT d.table_id, d.table_catalog, d.table_schema, d.table_name, coalesce(p.query_count, 0) AS query_count,
-       coalesce(p.user_count, 0) AS user_count, coalesce(p.bytes_scanned, 0) AS bytes_scanned,
-       coalesce(p.query_cost, 0) AS query_cost, p.first_read_date, p.last_read_date
-FROM dimt AS d LEFT JOIN per AS p USING (table_id)"""
-
-DATA_CHECKS_COST_PER_QUERY_SQL = f"""WITH {_COSTS}
-SELECT 'not_null' AS check_name, 'query_id' AS column_name, count(*) FILTER (WHERE query_id IS NULL) AS failures,
-       count(*) FILTER (WHERE query_id IS NULL) = 0 AS passed FROM costs
-UNION ALL
-SELECT 'unique', 'query_id', count(*), count(*) = 0
-FROM (SELECT query_id FROM costs WHERE query_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"""
-
 
 def _dup_profile(table: str, key: str) -> str:
     return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,
@@ -886,17 +563,6 @@ _RELATIONSHIPS = [
     ("combined_warehouse_id", "dim_warehouse", "combined_warehouse_id"), ("table_id", "dim_table", "table_id"),
 ]
 
-_STAR = ",\n".join([f"{n} AS MATERIALIZED ({q})" for n, q in _DIM_SQL.items()]
-                   + [f"fact_original AS MATERIALIZED ({FACT_USAGE_METRICS_SQL})",
-                      f"fact_corrected AS MATERIALIZED ({FACT_USAGE_METRICS_CORRECTED_SQL})"])
-
-CHECK_RELATIONSHIPS_SQL = f"""WITH {_STAR}
-""" + "\nUNION ALL\n".join(
-    f"""SELECT '{mode}' AS mode, '{key}' AS fact_column, '{dim}.{col}' AS dimension, count(*) AS orphan_rows,
-       count(DISTINCT f.{key}) AS orphan_keys
-FROM {cte} AS f WHERE f.{key} IS NULL OR f.{key} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)"""
-    for mode, cte in (("reference", "fact_original"), ("corrected", "fact_corrected"))
-    for key, dim, col in _RELATIONSHIPS)
 
 _UNIQUE = [("dim_access_history", "access_history_id"), ("dim_access_history", "query_id"),
            ("dim_database", "database_id"), ("dim_error", "error_id"), ("dim_error", "error_code"),
@@ -905,12 +571,6 @@ _UNIQUE = [("dim_access_history", "access_history_id"), ("dim_access_history", "
            ("dim_tags", "tags_id"), ("dim_users", "combined_users_id"), ("dim_warehouse", "combined_warehouse_id"),
            ("dim_warehouse", "uuid")]
 
-CHECK_UNIQUE_STAR_SQL = "WITH " + ",\n".join([f"{n} AS MATERIALIZED ({q})" for n, q in _DIM_SQL.items()]
-                                              + [f"cost_per_query AS MATERIALIZED ({COST_PER_QUERY_SQL})"]) + "\n" + \
-    "\nUNION ALL\n".join(
-        f"""SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences
-FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"""
-        for m, c in _UNIQUE + [("cost_per_query", "query_id")])
 
 # A single-quoted string with doubled quotes inside, as a DuckDB string literal.
 _SQL_STRING_PATTERN = "'''(?:[^'']|'''')*'''"
@@ -926,105 +586,10 @@ _FINGERPRINT = (
     "'\"'), lambda p, i: CASE WHEN i % 2 = 1 THEN lower(p) ELSE p END), '\"'), "
     r"'\s+', ' ', 'g'))")
 
-QUERY_FINGERPRINT_COST_SQL = f"""WITH {_COSTS}
-SELECT {_FINGERPRINT} AS fingerprint, count(*) AS query_count, count(DISTINCT q.user_name) AS user_count,
-       sum(q.total_elapsed_time) AS total_elapsed_ms,
-       coalesce(sum(c.compute_cost + c.cloud_services_cost), 0) AS query_cost
-FROM staged AS q LEFT JOIN costs AS c USING (query_id) GROUP BY 1"""
-
-
-WAREHOUSE_DAILY_COST_SQL = f"""WITH {_RATES}, {_METERING},
-compute_price AS (SELECT date, effective_rate::DOUBLE AS rate, currency FROM rates
-                  WHERE service_type = 'COMPUTE' AND usage_type = 'compute'),
-latest AS (SELECT rate, currency FROM compute_price WHERE date = (SELECT max(date) FROM compute_price)),
-d AS (SELECT warehouse_id, CAST(start_time AS DATE) AS date, max(warehouse_name) AS warehouse_name,
-             sum(credits_used_compute)::DOUBLE AS compute_credits,
-             coalesce(sum(credits_used_cloud_services), 0)::DOUBLE AS cloud_services_credits
-      FROM metering GROUP BY 1, 2)
-SELECT d.warehouse_id, d.warehouse_name, d.date, d.compute_credits, d.cloud_services_credits,
-       coalesce(p.rate, l.rate) AS compute_rate, d.compute_credits * coalesce(p.rate, l.rate) AS compute_cost,
-       coalesce(p.currency, l.currency) AS currency
-FROM d LEFT JOIN compute_price AS p USING (date) CROSS JOIN latest AS l"""
-
-WAREHOUSE_SIZE_HISTORY_SQL = """
-WITH snap AS (SELECT DISTINCT ON (name, updated_on, size, min_cluster_count, max_cluster_count) * FROM catalog_warehouses),
-w AS (
-    SELECT name AS warehouse_name, updated_on, lag(size) OVER o AS previous_size, size,
-           lag(min_cluster_count) OVER o AS previous_min_cluster_count, min_cluster_count,
-           lag(max_cluster_count) OVER o AS previous_max_cluster_count, max_cluster_count,
-           lag(updated_on) OVER o AS prev_ts
-    FROM snap WINDOW o AS (PARTITION BY name ORDER BY updated_on, size)
-)
-SELECT * EXCLUDE (prev_ts) FROM w
-WHERE prev_ts IS NOT NULL AND (size IS DISTINCT FROM previous_size
-      OR min_cluster_count IS DISTINCT FROM previous_min_cluster_count
-      OR max_cluster_count IS DISTINCT FROM previous_max_cluster_count)"""
-
-USER_ACTIVITY_SUMMARY_SQL = f"""WITH {_DISTINCT_QUERIES},
-q AS (SELECT user_name, min(start_time) AS first_query, max(start_time) AS last_query, count(*) AS query_count,
-             count(*) FILTER (WHERE execution_status IN ('FAIL', 'INCIDENT')) AS failed_queries,
-             count(DISTINCT CAST(start_time AS DATE)) AS active_days
-      FROM all_queries GROUP BY 1),
-l AS (SELECT user_name, max(event_timestamp) FILTER (WHERE is_success = 'YES') AS last_login,
-             count(*) FILTER (WHERE is_success = 'NO') AS failed_logins
-      FROM (SELECT DISTINCT ON (event_id) * FROM login_history) GROUP BY 1),
-k AS (SELECT DISTINCT name AS user_name FROM catalog_users)
-SELECT coalesce(q.user_name, l.user_name) AS user_name, q.first_query, q.last_query,
-       coalesce(q.query_count, 0) AS query_count, coalesce(q.failed_queries, 0) AS failed_queries,
-       coalesce(q.active_days, 0) AS active_days, l.last_login, coalesce(l.failed_logins, 0) AS failed_logins,
-       coalesce(coalesce(q.user_name, l.user_name) IN (SELECT user_name FROM k), false) AS in_catalog
-FROM q FULL OUTER JOIN l ON q.user_name = l.user_name"""
 
 SOURCE_SCAN_QUERY_HISTORY_SQL = "SELECT * FROM query_history"
 
 
-WAREHOUSE_CONCURRENCY_PEAK_SQL = f"""WITH {_DISTINCT_QUERIES},
-wq AS (
-    SELECT query_id, warehouse_id, warehouse_name, end_time,
-           start_time + to_milliseconds(coalesce(queued_overload_time, 0) + coalesce(queued_provisioning_time, 0)
-               + coalesce(queued_repair_time, 0) + coalesce(compilation_time, 0)
-               + coalesce(list_external_files_time, 0)) AS exec_start
-    FROM all_queries WHERE warehouse_id IS NOT NULL AND end_time IS NOT NULL AND warehouse_size IS NOT NULL
-),
-spine AS (SELECT unnest(generate_series((SELECT date_trunc('hour', min(exec_start)) FROM wq),
-                                        (SELECT max(end_time) FROM wq), INTERVAL 1 HOUR)) AS h),
-iv AS (
-    SELECT * FROM (
-        SELECT w.query_id, w.warehouse_id, w.warehouse_name, spine.h AS hour_start,
-               greatest(epoch_us(w.exec_start), epoch_us(spine.h)) AS lo,
-               least(epoch_us(w.end_time), epoch_us(spine.h) + 3600000000) AS hi
-        FROM wq AS w JOIN spine ON spine.h >= date_trunc('hour', w.exec_start) AND spine.h < w.end_time)
-    WHERE lo < hi
-),
-ev AS (SELECT warehouse_id, warehouse_name, hour_start, query_id, lo AS t, 1 AS d FROM iv
-       UNION ALL SELECT warehouse_id, warehouse_name, hour_start, query_id, hi AS t, -1 AS d FROM iv),
-r AS (SELECT *, sum(d) OVER (PARTITION BY warehouse_id, hour_start ORDER BY t, d, query_id
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM ev)
-SELECT warehouse_id, max(warehouse_name) AS warehouse_name, hour_start, max(running) AS peak_concurrency,
-       count(DISTINCT query_id) AS statement_count
-FROM r GROUP BY warehouse_id, hour_start"""
-
-
-WAREHOUSE_UTILIZATION_HOURLY_SQL = WAREHOUSE_CONCURRENCY_PEAK_SQL.split("ev AS (")[0] + f""" {_METERING},
-isl AS (
-    SELECT *, sum(new) OVER (PARTITION BY warehouse_id, hour_start ORDER BY lo, hi, query_id
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
-    FROM (SELECT *, CASE WHEN reach IS NULL OR lo > reach THEN 1 ELSE 0 END AS new
-          FROM (SELECT *, max(hi) OVER (PARTITION BY warehouse_id, hour_start ORDER BY lo, hi, query_id
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv))
-),
-busy AS (
-    SELECT warehouse_id, hour_start, CAST(floor(sum(b - a) / 1000) AS BIGINT) AS busy_ms
-    FROM (SELECT warehouse_id, hour_start, island, min(lo) AS a, max(hi) AS b FROM isl GROUP BY 1, 2, 3)
-    GROUP BY 1, 2
-)
-SELECT m.warehouse_id, m.warehouse_name, m.start_time AS hour_start, m.credits_used_compute::DOUBLE AS credits_used_compute,
-       coalesce(b.busy_ms, 0) AS busy_ms, coalesce(b.busy_ms, 0) / 3600000.0 AS busy_share,
-       CASE WHEN coalesce(b.busy_ms, 0) > 0
-            THEN m.credits_used_compute::DOUBLE / (b.busy_ms / 3600000.0) END AS credits_per_busy_hour
-FROM metering AS m LEFT JOIN busy AS b ON b.warehouse_id = m.warehouse_id AND b.hour_start = m.start_time"""
-
-
 USER_ACTIVITY_SESSIONS_SQL = f"""WITH {_DISTINCT_QUERIES},
 q AS (SELECT user_name, query_id, warehouse_name, start_time, coalesce(end_time, start_time) AS end_time
       FROM all_queries),
@@ -1061,10 +626,7 @@ BY_QUERY: dict[str, str] = {
     "stage_access": STAGED_ACCESS_SQL,
     "accessed_objects": ACCESSED_OBJECTS_SQL,
     "tables_per_query": TABLES_PER_QUERY_SQL,
-    "daily_rates": DAILY_RATES_SQL,
     "daily_billable_cloud_services": DAILY_BILLABLE_CLOUD_SERVICES_SQL,
-    "query_hour_slices": QUERY_HOUR_SLICES_SQL,
-    "cost_per_query": COST_PER_QUERY_SQL,
     "dim_error": DIM_ERROR_SQL,
     "dim_users": DIM_USERS_SQL,
     "dim_schema": DIM_SCHEMA_SQL,
@@ -1081,46 +643,22 @@ BY_QUERY: dict[str, str] = {
     "queue_time_by_warehouse": QUEUE_TIME_BY_WAREHOUSE_SQL,
     "long_running_queries": LONG_RUNNING_QUERIES_SQL,
     "usage_by_hour_of_week": USAGE_BY_HOUR_OF_WEEK_SQL,
-    "failed_queries_by_error": FAILED_QUERIES_BY_ERROR_SQL,
     "rate_change_log": RATE_CHANGE_LOG_SQL,
     "balance_runway": BALANCE_RUNWAY_SQL,
-    "overage_days": OVERAGE_DAYS_SQL,
-    "cost_by_user_month": COST_BY_USER_MONTH_SQL,
-    "cost_by_role_month": COST_BY_ROLE_MONTH_SQL,
-    "cost_by_query_tag": COST_BY_QUERY_TAG_SQL,
-    "cost_by_database_context": COST_BY_DATABASE_CONTEXT_SQL,
-    "daily_usage_trend": DAILY_USAGE_TREND_SQL,
-    "top_queries_by_cost": TOP_QUERIES_BY_COST_SQL,
     "role_table_access": ROLE_TABLE_ACCESS_SQL,
     "table_usage_daily": TABLE_USAGE_DAILY_SQL,
     "uncatalogued_objects": UNCATALOGUED_OBJECTS_SQL,
-    "cost_reconciliation_daily": COST_RECONCILIATION_DAILY_SQL,
-    "unattributed_idle_credits": UNATTRIBUTED_IDLE_CREDITS_SQL,
-    "usage_by_user_and_client": USAGE_BY_USER_AND_CLIENT_SQL,
     "unused_tables": UNUSED_TABLES_SQL,
     "column_usage": COLUMN_USAGE_SQL,
     "table_lineage_edges": TABLE_LINEAGE_EDGES_SQL,
     "session_client_environment": SESSION_CLIENT_ENVIRONMENT_SQL,
     "daily_cost_anomalies": DAILY_COST_ANOMALIES_SQL,
     "dropped_tables_still_read": DROPPED_TABLES_STILL_READ_SQL,
-    "cost_coverage_gaps": COST_COVERAGE_GAPS_SQL,
     "inactive_users": INACTIVE_USERS_SQL,
-    "fact_usage_metrics": FACT_USAGE_METRICS_SQL,
-    "fact_usage_metrics_corrected": FACT_USAGE_METRICS_CORRECTED_SQL,
-    "table_usage": TABLE_USAGE_SQL,
-    "data_checks_cost_per_query": DATA_CHECKS_COST_PER_QUERY_SQL,
     "source_duplicate_report": SOURCE_DUPLICATE_REPORT_SQL,
     "access_json_quarantine": ACCESS_JSON_QUARANTINE_SQL,
     "load_error_codes": LOAD_ERROR_CODES_SQL,
-    "check_relationships": CHECK_RELATIONSHIPS_SQL,
-    "check_unique_star": CHECK_UNIQUE_STAR_SQL,
-    "query_fingerprint_cost": QUERY_FINGERPRINT_COST_SQL,
-    "warehouse_daily_cost": WAREHOUSE_DAILY_COST_SQL,
-    "warehouse_size_history": WAREHOUSE_SIZE_HISTORY_SQL,
-    "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
     "source_scan_query_history": SOURCE_SCAN_QUERY_HISTORY_SQL,
-    "warehouse_concurrency_peak": WAREHOUSE_CONCURRENCY_PEAK_SQL,
-    "warehouse_utilization_hourly": WAREHOUSE_UTILIZATION_HOURLY_SQL,
     "user_activity_sessions": USER_ACTIVITY_SESSIONS_SQL,
     "password_spray_suspects": PASSWORD_SPRAY_SUSPECTS_SQL,
 }

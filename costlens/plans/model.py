@@ -18,9 +18,8 @@ from costlens.plans import costs, dimensions, fact, params, rates, staging
 from costlens.sources.readers import UsageLog
 
 
-# Small results computed from the inputs once per session: the run's as_of and
-# the price list (bounded by rates.MAX_PRICE_ROWS).  Keys carry the input
-# files' modification times, so changed inputs are read again.
+# The run's as_of, computed from the rate sheet once per session.  Keys carry the
+# input files' modification times, so changed inputs are read again.
 _MEMO: dict[tuple, object] = {}
 
 
@@ -28,14 +27,10 @@ def _stamp(log: UsageLog, name: str) -> tuple[str, int]:
     """(path, newest modification time of the input's files) via the Hadoop file system."""
     jvm = log.spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(log.path(name))
-    try:
-        fs = path.getFileSystem(log.spark.sparkContext._jsc.hadoopConfiguration())
-        it = fs.listFiles(path, True)
-        newest = 0
-        while it.hasNext():
-            newest = max(newest, it.next().getModificationTime())
-    except Exception:
-        newest = -1
+    files = path.getFileSystem(log.spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    newest = 0
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
     return log.path(name), newest
 
 
@@ -78,22 +73,9 @@ class UsageModel:
 
     @cached_property
     def daily_rates(self) -> DataFrame:
-        """The price list, computed once and held as a small local table.
-
-        It is bounded by the price horizon (days × usage types, a few thousand
-        rows; ``rates.materialize`` refuses more), every cost model reads it up
-        to four times, and as a local relation it is broadcast to the tasks
-        that price slices and statements.
-        """
-        key = ("rates", id(self.spark), self.run.account_locator, self.run.as_of,
-               _stamp(self.log, "rate_sheet_daily"), _stamp(self.log, "remaining_balance_daily"))
-        if key not in _MEMO:
-            local = rates.materialize(rates.daily_rates(
-                self.log.rate_sheet_daily, self.log.remaining_balance_daily,
-                self.run.account_locator, self.run.as_of))
-            _MEMO[key] = (local.collect(), local.schema)
-        rows, schema = _MEMO[key]
-        return self.spark.createDataFrame(rows, schema)
+        """The price list: a few rows per day, which Spark broadcasts once it has seen their size."""
+        return rates.daily_rates(self.log.rate_sheet_daily, self.log.remaining_balance_daily,
+                                 self.run.account_locator, self.run.as_of)
 
     @cached_property
     def metering(self) -> DataFrame:

@@ -98,19 +98,3 @@ def price_lookup(rates: DataFrame, service_type: str, usage_type: str) -> tuple[
         F.col("effective_rate").cast("double").alias("latest_rate"),
         F.col("currency").alias("latest_currency"))
     return daily, latest
-
-
-# The most rows a price list may have: 1095 days × 100 usage types.
-MAX_PRICE_ROWS = 109_500
-
-
-def materialize(price_list: DataFrame) -> DataFrame:
-    """Compute the price list once and return it as a local table.
-
-    Its size is bounded by the horizon and the number of usage types; a list
-    above ``MAX_PRICE_ROWS`` means the input is not a price list and stops the job.
-    """
-    rows = price_list.limit(MAX_PRICE_ROWS + 1).collect()
-    if len(rows) > MAX_PRICE_ROWS:
-        raise ValueError(f"price list exceeds {MAX_PRICE_ROWS} rows")
-    return price_list.sparkSession.createDataFrame(rows, price_list.schema)

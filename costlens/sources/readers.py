@@ -8,7 +8,6 @@ columns pass through, and a missing declared column stops the job with
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +65,12 @@ def read_error_codes(spark: SparkSession, path: str) -> DataFrame:
         *[f.name for f in schemas.ERROR_CODES.fields])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path or URI names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 class UsageLog:
     """The raw inputs under one directory, read lazily with declared schemas.
 
@@ -80,12 +85,12 @@ class UsageLog:
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return os.path.join(self.base_dir, f"{name}.parquet")
+        return f"{self.base_dir.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             path = self.path(name)
-            if name in schemas.OPTIONAL_INPUTS and not os.path.exists(path):
+            if name in schemas.OPTIONAL_INPUTS and not path_exists(self.spark, path):
                 df = empty_source(self.spark, name)
             elif name == "error_codes":
                 df = read_error_codes(self.spark, path)
