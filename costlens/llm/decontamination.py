@@ -53,7 +53,8 @@ class Benchmark:
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.shifts = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges[:-1], edges[1:])]
         self.by_size: dict[int, tuple[np.ndarray, np.ndarray, list]] = {}
-        self.members: dict[int, W.Members] = {}
+        # Shingles of the items, and the item lengths in which each occurs.
+        self.members: dict[int, tuple[W.Members, np.ndarray, np.ndarray]] = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
             prints = np.concatenate([_fingerprints(found.hash[found.first[i]:found.first[i + 1]], size) for i in items])
@@ -61,7 +62,25 @@ class Benchmark:
             self.by_size[size] = (items, prints, [(np.argsort(b, kind="stable"), np.sort(b)) for b in blocks])
         for run in {min(width, size) for size in self.by_size}:
             rows = np.flatnonzero(np.minimum(sizes, width) == run)
-            self.members[run] = W.Members(np.unique(np.concatenate([self.shingles[first[r]:first[r + 1]] for r in rows])))
+            keys = np.concatenate([self.shingles[first[r]:first[r + 1]] for r in rows])
+            of_size = np.repeat(sizes[rows], np.diff(first)[rows])
+            order = np.lexsort((of_size, keys))
+            keys, of_size = keys[order], of_size[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (of_size[1:] != of_size[:-1]))
+            distinct, start = np.unique(keys[new], return_index=True)
+            self.members[run] = (W.Members(distinct), np.append(start, new.sum()), of_size[new])
+
+    def hits(self, found: W.Words) -> dict[int, dict[int, np.ndarray]]:
+        """For each text that shares shingles with items: by item length, the words where these begin."""
+        out: dict[int, dict[int, np.ndarray]] = {}
+        for run, (members, start, of_size) in self.members.items():
+            values, first = W.shingles(found, run)
+            at, place = members.find(values)
+            for position, low, high in zip(at.tolist(), start[place].tolist(), start[place + 1].tolist()):
+                row = int(np.searchsorted(first, position, "right")) - 1
+                for size in of_size[low:high].tolist():
+                    out.setdefault(row, {}).setdefault(size, []).append(position - int(first[row]))
+        return {row: {size: np.sort(at) for size, at in by_size.items()} for row, by_size in out.items()}
 
     def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         """Pairs (window, item) of fingerprints that differ in at most RADIUS bits."""
@@ -81,10 +100,11 @@ class Benchmark:
         """Best passage (similarity, first word, words) of each item that a text holds."""
         best: dict[int, tuple[float, int, int]] = {}
         hashes = found.hash[found.first[row]:found.first[row + 1]]
-        for size in self.by_size:
+        one = W.Words(found.data, found.start, found.end, hashes, np.array([0, len(hashes)]))
+        shingles = {run: W.shingles(one, run)[0] for run in {min(self.width, size) for size in hits}}
+        for size, at in hits.items():
             run = min(self.width, size)
-            at = hits.get(run)
-            if at is None or len(hashes) < size:
+            if len(hashes) < size:
                 continue
             # Stretches in which windows of this size can hold one of the shared shingles.
             groups = np.split(at, np.flatnonzero(np.diff(at) > size) + 1)
@@ -92,8 +112,8 @@ class Benchmark:
                 low = min(low, len(hashes) - size)
                 for window, item in self.near(_fingerprints(hashes[low:max(high, low + size)], size), size):
                     start = low + window
-                    one = W.Words(found.data, found.start, found.end, hashes[start:start + size], np.array([0, size]))
-                    similar = _similarity(W.shingles(one, self.width)[0], self.shingles[self.first[item]:self.first[item + 1]])
+                    similar = _similarity(shingles[run][start:start + size - run + 1],
+                                          self.shingles[self.first[item]:self.first[item + 1]])
                     if similar >= least:
                         best[item] = max(best.get(item, (0.0, 0, 0)), (similar, -start, size))
         return best
@@ -123,17 +143,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 5,
                 found = []
                 for a, b in W.slices(batch.column("text")):
                     text = W.words(batch.column("text").slice(a, b - a))
-                    hits: dict[int, dict[int, np.ndarray]] = {}
-                    for run, members in index.members.items():
-                        values, first = W.shingles(text, run)
-                        at = np.sort(members.find(values)[0])
-                        row = np.searchsorted(first, at, "right") - 1
-                        for r in np.unique(row).tolist():
-                            hits.setdefault(r, {})[run] = at[row == r] - first[r]
-                    for r, by_run in hits.items():
+                    for r, by_size in index.hits(text).items():
                         doc = batch.column("doc_id")[a + r].as_py()
                         found += [(doc, int(ids[i]), s, -start, size)
-                                  for i, (s, start, size) in sorted(index.passages(text, r, by_run, least).items())]
+                                  for i, (s, start, size) in sorted(index.passages(text, r, by_size, least).items())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[k] for f in found], pa.float64() if k == 2 else pa.int64()) for k in range(5)],
                     ["doc_id", "item_id", "similarity", "first_word", "n_words"])
