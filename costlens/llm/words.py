@@ -121,7 +121,7 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     out = np.zeros(first[-1], np.uint64)
     n = len(found.hash) - width + 1
     if n > 0:
-        runs = np.zeros(n, np.uint64)
+        runs = np.full(n, width, np.uint64)
         for k in range(width):
             runs = (runs + found.hash[k:k + n]) * _BASE
         long = counts >= width
