@@ -73,9 +73,13 @@ class UsageModel:
 
     @cached_property
     def daily_rates(self) -> DataFrame:
-        """The price list: a few rows per day, which Spark broadcasts once it has seen their size."""
-        return rates.daily_rates(self.log.rate_sheet_daily, self.log.remaining_balance_daily,
-                                 self.run.account_locator, self.run.as_of)
+        """The price list, computed once and kept in the checkpoint folder where the session names one."""
+        prices = rates.daily_rates(self.log.rate_sheet_daily, self.log.remaining_balance_daily,
+                                   self.run.account_locator, self.run.as_of)
+        folder, context = params.checkpoint_dir(self.spark), self.spark.sparkContext
+        if folder and not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return prices.checkpoint() if context.getCheckpointDir() else prices
 
     @cached_property
     def metering(self) -> DataFrame:
