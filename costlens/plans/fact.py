@@ -104,6 +104,8 @@ def fact_usage_metrics(staged_queries: DataFrame, objects: DataFrame, sessions:
             "table_id", *[k.alias(n) for k, n in zip(
                 [C.trimmed_or_na("table_catalog"), C.trimmed_or_na("table_schema"),
                  C.trimmed_or_na("table_name")], ["_dc", "_ds", "_dtn"])])
+        # Catalog names can differ in outer spaces only; one of them stands for the trimmed name.
+        dt_keys = dt_keys.groupBy("_dc", "_ds", "_dtn").agg(F.min("table_id").alias("table_id"))
         per_triple = (per_triple.join(
             dt_keys, (per_triple["database_name"] == dt_keys["_dc"])
             & (per_triple["schema_name"] == dt_keys["_ds"]) & (per_triple["table_name"] == dt_keys["_dtn"]),

@@ -86,8 +86,8 @@ def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str
     are not staged yet (no access record so far) and access records whose
     statement is not staged yet.  Each access micro-batch is added to the
     latter; each statement micro-batch, together with both pending tables, is
-    handed to an incremental refresh that decides what is new by ``query_id``
-    (no time mark, so late rows are kept), after which both pending tables
+    handed to an incremental refresh, which also restates staged statements
+    whose access records came late, after which both pending tables
     keep only what is still unstaged.  A refresh therefore reads the new rows
     and the pending ones, never the whole history of arrivals.  State tables
     are versioned and stream progress is checkpointed, so a stopped stream
@@ -113,7 +113,7 @@ def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str
         cand_q = t_pq.write(cand_q)
         cand_a = pending(t_pa, "access_history")
         first = mart.load_state() is None
-        M.refresh(log, run, mart_root, full_refresh=first, queries=cand_q, access=cand_a, use_mark=False)
+        M.refresh(log, run, mart_root, full_refresh=first, queries=cand_q, access=cand_a)
         staged = M.staged_ids(spark, mart_root)
         t_pq.write(cand_q.join(staged, "query_id", "left_anti"))
         t_pa.write(cand_a.join(staged, "query_id", "left_anti"))
@@ -125,7 +125,8 @@ def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str
            on_access).awaitTermination()
     _start(read_stream(spark, query_dir, "query_history", max_files), os.path.join(ck, "queries"),
            on_queries).awaitTermination()
-    # Statements whose access records arrived after them.
-    if t_pq.read() is not None and t_pq.read().limit(1).count():
+    # Access records that arrived after their statement, staged or not.
+    arrived = M.staged_ids(spark, mart_root).unionByName(pending(t_pq, "query_history").select("query_id"))
+    if not pending(t_pa, "access_history").join(arrived, "query_id", "left_semi").isEmpty():
         refresh_with(spark.createDataFrame([], schemas.DECLARED["query_history"]))
     return mart.fact()
