@@ -22,6 +22,17 @@ OBJECT_WITH_COLUMNS = T.ArrayType(T.StructType([
     ]))),
 ]))
 
+#: Everything that names an object and its columns; numbers are read as decimals, whatever their notation.
+OBJECT_WITH_IDS = T.ArrayType(T.StructType([
+    T.StructField("objectDomain", T.StringType()),
+    T.StructField("objectId", T.DecimalType(38, 0)),
+    T.StructField("objectName", T.StringType()),
+    T.StructField("columns", T.ArrayType(T.StructType([
+        T.StructField("columnId", T.DecimalType(38, 0)),
+        T.StructField("columnName", T.StringType()),
+    ]))),
+]))
+
 _OPTS = {"mode": "PERMISSIVE"}
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens.operators.upsert import VersionedTable
 from costlens.plans import access as _access
 from costlens.plans import activity as _activity
 from costlens.plans import billing as _billing
@@ -17,12 +18,15 @@ from costlens.plans import checks as _checks
 from costlens.plans import costs as _costs
 from costlens.plans import mart as _mart
 from costlens.plans import params as _params
+from costlens.plans import rates as _rates
 from costlens.plans import reports as _reports
 from costlens.plans import security as _security
 from costlens.plans import staging as _staging
 from costlens.plans import validation as _validation
 from costlens.plans.model import UsageModel
 from costlens.sources.readers import UsageLog, read_error_codes, read_source
+from costlens.sources.sinks import overwrite_partitions
+from costlens.sources.sinks import warehouse_snapshot as warehouse_listing
 
 
 def _model(spark: SparkSession, base_dir: str) -> UsageModel:
@@ -179,8 +183,12 @@ def role_table_access(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store reads per table by day, replacing only the days computed, and return what is stored."""
     m = _model(spark, base_dir)
-    return _reports.table_usage_daily(m.accessed_objects, m.staged_queries)
+    usage = _reports.table_usage_daily(m.accessed_objects, m.staged_queries)
+    path = stored_table(spark, "table-usage-daily", base_dir)
+    overwrite_partitions(usage, path, ["date"])
+    return spark.read.schema(usage.schema).parquet(path).select(*usage.columns)
 
 
 def approx_distinct_readers_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,6 +198,26 @@ def approx_distinct_readers_per_table(spark: SparkSession, base_dir: str) -> Dat
 
 # Metering, prices and balances -----------------------------------------------
 
+def _account_rates(log: UsageLog) -> DataFrame:
+    return _rates.rates_by_account(log.rate_sheet_daily, log.remaining_balance_daily)
+
+
+def account_bill_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _model(spark, base_dir).log
+    return _billing.account_bill_daily(log.warehouse_metering_history, log.replication_usage_history, _account_rates(log))
+
+
+def replication_cost_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _model(spark, base_dir).log
+    return _billing.replication_cost_by_database(log.replication_usage_history, _account_rates(log))
+
+
+def query_complexity_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return _reports.query_complexity_cost(m.cost_per_query, m.staged_queries, _staging.tables_per_query(m.accessed_objects),
+                                          _access.columns_per_query(m.log.access_history))
+
+
 def warehouse_daily_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return _billing.warehouse_daily_cost(m.metering, m.daily_rates)
@@ -305,8 +333,15 @@ def dropped_tables_still_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return _access.dropped_tables_still_read(m.log.catalog_tables, m.accessed_objects, m.staged_queries)
 
 
+def column_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _model(spark, base_dir).log
+    return _access.column_access_log(log.access_history, log.query_history)
+
+
 def access_json_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _access.access_json_quarantine(_model(spark, base_dir).log.access_history)
+    """Store the access records with malformed lists in a side table and return it."""
+    bad = _access.access_json_quarantine(_model(spark, base_dir).log.access_history)
+    return _replace_stored(bad, "access-quarantine", base_dir)
 
 
 # Logins and sessions ---------------------------------------------------------
@@ -345,22 +380,31 @@ def load_error_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     log = UsageLog(spark, base_dir)
-    return _validation.source_duplicate_report(
-        {t: spark.read.parquet(log.path(t)) for t in _validation.INPUT_TABLES})
+    report = _validation.source_duplicate_report({t: spark.read.parquet(log.path(t)) for t in _validation.INPUT_TABLES})
+    return _replace_stored(report, "source-report", base_dir)
 
 
 # Mart builds -----------------------------------------------------------------
 
-def mart_root(spark: SparkSession, name: str = "mart") -> str:
-    """A fresh folder for one run's tables: inside the session's shared checkpoint
+def mart_root(spark: SparkSession, name: str = "mart", run: str | None = None) -> str:
+    """A folder for one run's tables, fresh unless the run is named: inside the session's shared checkpoint
     folder when one is configured, else inside its table warehouse folder."""
     import uuid
     base = _params.checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a shared folder")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return f"{base.rstrip('/')}/costlens-{name}-{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/costlens-{name}-{run or uuid.uuid4().hex}"
+
+
+def stored_table(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of a table that every run over the same inputs writes again."""
+    import hashlib
+    return mart_root(spark, name, hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+
+
+def _replace_stored(df: DataFrame, name: str, base_dir: str) -> DataFrame:
+    """Replace a stored table and return it as stored; readers of the old version are not disturbed."""
+    return VersionedTable(df.sparkSession, stored_table(df.sparkSession, name, base_dir)).write(df)
 
 
 def usage_mart_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,10 +415,8 @@ def usage_mart_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored warehouse snapshot with the exported listing; return it as stored."""
-    from costlens.sources.sinks import replace_warehouse_snapshot
-    log = UsageLog(spark, base_dir)
-    return replace_warehouse_snapshot(spark.read.parquet(log.path("catalog_warehouses")),
-                                      mart_root(spark, "warehouse-snapshot"))
+    listing = spark.read.parquet(UsageLog(spark, base_dir).path("catalog_warehouses"))
+    return _replace_stored(warehouse_listing(listing), "warehouse-snapshot", base_dir)
 
 
 def watermark_advance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions import columns as C
-from costlens.functions.json import OBJECT_WITH_COLUMNS, flatten_objects, object_names
+from costlens.functions.json import OBJECT_WITH_COLUMNS, OBJECT_WITH_IDS, flatten_objects, object_names
 from costlens.plans.dimensions import latest_tables
 from costlens.plans.params import checkpoint_dir
 from costlens.sources.schemas import ACCESS_HISTORY
@@ -170,3 +170,36 @@ def split_valid_access(access: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in JSON_COLUMNS:
         ok = ok & (F.col(c).isNull() | C.is_json_array(c))
     return access.where(ok), access_json_quarantine(access)
+
+
+def column_access_log(access: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each read or written column of each statement, once, with its numeric ids.
+
+    Only access records without a user name need the statement log, so only their ids are looked up there.
+    """
+    unnamed = access.where("user_name IS NULL").select("query_id")
+    names = (queries.select("query_id", "user_name").join(unnamed, "query_id", "left_semi")
+             .groupBy("query_id").agg(F.max("user_name").alias("_statement_user")))
+
+    def columns_of(json_col: str, kind: str) -> DataFrame:
+        objects = flatten_objects(access.select("query_id", "query_start_time", "user_name", json_col), json_col,
+                                  element=OBJECT_WITH_IDS).where("obj.objectName IS NOT NULL")
+        return (objects.withColumn("col", F.explode("obj.columns")).where("col.columnName IS NOT NULL")
+                .select("query_id", "query_start_time", "user_name", F.lit(kind).alias("access"),
+                        F.col("obj.objectDomain").alias("object_domain"), F.col("obj.objectId").cast("long").alias("object_id"),
+                        F.col("obj.objectName").alias("object_name"), F.col("col.columnId").cast("long").alias("column_id"),
+                        F.col("col.columnName").alias("column_name")))
+
+    found = columns_of("base_objects_accessed", "read").unionByName(columns_of("objects_modified", "write"))
+    return (found.join(names, "query_id", "left")
+            .withColumn("user_name", F.coalesce("user_name", "_statement_user")).drop("_statement_user")
+            .select(*found.columns).distinct())
+
+
+def columns_per_query(access: DataFrame) -> DataFrame:
+    """Number of distinct columns that each statement read."""
+    objects = flatten_objects(access.select("query_id", "base_objects_accessed"), "base_objects_accessed",
+                              element=OBJECT_WITH_COLUMNS)
+    pairs = objects.select("query_id", F.col("obj.objectName").alias("_object"), F.explode("obj.columns.columnName").alias("_column"))
+    return (pairs.where("_object IS NOT NULL AND _column IS NOT NULL").distinct()
+            .groupBy("query_id").agg(F.count(F.lit(1)).alias("column_count")))

@@ -71,31 +71,29 @@ def check_unique(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_relationships(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """Orphan rows and keys of every fact key, one pass over each fact.
+    """Orphan rows and keys of every fact key.
 
-    Each dimension contributes its distinct key values with a found flag; the
-    fact's keys are left joined to all of them in a chain and a single
-    aggregate counts the misses.  Dimension key sets are small next to the
-    fact, so adaptive execution broadcasts them when their measured size
-    allows and shuffles otherwise.
+    One pass over each fact counts the rows per key value, combined before the
+    shuffle; only distinct values are then looked up in the dimensions.
     """
+    targets = union_all([dims[d].select(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_key")).distinct()
+                         for i, (_, d, c) in enumerate(RELATIONSHIPS)])
     frames = []
     for mode, fact in facts.items():
-        j = fact.select(*[F.col(k).alias(f"_k{i}") for i, (k, _, _) in enumerate(RELATIONSHIPS)])
-        for i, (_, dim_name, dim_col) in enumerate(RELATIONSHIPS):
-            targets = (dims[dim_name].select(F.col(dim_col).alias(f"_t{i}")).distinct()
-                       .withColumn(f"_f{i}", F.lit(True)))
-            j = j.join(targets, F.col(f"_k{i}") == F.col(f"_t{i}"), "left").drop(f"_t{i}")
-        aggs = []
-        for i, _ in enumerate(RELATIONSHIPS):
-            miss = F.col(f"_f{i}").isNull()
-            aggs += [F.count_if(miss).alias(f"_r{i}"), F.count_distinct(F.when(miss, F.col(f"_k{i}"))).alias(f"_d{i}")]
-        counts = j.agg(*aggs)
-        rows = ", ".join(f"'{k}', '{d}.{c}', _r{i}, _d{i}" for i, (k, d, c) in enumerate(RELATIONSHIPS))
-        frames.append(counts.selectExpr(
-            f"stack({len(RELATIONSHIPS)}, {rows}) as (fact_column, dimension, orphan_rows, orphan_keys)")
-            .select(F.lit(mode).alias("mode"), "fact_column", "dimension",
-                    F.col("orphan_rows").cast("long"), F.col("orphan_keys").cast("long")))
+        keys = F.array(*[F.struct(F.lit(i).alias("_i"), F.col(k).cast("string").alias("_key"))
+                         for i, (k, _, _) in enumerate(RELATIONSHIPS)])
+        values = fact.select(F.inline(keys)).groupBy("_i", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+        found = targets.withColumn("_found", F.lit(True))
+        missing = F.col("_found").isNull()
+        counts = (values.join(found, ["_i", "_key"], "left").groupBy("_i")
+                  .agg(F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+                       F.count(F.when(missing, F.col("_key"))).alias("orphan_keys")))
+        names = fact.sparkSession.createDataFrame(
+            [(i, mode, k, f"{d}.{c}") for i, (k, d, c) in enumerate(RELATIONSHIPS)],
+            "_i int, mode string, fact_column string, dimension string")
+        frames.append(names.join(counts, "_i", "left").select(
+            "mode", "fact_column", "dimension",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("orphan_rows", "orphan_keys")]))
     return union_all(frames)
 
 

@@ -35,21 +35,28 @@ def _stamp(log: UsageLog, name: str) -> tuple[str, int]:
 
 
 class UsageModel:
-    def __init__(self, log: UsageLog, run: params.RunParams):
+    def __init__(self, log: UsageLog, run: params.RunParams | None = None, account: str | None = None,
+                 mark: dt.datetime = params.INITIAL_MARK):
         self.log = log
-        self.run = run
+        self.account = account
+        self.mark = mark if run is None else run.mark
+        if run is not None:
+            self.run = run
+
+    @cached_property
+    def run(self) -> params.RunParams:
+        """The run's parameters; only models that need prices or audit times read the rate sheet for them."""
+        acct = self.account or params.account_locator(self.spark)
+        key = ("as_of", id(self.spark), acct, _stamp(self.log, "rate_sheet_daily"))
+        if key not in _MEMO:
+            _MEMO[key] = params.run_params_for(self.log.rate_sheet_daily, acct)
+        return dataclasses.replace(_MEMO[key], mark=self.mark)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, account: str | None = None,
                  mark: dt.datetime = params.INITIAL_MARK) -> "UsageModel":
         params.ensure_utc(spark)
-        log = UsageLog(spark, base_dir)
-        acct = account or params.account_locator(spark)
-        key = ("as_of", id(spark), acct, _stamp(log, "rate_sheet_daily"))
-        if key not in _MEMO:
-            _MEMO[key] = params.run_params_for(log.rate_sheet_daily, acct)
-        run = dataclasses.replace(_MEMO[key], mark=mark)
-        return cls(log, run)
+        return cls(UsageLog(spark, base_dir), account=account, mark=mark)
 
     @property
     def spark(self) -> SparkSession:
@@ -57,7 +64,7 @@ class UsageModel:
 
     @cached_property
     def staged(self) -> staging.Staged:
-        return staging.Staged(self.log.query_history, self.log.access_history, self.run.mark)
+        return staging.Staged(self.log.query_history, self.log.access_history, self.mark)
 
     @property
     def staged_queries(self) -> DataFrame:

@@ -44,42 +44,52 @@ def balance_state(balances: DataFrame) -> DataFrame:
 def daily_rates(rate_sheet: DataFrame, balances: DataFrame, account_locator: str,
                 as_of: dt.date | None = None, horizon_days: int = 1095) -> DataFrame:
     """Price per day, service type and base usage type for one account."""
-    sheet = (rate_sheet.where(F.col("account_locator") == F.lit(account_locator))
-             .select("date", "usage_type", "currency",
+    one = rate_sheet.where(F.col("account_locator") == F.lit(account_locator))
+    return rates_by_account(one, balances, as_of, horizon_days).drop("account_locator")
+
+
+def rates_by_account(rate_sheet: DataFrame, balances: DataFrame, as_of: dt.date | None = None,
+                     horizon_days: int = 1095) -> DataFrame:
+    """The price list of every account, each worked out from the account's own rates.
+
+    ``as_of`` ends all lists; by default each ends on the account's last rate date.
+    """
+    sheet = (rate_sheet
+             .select("account_locator", "date", "usage_type", "currency",
                      F.col("effective_rate").cast(RATE_TYPE).alias("effective_rate"),
                      "service_type")
-             .dropDuplicates(["date", "usage_type"]))
-    ranges = sheet.groupBy("currency").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
+             .dropDuplicates(["account_locator", "date", "usage_type"]))
+    ranges = sheet.groupBy("account_locator", "currency").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
     if as_of is not None:
         end = F.lit(as_of)
     else:
-        end = F.max("d1").over(Window.partitionBy())
+        end = F.max("d1").over(Window.partitionBy("account_locator"))
     ranges = ranges.withColumn("_end", end).withColumn(
         "d0", F.greatest("d0", F.date_sub(F.col("_end"), horizon_days - 1))).withColumn(
         "d1", F.least("d1", F.col("_end")))
-    usage_types = sheet.select("usage_type").distinct()
-    grid = (ranges.crossJoin(usage_types)
+    usage_types = sheet.select("account_locator", "usage_type").distinct()
+    grid = (ranges.join(usage_types, "account_locator")
             .withColumn("date", F.explode(F.when(F.col("d1") >= F.col("d0"),
                                                  F.sequence("d0", "d1"))))
-            .select("date", "usage_type", "currency"))
+            .select("account_locator", "date", "usage_type", "currency"))
     state = balance_state(balances)
     filled = fill_gaps(
         grid.join(F.broadcast(state), "date")
-            .join(sheet.drop("currency"), ["date", "usage_type"], "left"),
-        ["service_type", "effective_rate"], ["currency", "usage_type"], "date")
+            .join(sheet.drop("currency"), ["account_locator", "date", "usage_type"], "left"),
+        ["service_type", "effective_rate"], ["account_locator", "currency", "usage_type"], "date")
     is_overage_rate = F.col("usage_type").startswith(OVERAGE_PREFIX)
     ranked = filled.withColumns({
         "is_overage_rate": is_overage_rate,
         "base_usage_type": F.replace(F.col("usage_type"), F.lit(OVERAGE_PREFIX), F.lit("")),
     }).withColumn("rate_priority",
                   F.when(F.col("is_overage_rate") == F.col("in_overage"), 1).otherwise(0))
-    pick = Window.partitionBy("date", "service_type", "base_usage_type").orderBy(
+    pick = Window.partitionBy("account_locator", "date", "service_type", "base_usage_type").orderBy(
         F.col("rate_priority").desc(), F.col("is_overage_rate").asc(),
         F.col("currency").asc(), F.col("effective_rate").asc())
     kept = ranked.withColumn("_rn", F.row_number().over(pick)).where("_rn = 1")
-    latest = Window.partitionBy("service_type", "base_usage_type").orderBy(F.col("date").desc())
+    latest = Window.partitionBy("account_locator", "service_type", "base_usage_type").orderBy(F.col("date").desc())
     return kept.select(
-        "date", "currency", F.col("base_usage_type").alias("usage_type"), "service_type",
+        "account_locator", "date", "currency", F.col("base_usage_type").alias("usage_type"), "service_type",
         "effective_rate", "is_overage_rate",
         (F.row_number().over(latest) == 1).alias("is_latest_rate"),
     )

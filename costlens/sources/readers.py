@@ -99,6 +99,12 @@ class UsageLog:
             self._cache[name] = df
         return self._cache[name]
 
+    def replacing(self, **tables: DataFrame) -> "UsageLog":
+        """The same log with some of its tables replaced."""
+        other = UsageLog(self.spark, self.base_dir)
+        other._cache = self._cache | tables
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.DECLARED:
             return self.table(name)

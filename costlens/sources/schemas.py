@@ -80,6 +80,18 @@ REMAINING_BALANCE_DAILY = _schema(
     ("on_demand_consumption_balance", BALANCE), ("rollover_balance", BALANCE),
 )
 
+REPLICATION_USAGE_HISTORY = _schema(
+    ("organization_name", S), ("account_name", S), ("account_locator", S), ("region", S),
+    ("usage_date", D), ("database_id", L), ("database_name", S), ("credits_used", CREDITS),
+    ("bytes_transferred", L),
+)
+
+# Average bytes that each database stores per day.
+STORAGE_USAGE_HISTORY = _schema(
+    ("usage_date", D), ("database_id", L), ("database_name", S), ("deleted", TS),
+    ("average_database_bytes", L), ("average_failsafe_bytes", L),
+)
+
 CATALOG_TABLES = _schema(
     ("table_id", L), ("table_name", S), ("table_schema_id", L), ("table_schema", S),
     ("table_catalog_id", L), ("table_catalog", S), ("table_owner", S), ("table_type", S),
@@ -134,6 +146,8 @@ DECLARED: dict[str, T.StructType] = {
     "warehouse_metering_history": WAREHOUSE_METERING_HISTORY,
     "rate_sheet_daily": RATE_SHEET_DAILY,
     "remaining_balance_daily": REMAINING_BALANCE_DAILY,
+    "replication_usage_history": REPLICATION_USAGE_HISTORY,
+    "storage_usage_history": STORAGE_USAGE_HISTORY,
     "catalog_tables": CATALOG_TABLES,
     "catalog_schemata": CATALOG_SCHEMATA,
     "catalog_users": CATALOG_USERS,
@@ -145,4 +159,4 @@ DECLARED: dict[str, T.StructType] = {
 }
 
 # Inputs that a deployment may not export; they are read as empty when absent.
-OPTIONAL_INPUTS = frozenset({"catalog_databases", "catalog_roles", "catalog_tags"})
+OPTIONAL_INPUTS = frozenset({"replication_usage_history", "storage_usage_history", "catalog_databases", "catalog_roles", "catalog_tags"})

@@ -1,4 +1,4 @@
-"""Table writes used by the mart: overwrite, append, partition restatement.
+"""Table writes: partition restatement and the warehouse listing.
 
 Paths are always passed in by the caller.  Writes go through Spark's Parquet
 writer, whose commit protocol makes a failed or lost task invisible: a table
@@ -8,7 +8,6 @@ either holds the old files or the new ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The columns an exported warehouse listing keeps, in listing order.
 WAREHOUSE_LISTING_COLUMNS = [
@@ -21,31 +20,13 @@ WAREHOUSE_LISTING_COLUMNS = [
 ]
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; the others stay as they are."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -58,14 +39,3 @@ def warehouse_snapshot(listing: DataFrame) -> DataFrame:
     """Keep the listing columns (those present) and rename ``name`` to ``warehouse_name``."""
     present = [c for c in WAREHOUSE_LISTING_COLUMNS if c in listing.columns]
     return listing.select(*present).withColumnRenamed("name", "warehouse_name")
-
-
-def replace_warehouse_snapshot(listing: DataFrame, path: str) -> DataFrame:
-    """Replace the stored snapshot with the exported listing and return what was stored."""
-    snap = warehouse_snapshot(listing)
-    overwrite_table(snap, path)
-    return snap.sparkSession.read.parquet(path)
-
-
-def utc_date(col: str) -> F.Column:
-    return F.to_date(F.col(col))
