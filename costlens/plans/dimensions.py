@@ -227,7 +227,9 @@ def dim_users(catalog: DataFrame, staged_queries: DataFrame, run_ts: dt.datetime
 def latest_warehouses(listing: DataFrame) -> DataFrame:
     renamed = (listing.withColumnRenamed("name", "warehouse_name")
                .withColumnRenamed("size", "warehouse_size").withColumnRenamed("type", "warehouse_type"))
-    return latest_per_key(renamed, ["warehouse_name"], "updated_on", ["uuid", "state"])
+    return latest_per_key(renamed, ["warehouse_name"], "updated_on", [
+        "uuid", "state", "min_cluster_count", "max_cluster_count", "auto_suspend", "auto_resume", "owner",
+        "warehouse_size", "warehouse_type"])
 
 
 def dim_warehouse(listing: DataFrame, staged_queries: DataFrame, run_ts: dt.datetime) -> DataFrame:
