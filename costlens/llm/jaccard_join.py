@@ -348,9 +348,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
     docs = docs.where("doc_id is not null")
 
     signed = written(shingle_signatures(docs, width), folder, "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("sig_a", "sig_b", "n_shingles").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    repeated = classes.where("copies > 1")
+    # Read back from a table, the classes carry no partitioning, so adaptive execution can split a hot one in the join.
+    repeated = written(signed.where("n_shingles > 0").groupBy("sig_a", "sig_b", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1"), folder, "repeated")
     copies = written(
         signed.join(repeated, ["sig_a", "sig_b", "n_shingles"]).where("doc_id > first_id")
         .select(F.col("doc_id").alias("node"), F.col("first_id").alias("other")).distinct(), folder, "copies")
@@ -358,17 +358,17 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, *, id_col
     frequent = frequent_shingles(docs, width)
     members = written(_regions(_listed_shingles(docs, frequent, width, percent)).join(
         copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), folder, "members")
-    sizes = signed.select("doc_id", "n_shingles", "parity")
     pivots = members.select("pivot").distinct()
-    members = members.unionByName(pivots.select("pivot", F.col("pivot").alias("doc_id"))).join(
-        sizes, "doc_id").dropDuplicates(["pivot", "doc_id"])
-    blocks = members.groupBy("pivot").agg(F.greatest(
+    members = members.unionByName(pivots.select("pivot", F.col("pivot").alias("doc_id")))
+    sizes = signed.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
+    blocks = members.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("pivot").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
+    # The bitmaps join last: the shuffles before carry numbers only.
     dealt = (members.join(blocks, "pivot")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
              .select("pivot", F.least("block", "with").alias("left_block"), F.greatest("block", "with").alias("right_block"),
-                     "block", "doc_id", "n_shingles", "parity"))
+                     "block", "doc_id").join(sizes, "doc_id"))
     linkable = written(_linkable(dealt, percent), folder, "linkable")
     wanted = docs.where(likely_among(linkable.select("doc_id"))("doc_id")).dropDuplicates(["doc_id"])
     links = _join_regions(linkable.join(wanted, "doc_id"), width, percent)
