@@ -88,7 +88,7 @@ def user_activity_sessions(queries: DataFrame, gap_minutes: int = BURST_GAP_MINU
     latest end of all the user's earlier statements.  Computed in two passes so
     that a user with a large share of all statements is never one task:
 
-    1. per (user, day) with the same rule applied to that day only, giving
+    1. per (user, hour) with the same rule applied to that hour only, giving
        local bursts; every true burst boundary is also a local one, since the
        local "latest earlier end" can only be smaller;
     2. per user over the local bursts, which are far fewer than statements: a
@@ -99,7 +99,7 @@ def user_activity_sessions(queries: DataFrame, gap_minutes: int = BURST_GAP_MINU
     q = (distinct_statements(queries)
          .select("user_name", "query_id", "warehouse_name", "start_time",
                  F.coalesce("end_time", "start_time").alias("end_time"))
-         .withColumn("_day", F.to_date("start_time")))
+         .withColumn("_hour", F.date_trunc("hour", "start_time")))
 
     def bursts(df: DataFrame, keys: list[str], order: list, start: str, end: str, flag: str) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy(*order)
@@ -108,9 +108,9 @@ def user_activity_sessions(queries: DataFrame, gap_minutes: int = BURST_GAP_MINU
         return df.withColumn(flag, new.cast("int")).withColumn(
             flag + "_id", F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
-    local = bursts(q, ["user_name", "_day"], [F.col("start_time"), F.col("query_id")],
+    local = bursts(q, ["user_name", "_hour"], [F.col("start_time"), F.col("query_id")],
                    "start_time", "end_time", "_l")
-    pieces = (local.groupBy("user_name", "_day", "_l_id")
+    pieces = (local.groupBy("user_name", "_hour", "_l_id")
               .agg(F.min_by(F.struct("start_time", "query_id"), F.struct("start_time", "query_id")).alias("_first"),
                    F.max("end_time").alias("_end"), F.count(F.lit(1)).alias("_n"),
                    F.collect_set("warehouse_name").alias("_whs"))

@@ -11,15 +11,15 @@ Cloud services: per day, only the credits above 10% of compute credits are
 billed.  They are shared among all statements of the day by their own cloud
 services credits and priced at the cloud-services price of the day.
 
-Shuffles: the statements are read once; slice totals per warehouse-hour are a
-window over (warehouse, hour), the metering join reuses that partitioning, and
-the sum per statement is one more shuffle on ``query_id``.  Price lists and
-daily credits have one row per day and are broadcast.
+Shuffles: slice totals per warehouse-hour are aggregated from the narrow time
+columns and joined back, so no task holds all statements of an hour; the sum
+per statement is one more shuffle on ``query_id``.  Price lists and daily
+credits have one row per day and are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,12 +91,10 @@ def cost_per_query(staged: DataFrame, metering: DataFrame, rates: DataFrame) ->
     Warehouse statements without a metered slice and statements whose start
     date has no metering get no row.
 
-    One pass over the statements: warehouse statements are exploded into hour
-    slices, other statements keep one row without an hour.  The slice total of
-    each warehouse-hour is a window sum partitioned by (warehouse, hour); rows
-    without an hour are partitioned by their own ``query_id``, so they never
-    gather in one partition.  The metering join reuses that partitioning and
-    the per-statement sum is the only other shuffle.
+    Warehouse statements are exploded into hour slices, other statements keep
+    one row without an hour.  Slice totals per warehouse-hour combine before
+    their shuffle and join the metering first; the slices then join that short
+    table, which adaptive execution broadcasts or, for a busy warehouse, splits.
     """
     q = with_execution_start(staged).select(
         "query_id", "warehouse_id", "start_time", "end_time", "execution_start_time",
@@ -113,13 +111,12 @@ def cost_per_query(staged: DataFrame, metering: DataFrame, rates: DataFrame) ->
     rows = rows.withColumns({
         "hour_start": F.timestamp_micros(h_us),
         "slice_ms": F.greatest(ms, F.lit(0)),
-        "_part": F.when(F.col("_h").isNull(), F.col("query_id")),
     })
-    hour_w = Window.partitionBy("warehouse_id", "hour_start", "_part")
-    rows = rows.withColumn("_hour_ms", F.sum("slice_ms").over(hour_w))
+    hour_ms = (rows.where(F.col("_h").isNotNull()).groupBy("warehouse_id", "hour_start")
+               .agg(F.sum("slice_ms").alias("_hour_ms")))
     m = metering.select("warehouse_id", F.col("start_time").alias("hour_start"),
                         F.col("credits_used_compute").cast("double").alias("_credits"))
-    rows = rows.join(m, ["warehouse_id", "hour_start"], "left")
+    rows = rows.join(m.join(hour_ms, ["warehouse_id", "hour_start"]), ["warehouse_id", "hour_start"], "left")
     daily, latest = price_lookup(rates, "COMPUTE", "compute")
     rows = _priced(rows, daily, latest, F.to_date(rows["start_time"]))
     share = F.when(F.col("_hour_ms") == 0, F.lit(0.0)).otherwise(F.col("slice_ms") / F.col("_hour_ms"))

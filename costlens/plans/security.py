@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions import columns as C
-from costlens.functions.columns import MICROS_PER_HOUR
 from costlens.plans.dimensions import latest_users
 
 INACTIVE_DAYS = 30
@@ -30,27 +29,36 @@ def password_spray_suspects(logins: DataFrame, window_minutes: int = SPRAY_WINDO
                             min_users: int = SPRAY_MIN_USERS) -> DataFrame:
     """Addresses whose failures in some window [t, t + window) name ``min_users`` users.
 
-    Windows start at each failure time.  To bound the work per task, failures
-    are bucketed by (address, hour of t): a window starting in hour b reaches
-    at most into hour b + 1, so each failure is also copied once into the
-    previous hour's bucket as look-ahead.  Each window partition then holds at
-    most two hours of one address.
+    Windows start at each failure time.  A user counts in the windows that start
+    within ``window`` before one of their failures; these spans are cut so that
+    they don't overlap, and the users of a window are the spans open at its
+    start.  Openings and closings combine per time, then per minute, so the
+    running count of a busy address is split by minutes.
     """
     span_us = window_minutes * 60 * 1_000_000
-    if span_us > MICROS_PER_HOUR:
-        raise ValueError("windows longer than an hour need more look-ahead buckets")
-    f = failed_logins(logins).select(
-        "client_ip", "event_timestamp", F.upper("user_name").alias("_user"),
-        F.unix_micros("event_timestamp").alias("_t"))
-    bucket = F.floor(F.col("_t") / F.lit(MICROS_PER_HOUR))
-    starts = f.withColumn("_b", bucket).withColumn("_start", F.lit(True))
-    ahead = f.withColumn("_b", bucket - 1).withColumn("_start", F.lit(False))
-    w = Window.partitionBy("client_ip", "_b").orderBy("_t").rangeBetween(0, span_us - 1)
-    windows = (starts.unionByName(ahead)
-               .withColumn("_users", F.size(F.collect_set("_user").over(w)))
+    times = (failed_logins(logins).where(F.col("client_ip").isNotNull() & F.col("event_timestamp").isNotNull())
+             .select("client_ip", F.upper("user_name").alias("_user"), F.unix_micros("event_timestamp").alias("_t"))
+             .distinct())
+    before = F.lag("_t").over(Window.partitionBy("client_ip", "_user").orderBy("_t"))
+    named = F.col("_user").isNotNull().cast("long")
+
+    def change(at: Column, users: Column, is_start: bool) -> Column:
+        return F.struct(at.alias("_at"), users.alias("_change"), F.lit(is_start).alias("_start"))
+
+    changes = times.withColumn("_open", F.greatest(F.col("_t") - span_us, before) + 1).select("client_ip", F.inline(F.array(
+        change(F.col("_open"), named, False), change(F.col("_t"), F.lit(0).cast("long"), True),
+        change(F.col("_t") + 1, -named, False))))
+    per_time = (changes.groupBy("client_ip", "_at").agg(F.sum("_change").alias("_change"), F.max("_start").alias("_start"))
+                .withColumn("_minute", F.floor(F.col("_at") / F.lit(60_000_000))))
+    earlier = Window.partitionBy("client_ip").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (per_time.groupBy("client_ip", "_minute").agg(F.sum("_change").alias("_sum"))
+               .select("client_ip", "_minute", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried")))
+    so_far = Window.partitionBy("client_ip", "_minute").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    windows = (per_time.withColumn("_users", F.sum("_change").over(so_far)).join(carried, ["client_ip", "_minute"])
+               .withColumn("_users", F.col("_users") + F.col("_carried"))
                .where(F.col("_start") & (F.col("_users") >= min_users)))
-    first = windows.groupBy("client_ip").agg(
-        F.min_by(F.struct("event_timestamp", "_users"), F.col("_t")).alias("_first"))
+    first = windows.groupBy("client_ip").agg(F.min_by(
+        F.struct(F.timestamp_micros("_at").alias("event_timestamp"), "_users"), F.col("_at")).alias("_first"))
     totals = failed_logins(logins).groupBy("client_ip").agg(F.count(F.lit(1)).alias("total_failures"))
     return (first.join(totals, "client_ip")
             .select("client_ip", F.col("_first.event_timestamp").alias("window_start"),
