@@ -71,3 +71,17 @@ def test_orphans_are_counted_by_row_and_by_key(spark):
     dims = {d: spark.createDataFrame([tuple("x" for _ in cs)], ", ".join(f"{c} string" for c in cs)) for d, cs in columns.items()}
     found = checks.check_relationships({"m": fact}, dims).collect()
     assert len(found) == len(keys) and {(r.orphan_rows, r.orphan_keys) for r in found} == {(3, 1)}
+
+
+def test_forecast_starts_after_the_last_metered_day(spark):
+    """A steady trend with a weekday pattern goes on; a warehouse retired in between is forecast for the same days."""
+    start = dt.datetime(2025, 1, 6)
+    used = lambda day: Decimal(100 + day) * (1 if day % 7 < 5 else 0)
+    rows = [{"warehouse_id": w, "start_time": start + dt.timedelta(days=d), "credits_used_compute": used(d)}
+            for w, days in ((1, 84), (2, 56)) for d in range(days)]
+    got = billing.daily_credit_forecast(table(spark, "warehouse_metering_history", rows), 14).collect()
+    want = {start.date() + dt.timedelta(days=84 + k): float(used(84 + k)) for k in range(14)}
+    assert {(r.warehouse_id, r.date) for r in got} == {(w, d) for w in (1, 2) for d in want}
+    mean = sum(float(used(d)) for d in range(84)) / 84
+    errors = [abs(r.forecast_credits - want[r.date]) for r in got if r.warehouse_id == 1]
+    assert sum(errors) < 0.3 * sum(abs(mean - v) for v in want.values())
