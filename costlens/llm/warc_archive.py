@@ -13,14 +13,14 @@ import gzip
 import hashlib
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.workspace import written
+from costlens.llm.workspace import new_folder, written
 
 #: Equal ranges of ids whose bytes are summed to place the borders of shards.
 RANGES = 1 << 14
@@ -89,15 +89,15 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
             yield page(head["warc-record-id"]), head["warc-target-uri"], size, told, kind, page(head.get("warc-refers-to"))
 
 
-def _shards(pages: DataFrame) -> DataFrame:
-    """Rows (id_range, shard): neighbouring ranges of page ids, together about SHARD_BYTES of text."""
+def _shards(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds `shard` to rows with a page_id: neighbouring ranges of ids, together about SHARD_BYTES of text."""
     bounds = pages.agg(F.min("page_id"), F.max("page_id")).first()
     low, width = bounds[0] or 0, max(1, -(-((bounds[1] or 0) - (bounds[0] or 0) + 1) // RANGES))
     place = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(-1)).cast("long")
     sizes = pages.groupBy(place.alias("id_range")).agg(F.sum(F.octet_length("html") + F.lit(300).cast("long")).alias("size"))
     before = F.sum("size").over(Window.orderBy("id_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     shards = sizes.select("id_range", F.floor(before / SHARD_BYTES).cast("long").alias("shard"))
-    return pages.withColumn("id_range", place).join(F.broadcast(shards), "id_range").drop("id_range")
+    return lambda rows: rows.withColumn("id_range", place).join(F.broadcast(shards), "id_range").drop("id_range")
 
 
 def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -111,25 +111,32 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
-    payload = F.sha1(F.col("html").cast("binary"))
-    repeated = (pages.where(F.octet_length("html") >= least_bytes).groupBy(payload.alias("payload"))
-                .agg(F.min("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    # The hash of a payload needs no text beside it, and few pages usually repeat.
-    rows = _shards(pages).withColumn("payload", payload).join(repeated, "payload", "left")
-    refers = F.when(F.col("stored") < F.col("page_id"), F.col("stored"))
-    rows = rows.select("shard", "page_id", "url", "html", refers.alias("refers_to"))
+    pages = pages.withColumn("payload", F.sha1(F.col("html").cast("binary")))
+    work = new_folder(pages.sparkSession, "warc-revisits")
+    repeated = written(pages.where(F.octet_length("html") >= least_bytes).groupBy("payload")
+                       .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), work, "repeated")
+    revisits = written(pages.select("page_id", "payload").join(repeated, "payload").where("refers_to < page_id").distinct(),
+                       work, "revisits")
+    # A revisit is announced by a row without html just before its page, so that pages are shuffled only once.
+    deal = _shards(pages)
+    rows = deal(pages).unionByName(deal(revisits), allowMissingColumns=True).select(
+        "shard", "page_id", "payload", "refers_to", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/temporary", recursive=True)
-        out, files, part, shard = None, [], 0, None
+        out, files, part, shard, revisit = None, [], 0, None, None
 
         def close() -> None:
             out.close()
             files[-1][4] = files[-1][4].hexdigest()
 
         for batch in batches:
-            for at, page_id, url, text, refers_to in zip(*(batch.column(k) for k in range(5))):
+            for at, page_id, payload, refers_to, url, text in zip(*(batch.column(k) for k in range(6))):
+                if refers_to.is_valid:
+                    revisit = (page_id, payload, refers_to.as_py())
+                    continue
+                stored = revisit[2] if revisit and revisit[:2] == (page_id, payload) else None
                 if out is None or at.as_py() != shard or files[-1][3] >= file_bytes:
                     if out is not None:
                         close()
@@ -137,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_
                     temporary = f"temporary/{uuid.uuid4().hex}"
                     out = store.open_output_stream(f"{root}/{temporary}", compression=None)
                     files.append([f"pages-{shard:06d}-{part:04d}.warc.gz", temporary, 0, 0, hashlib.sha256()])
-                member = _record(page_id.as_py(), url.as_py(), text.as_py().encode(), refers_to.as_py())
+                member = _record(page_id.as_py(), url.as_py(), text.as_py().encode(), stored)
                 out.write(member)
                 files[-1][4].update(member)
                 files[-1][2] += 1
@@ -157,7 +164,8 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_
 
     spark = pages.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = rows.repartition(n_tasks, "shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "url", "html")
+    sorted_rows = rows.repartition(n_tasks, "shard").sortWithinPartitions(
+        "shard", F.col("page_id").asc_nulls_first(), "payload", F.col("refers_to").asc_nulls_last(), "url")
     attempted = written(sorted_rows.mapInArrow(write, FILES), folder, "attempts")
     return written(attempted.mapInArrow(commit, FILES), folder, "manifest")
 
