@@ -3,6 +3,8 @@
 Words that occur once in the text and once in the notice are anchors. Their longest increasing
 subsequence fixes the alignment, and the gaps between anchors are aligned in the same way. Coverage is the
 aligned share of the notice's words.
+Licenses of one family differ in a word or two of a long notice: the license's name and version must be
+aligned whatever the coverage.
 """
 
 from __future__ import annotations
@@ -33,7 +35,24 @@ NOTICES = (
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version"),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+                 "(at your option) any later version"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -48,10 +67,23 @@ NOTICES = (
 COMMON = frozenset("the of and to in a is that for it with as was on are by this be at from or an not any you may under work use".split())
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_VERSION = re.compile(r"v?(\d+(?:\.[1-9]\d*)*)(?:\.0)*")
+#: A license's name: the words from an article or "under" to "license", or to a version and with it.
+_NAME = re.compile(r"\b(?:the|a|under) ((?:(?!(?:the|a|under|version|license|\d\S*) )\S+ )+(?:\d\S*|(?=license\b)))")
 
 
 def _normal(word: str) -> str:
-    return word.lower().strip(".,;:()\"'")
+    """The word without case and punctuation around it; versions 3, 3.0 and v3 are one."""
+    word = word.lower().strip(".,;:()\"'")
+    version = _VERSION.fullmatch(word) if word[-1:].isdigit() else None
+    return version[1] if version else word
+
+
+def _decisive(notice: list[str]) -> list[range]:
+    """Positions of the license's name and of versions in a notice."""
+    joined = " ".join(notice)
+    names = [(joined.count(" ", 0, m.start(1)), len(m[1].split())) for m in _NAME.finditer(joined)]
+    return [range(a, a + n) for a, n in names] + [range(j, j + 1) for j, w in enumerate(notice) if _VERSION.fullmatch(w)]
 
 
 def _increasing(values: list[int]) -> list[int]:
@@ -87,7 +119,16 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _spans(text: list[str], at: list[int], notice: list[str], least: float) -> Iterator[tuple[float, int, int]]:
+def _names_license(text: list[str], pairs: list[tuple[int, int]], decisive: list[range]) -> bool:
+    """Whether all decisive words are aligned, and no other word stands inside the license's name."""
+    where = {j: i for i, j in pairs}
+    return all(all(j in where for j in run) and not any(
+        any(map(str.isalpha, text[i])) for i in set(range(where[run[0]], where[run[-1]])) - {where[j] for j in run})
+        for run in decisive)
+
+
+def _spans(text: list[str], at: list[int], notice: list[str], decisive: list[range],
+           least: float) -> Iterator[tuple[float, int, int]]:
     """(coverage, first word, words) of each place where the text holds the notice.
 
     `at` are the positions of the notice's telling words. A stretch ends where a telling word comes back
@@ -109,7 +150,8 @@ def _spans(text: list[str], at: list[int], notice: list[str], least: float) -> I
         part = text[max(low, stretch[-1] + 1 - len(notice) - 2):min(high, stretch[0] + len(notice) + 2)]
         start = max(low, stretch[-1] + 1 - len(notice) - 2)
         pairs = align(part, notice)
-        if pairs and len(pairs) >= least * len(notice) and pairs[-1][0] - pairs[0][0] < 1.5 * len(notice) + 2:
+        if pairs and len(pairs) >= least * len(notice) and pairs[-1][0] - pairs[0][0] < 1.5 * len(notice) + 2 and _names_license(
+                part, pairs, decisive):
             yield len(pairs) / len(notice), start + pairs[0][0], pairs[-1][0] - pairs[0][0] + 1
 
 
@@ -117,12 +159,13 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per license notice in a text: doc_id, license, coverage, first_word (from 0) and n_words.
 
-    A notice counts from the coverage `least` on. Where notices overlap, the one with more aligned words
+    A notice counts from the coverage `least` on, if the license's name and version are there. Where notices overlap, the one with more aligned words
     wins, then the earlier in the table. Case and punctuation around words don't matter. Whole texts are
     searched; NULL and wordless texts hold none.
     """
     table = [(name, [_normal(w) for w in _WORD.findall(text)]) for name, text in notices]
     telling = {w for _, words in table for w in words if w not in COMMON}
+    decisive = [_decisive(words) for _, words in table]
     schema = "doc_id long, license string, coverage double, first_word long, n_words long"
 
     def one(text: str) -> list[tuple[str, float, int, int]]:
@@ -132,7 +175,7 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         for k, (name, notice) in enumerate(table):
             own = {w for w in notice if w in telling}
             if len(own & present) >= len(own) - (1 - least) * len(notice):
-                for coverage, first, n in _spans(words, [i for i in at if words[i] in own], notice, least):
+                for coverage, first, n in _spans(words, [i for i in at if words[i] in own], notice, decisive[k], least):
                     found.append((-coverage * len(notice), k, name, coverage, first, n))
         taken: list[tuple[str, float, int, int]] = []
         for _, _, name, coverage, first, n in sorted(found):

@@ -167,3 +167,14 @@ def test_licenses_are_aligned(spark):
     got = [(r.doc_id, r.license, r.first_word) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id", "first_word").collect()]
     n = len(ODD_TEXTS)
     assert got == [(n, "Apache-2.0", 2), (n, "Apache-2.0", 10), (n + 2, "MIT", 0)]
+
+
+def test_licenses_of_one_family_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it\n * under the terms of the GNU {}General Public License "
+              "as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.")
+    kinds = {"GPL-3.0": ("program", "", "3"), "GPL-2.0": ("program", "", "2"), "LGPL-2.1": ("library", "Lesser ", "2.1"),
+             "LGPL-3.0": ("program", "Lesser ", "3"), "LGPL-2.0": ("library", "Library ", "2"), "AGPL-3.0": ("program", "Affero ", "3")}
+    texts = [header.format(*kind) for kind in kinds.values()] + [header.format("program", "", "9"), header.format("program", "Other ", "3")]
+    texts += ["This work is licensed under the GNU Affero General Public License, version 3.0", "Licensed under CC BY ND 4.0"]
+    got = [(r.doc_id, r.license) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [*enumerate(kinds), (8, "AGPL-3.0")]
