@@ -1,8 +1,8 @@
 """License notices in texts, found by patience alignment with a table of known notices.
 
 Words that occur once in the text and once in the notice are anchors. Their longest increasing
-subsequence fixes the alignment, and the gaps between anchors are aligned in the same way. Coverage is the
-aligned share of the notice's words.
+subsequence fixes the alignment, and the gaps between anchors are aligned in the same way; a gap that only
+shares repeated words takes a longest common subsequence. Coverage is the aligned share of the notice's words.
 Licenses of one family differ in a word or two of a long notice: the license's name and version must be
 aligned whatever the coverage.
 """
@@ -102,6 +102,26 @@ def _increasing(values: list[int]) -> list[int]:
     return out[::-1]
 
 
+def _common(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
+    """Aligned positions of a longest common subsequence, late in the text rather than early."""
+    best = [[0] * (len(notice) + 1)]
+    for word in text:
+        row = [0]
+        for j, other in enumerate(notice):
+            row.append(best[-1][j] + 1 if word == other else max(best[-1][j + 1], row[j]))
+        best.append(row)
+    out, i, j = [], len(text), len(notice)
+    while i and j:
+        if text[i - 1] == notice[j - 1]:
+            i, j = i - 1, j - 1
+            out.append((i, j))
+        elif best[i][j - 1] >= best[i - 1][j]:
+            j -= 1
+        else:
+            i -= 1
+    return out
+
+
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Aligned positions (in text, in notice) in ascending order."""
     found: list[tuple[int, int]] = []
@@ -116,6 +136,12 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
             found += kept
             edges = [(a - 1, c - 1), *kept, (b, d)]
             todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k > i + 1 and m > j + 1]
+        elif counts[0].keys() & counts[1].keys():
+            # Behind the last anchor the nearest words are the first ones, elsewhere the last ones.
+            if d == len(notice):
+                found += [(b - 1 - i, d - 1 - j) for i, j in _common(text[a:b][::-1], notice[c:d][::-1])]
+            else:
+                found += [(a + i, c + j) for i, j in _common(text[a:b], notice[c:d])]
     return sorted(found)
 
 
@@ -127,32 +153,32 @@ def _names_license(text: list[str], pairs: list[tuple[int, int]], decisive: list
         for run in decisive)
 
 
-def _spans(text: list[str], at: list[int], notice: list[str], decisive: list[range],
+def _spans(text: list[str], at: list[int], notice: list[str], telling: set[str], decisive: list[range],
            least: float) -> Iterator[tuple[float, int, int]]:
-    """(coverage, first word, words) of each place where the text holds the notice.
+    """(coverage, first word, words) of places where the text holds the notice; they may overlap.
 
-    `at` are the positions of the notice's telling words. A stretch ends where a telling word comes back
-    that has been seen as often as in the notice, or after a gap as long as the notice.
+    `at` are the positions of the notice's telling words. Each that can be the first one aligned opens a
+    window, so words of the notice that stand before or behind it don't matter.
     """
-    allowed = Counter(notice)
-    seen: Counter = Counter()
-    stretches: list[list[int]] = []
-    for i in at:
-        if not stretches or i - stretches[-1][-1] > len(notice) or seen[text[i]] >= allowed[text[i]]:
-            stretches.append([])
-            seen = Counter()
-        stretches[-1].append(i)
-        seen[text[i]] += 1
-    for k, stretch in enumerate(stretches):
-        low = max(stretch[0] - len(notice), stretches[k - 1][-1] + 1 if k else 0)
-        high = min(stretch[-1] + len(notice), stretches[k + 1][0] if k + 1 < len(stretches) else len(text))
-        # Repeated words outside the telling ones would hide anchors: look no further than the notice reaches.
-        part = text[max(low, stretch[-1] + 1 - len(notice) - 2):min(high, stretch[0] + len(notice) + 2)]
-        start = max(low, stretch[-1] + 1 - len(notice) - 2)
-        pairs = align(part, notice)
-        if pairs and len(pairs) >= least * len(notice) and pairs[-1][0] - pairs[0][0] < 1.5 * len(notice) + 2 and _names_license(
-                part, pairs, decisive):
-            yield len(pairs) / len(notice), start + pairs[0][0], pairs[-1][0] - pairs[0][0] + 1
+    size, spare = len(notice), int(len(notice) * (1 - least) + 1e-9)
+    places = [j for j, w in enumerate(notice) if w in telling]
+    before = {notice[j]: j for j in places[:spare + 1]}
+    needed, counts, done = max(1, len(places) - spare), Counter(notice), 0
+    for k, i in enumerate(at[:len(at) - needed + 1]):
+        if i < done or text[i] not in before or at[k + needed - 1] - i >= 1.5 * size + 2:
+            continue
+        start, best = max(done, i - before[text[i]] - 2), []
+        # The wider window is for notices with other words in between, such as comment signs.
+        for reach in (size + 2, int(1.5 * size) + 2):
+            part = text[start:i + reach]
+            if len(best) < size and (Counter(part) & counts).total() >= least * size:
+                pairs = align(part, notice)
+                if len(pairs) > len(best) and _names_license(part, pairs, decisive):
+                    best = pairs
+        if best and len(best) >= least * size and best[-1][0] - best[0][0] < 1.5 * size + 2:
+            yield len(best) / size, start + best[0][0], best[-1][0] - best[0][0] + 1
+            if len(best) == size:
+                done = start + best[-1][0] + 1
 
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, *, least: float = 0.9,
@@ -175,7 +201,7 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         for k, (name, notice) in enumerate(table):
             own = {w for w in notice if w in telling}
             if len(own & present) >= len(own) - (1 - least) * len(notice):
-                for coverage, first, n in _spans(words, [i for i in at if words[i] in own], notice, decisive[k], least):
+                for coverage, first, n in _spans(words, [i for i in at if words[i] in own], notice, own, decisive[k], least):
                     found.append((-coverage * len(notice), k, name, coverage, first, n))
         taken: list[tuple[str, float, int, int]] = []
         for _, _, name, coverage, first, n in sorted(found):

@@ -178,3 +178,12 @@ def test_licenses_of_one_family_are_told_apart(spark):
     texts += ["This work is licensed under the GNU Affero General Public License, version 3.0", "Licensed under CC BY ND 4.0"]
     got = [(r.doc_id, r.license) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert got == [*enumerate(kinds), (8, "AGPL-3.0")]
+
+
+def test_licenses_are_found_beside_their_own_words(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = ["## License\nLicensed under the Apache License, Version 2.0", "MIT License. Released under the MIT License", f"License\n\n{header}",
+             "Released under the MIT License. License text: see the License file"]
+    got = [(r.doc_id, r.license, r.first_word, r.n_words) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [(0, "Apache-2.0", 2, 7), (1, "MIT", 2, 5), (2, "GPL-3.0", 1, len(header.split())), (3, "MIT", 0, 5)]
