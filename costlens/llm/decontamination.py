@@ -1,7 +1,7 @@
 """Passages of benchmark items in documents, found by SimHash and verified exactly.
 
 Windows as long as an item are fingerprinted wherever a document shares a shingle with the benchmark; a
-window without one has similarity 0. Fingerprints are compared through blocks: two that differ in at most
+window without one has similarity 0. A text shorter than the item is one window. Fingerprints are compared through blocks: two that differ in at most
 RADIUS of their 64 bits agree in at least one of RADIUS + 1 blocks. Each candidate's weighted Jaccard
 similarity of word shingles, counts as weights, decides.
 """
@@ -104,18 +104,19 @@ class Benchmark:
         shingles = {run: W.shingles(one, run)[0] for run in {min(self.width, size) for size in hits}}
         for size, at in hits.items():
             run = min(self.width, size)
-            if len(hashes) < size:
-                continue
+            length = min(size, len(hashes))
+            if (length - run + 1) / (size - run + 1) < least:
+                continue  # Even if the item holds all of the text, they are not similar enough.
             # Stretches in which windows of this size can hold one of the shared shingles.
             groups = np.split(at, np.flatnonzero(np.diff(at) > size) + 1)
             for low, high in ((max(0, int(g[0]) + run - size), min(len(hashes), int(g[-1]) + size)) for g in groups):
-                low = min(low, len(hashes) - size)
-                for window, item in self.near(_fingerprints(hashes[low:max(high, low + size)], size), size):
+                low = min(low, len(hashes) - length)
+                for window, item in self.near(_fingerprints(hashes[low:max(high, low + length)], length), size):
                     start = low + window
-                    similar = _similarity(shingles[run][start:start + size - run + 1],
+                    similar = _similarity(shingles[run][start:start + length - run + 1],
                                           self.shingles[self.first[item]:self.first[item + 1]])
                     if similar >= least:
-                        best[item] = max(best.get(item, (0.0, 0, 0)), (similar, -start, size))
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (similar, -start, length))
         return best
 
 

@@ -160,6 +160,15 @@ def test_benchmark_passages_are_found(spark):
     assert got == {(n + i, i) for i in range(12)} | {(n + 12, 3), (n + 13, 12)}
 
 
+def test_benchmark_items_are_found_in_shorter_texts(spark):
+    item = _prose(5, 59)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "a five word item here")], "item_id long, text string")
+    texts = [" ".join(words) for words in (item[:-1], item[4:], item[:30], "a five word item".split())]
+    got = [(r.doc_id, r.item_id, round(r.similarity, 3), r.first_word, r.n_words)
+           for r in benchmark_passages(_docs(spark, texts), benchmark).orderBy("doc_id").collect()]
+    assert got == [(0, 1, round(54 / 55, 3), 0, 58), (1, 1, round(51 / 55, 3), 0, 55)]
+
+
 def test_licenses_are_aligned(spark):
     assert align("x a b y c".split(), "a b c".split()) == [(1, 0), (2, 1), (4, 2)]
     notice = "Licensed under the Apache License, Version 2.0."
