@@ -22,8 +22,14 @@ from costlens.llm.workspace import new_folder, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: NULL texts and texts without letters."""
-    found = docs.withColumn("_language", language_of("text", fit_languages(docs)))
+    """Drop documents whose language can't be told: NULL texts and texts without letters.
+
+    If no document says its language, there is none to learn, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language_of("text", model))
     return found.where(F.col("_language.lang_pred") != UNDETERMINED).drop("_language")
 
 

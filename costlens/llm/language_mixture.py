@@ -128,7 +128,8 @@ def _has_letter(text: str | None) -> bool:
 def language_of(text: str | Column, model: LanguageModel) -> Column:
     """A struct column: lang_pred, score (its share or certainty, 0 to 1), languages and their shares.
 
-    NULL texts and texts without a letter are `und` with score 0 and no languages. Equal texts get equal
+    NULL texts and texts without a letter are `und` with score 0 and no languages; so are all texts if the
+    model has learned no language. Equal texts get equal
     results; ties go to the language first in alphabetical order. Whole texts are read.
     """
     @F.arrow_udf(RESULT)
