@@ -39,16 +39,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.withColumn("_toxicity", toxicity_of("text", lexicon)).where(F.col("_toxicity.score") < TOXIC).drop("_toxicity")
 
 
+def _keyed(docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with a `_key` that only equal texts share.
+
+    It is the doc_id where there is one and all its rows have the same text, else a number above
+    usual ids that comes from the text.
+    """
+    text = F.xxhash64("text")
+    unclear = written(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_unclear")).agg(
+        F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high").select("_unclear"), folder, "unclear")
+    own = F.col("doc_id").isNotNull() & F.col("_unclear").isNull()
+    return docs.join(unclear, F.col("doc_id") == F.col("_unclear"), "left").withColumn(
+        "_key", F.when(own, F.col("doc_id").cast("long")).otherwise(F.shiftrightunsigned(text, 2) + F.lit(1 << 62))).drop("_unclear")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    spare = jaccard_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and one row of it.
+
+    Documents without an id, or with one that different texts share, are compared too and come last.
+    """
+    folder = new_folder(spark, "near-duplicates")
+    keyed = _keyed(docs, folder)
+    found = written(jaccard_groups(keyed, id_column="_key").groupBy(F.col("doc_id").alias("_key")).agg(
+        F.max("component_id").alias("component_id"), F.count("*").alias("n")).where("component_id <> _key or n > 1"), folder, "found")
+    repeated = keyed.join(found.where("component_id = _key").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(found, "_key", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of the benchmark. The text decides, so documents need no id."""
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    leaks = benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
