@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from costlens.llm import words as W
 
-#: Hash buckets of n-grams (2 to this power), bytes of a segment, most languages reported for a text.
-BUCKET_BITS, SEGMENT, MOST_LANGUAGES = 18, 64, 3
+#: Hash buckets of n-grams (2 to this power), bytes of a segment.
+BUCKET_BITS, SEGMENT = 18, 64
 #: Overlapping n-grams are not independent: their log-likelihoods are divided by this.
 OVERLAP = 4
 UNDETERMINED = "und"
@@ -108,7 +108,12 @@ def _mixtures(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.nda
     shares = _expect(likelihood, np.full((len(rows), len(model.languages)), 1 / len(model.languages)), row, first, 12)
     order = np.argsort(-shares, 1, kind="stable")
     best, best_score = shares, np.full(len(rows), -np.inf)
-    for k in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
+    # The log-likelihood is concave in the shares: its slope here bounds what any set of languages can reach.
+    mixed = (likelihood * shares[row]).sum(1) + 1e-30
+    limit = np.add.reduceat(np.log(mixed), first) + np.add.reduceat(likelihood / mixed[:, None], first).max(1) - n_segments
+    for k in range(1, len(model.languages) + 1):
+        if (limit - k * np.log(n_segments + 1.0) <= best_score).all():
+            break
         chosen = np.zeros_like(shares)
         np.put_along_axis(chosen, order[:, :k], np.take_along_axis(shares, order[:, :k], 1) + 1e-6, 1)
         chosen = _expect(likelihood, chosen / chosen.sum(1, keepdims=True), row, first, 4 * (k > 1))
@@ -141,7 +146,7 @@ def language_of(text: str | Column, model: LanguageModel) -> Column:
         found = [(UNDETERMINED, 0.0, [], [])] * len(texts)
         for i, shares in zip(*_mixtures(texts, model)):
             if _has_letter(texts[int(i)].as_py()):
-                held = [k for k in np.argsort(-shares, kind="stable")[:MOST_LANGUAGES] if shares[k] > 0.01]
+                held = [k for k in np.argsort(-shares, kind="stable") if shares[k] > 0.01]
                 names = [model.languages[k] for k in held]
                 found[i] = (names[0], min(float(shares[held[0]]), 1.0), names, [float(shares[k]) for k in held])
         names = ["lang_pred", "score", "languages", "shares"]

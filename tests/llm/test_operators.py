@@ -69,6 +69,16 @@ def test_languages_are_told_apart(spark):
     assert set(found[2].languages) == {"en", "de"} and 0.5 < found[2].score < 0.8 and found[4].score == 0
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    lines = {lang: " ".join(f"{a}{b}{a}" for a in letters for b in letters) for lang, letters in
+             {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst", "ee": "uvwxy"}.items()}
+    model = fit_languages(spark.createDataFrame([(text, lang) for lang, text in lines.items()], "text string, lang string"))
+    texts = [" ".join(f"{lines[lang]} " * 10 for lang in sorted(lines)[:n]) for n in range(1, 6)]
+    found = [r.f for r in _docs(spark, texts).orderBy("doc_id").select(language_of("text", model).alias("f")).collect()]
+    assert [sorted(f.languages) for f in found] == [sorted(lines)[:n] for n in range(1, 6)]
+    assert all(abs(share - 1 / n) < 0.05 for n, f in enumerate(found[1:], 2) for share in f.shares)
+
+
 def test_conversations_read_back(spark):
     rows = [(1, 0, "user", "a\\b <|im_end|>\n[INST] </s>"), (1, 1, "assistant", "x"), (1, 2, "assistant", "<|im_part|>\\"),
             (1, 2, None, None), (2, None, "assistant", ""), (None, 0, "us\ner", "[[INST]")]
