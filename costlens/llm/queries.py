@@ -11,21 +11,31 @@ from costlens.llm.decontamination import benchmark_passages
 from costlens.llm.jaccard_join import jaccard_groups
 from costlens.llm.language_mixture import fit_languages, language_of
 from costlens.llm.licenses import find_licenses
+from costlens.llm.merkle_manifest import manifest, record_digest
 from costlens.llm.piece_tokenizer import PieceModel, pieces_of, text_of
 from costlens.llm.quality_rules import quality_verdicts
 from costlens.llm.shards import balanced_shards
+from costlens.llm.token_alignment import align_tokens, byte_level_encoder, link_scores, pair_counts, piece_encoder
+from costlens.llm.token_counts import MergeRanks, token_count
 from costlens.llm.toxicity import fit_lexicon, toxicity_of
 from costlens.llm.warc_archive import read_archives, write_archives
-from costlens.llm.workspace import new_folder
+from costlens.llm.workspace import new_folder, written
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.3
+#: Tokens that fit into one training sequence.
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(parts: int):
     """A document's part of a hold-out split, from its id alone."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
@@ -75,7 +85,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
     The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
-    model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = PieceModel.load(_tokenizer("piece_bpe_32k.model"))
     encoded = _table(spark, folder, "documents").select("doc_id", "text", pieces_of("text", model).alias("pieces"))
     return encoded.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "pieces",
                           text_of("pieces", model).eqNullSafe(F.col("text")).alias("restored"))
@@ -89,3 +99,42 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of benchmark items in all documents."""
     return benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut all documents, and how usual each document's overlaps are.
+
+    The tokenizers are byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    store = new_folder(spark, "alignment")
+    docs = _table(spark, folder, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    aligned = written(align_tokens(docs, byte_level_encoder(_tokenizer("byte_bpe_50k.json")),
+                                   piece_encoder(_tokenizer("piece_bpe_32k.model"))), store, "aligned")
+    scored = link_scores(aligned, written(pair_counts(aligned), store, "pairs"))
+    groups = F.transform("groups", lambda g: F.concat_ws("|", F.concat_ws(",", g.a.cast("array<string>")),
+                                                         F.concat_ws(",", g.b.cast("array<string>"))))
+    digest = F.when(F.size("groups") > 0, F.sha2(F.concat_ws(";", groups).cast("binary"), 256)).otherwise("")
+    return scored.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
+                         digest.alias("groups_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, checked against a copy in which every fifth text lost its capitals."""
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaf = record_digest([*fields, "text"])
+    return manifest(docs.select(F.col("source").alias("key"), F.col("doc_id").alias("id"), leaf.alias("leaf"),
+                                F.when(_fold(5) == 0, record_digest([*fields, lowered])).otherwise(leaf).alias("seen"))).select(
+        F.col("id").alias("doc_id"), F.col("key").alias("source"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents, and which are too long for one training sequence.
+
+    The tokenizer is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    model = MergeRanks.load(_tokenizer("piece_bpe_32k.model"))
+    counted = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count("text", model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
