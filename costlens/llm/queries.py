@@ -15,7 +15,7 @@ from costlens.llm.merkle_manifest import manifest, record_digest
 from costlens.llm.piece_tokenizer import PieceModel, pieces_of, text_of
 from costlens.llm.quality_rules import quality_verdicts
 from costlens.llm.shards import balanced_shards
-from costlens.llm.token_alignment import align_tokens, byte_level_encoder, link_scores, pair_counts, piece_encoder
+from costlens.llm.token_alignment import align_tokens, byte_level_encoder, encode_tokens, pair_counts, piece_encoder
 from costlens.llm.token_counts import MergeRanks, token_count
 from costlens.llm.toxicity import fit_lexicon, toxicity_of
 from costlens.llm.warc_archive import read_archives, write_archives
@@ -107,14 +107,15 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     The tokenizers are byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     store = new_folder(spark, "alignment")
+    tokenizers = byte_level_encoder(_tokenizer("byte_bpe_50k.json")), piece_encoder(_tokenizer("piece_bpe_32k.model"))
     docs = _table(spark, folder, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    aligned = written(align_tokens(docs, byte_level_encoder(_tokenizer("byte_bpe_50k.json")),
-                                   piece_encoder(_tokenizer("piece_bpe_32k.model"))), store, "aligned")
-    scored = link_scores(aligned, written(pair_counts(aligned), store, "pairs"))
+    encoded = written(encode_tokens(docs, *tokenizers), store, "encoded")
+    pairs = written(pair_counts(encoded, *tokenizers), store, "pairs")
+    aligned = align_tokens(encoded, pairs, *tokenizers, key="row")
     groups = F.transform("groups", lambda g: F.concat_ws("|", F.concat_ws(",", g.a.cast("array<string>")),
                                                          F.concat_ws(",", g.b.cast("array<string>"))))
     digest = F.when(F.size("groups") > 0, F.sha2(F.concat_ws(";", groups).cast("binary"), 256)).otherwise("")
-    return scored.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
+    return aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
                          digest.alias("groups_sha256"))
 
 

@@ -1,9 +1,9 @@
 """Alignment of two tokenizers over a corpus: where their tokens end together, and which ones overlap.
 
-Each batch stays in Arrow from the encoded texts to the results. Token lists are flattened, running sums
-of their sizes give the byte where each token ends, and a join of both tokenizers' ends by document and byte
-cuts the text into stretches that lie in one token of each. How often two tokens overlap is counted in each
-batch and summed by Spark. Then each document's overlaps are looked up in these counts.
+Texts are encoded once, and only the ids are stored. From there each batch stays in Arrow: token lists are
+flattened, running sums of their sizes give the byte where each token ends, and a join of both tokenizers'
+ends by document and byte cuts the text into stretches that lie in one token of each. How often two tokens
+overlap is counted in each batch and summed by Spark. Then each document's overlaps are looked up in these counts.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from tokenizers import Tokenizer
 from costlens.llm import words as W
 from costlens.llm.workspace import new_folder, written
 
-#: Bytes of text aligned at once.
-ALIGNED_BYTES = 1 << 20
+#: Bytes of text encoded at once, and tokens aligned at once; a longer text is worked on alone.
+ENCODED_BYTES, ALIGNED_TOKENS = 1 << 20, 1 << 19
 #: Pairs of tokens, the most frequent ones, whose counts every task holds (16 bytes each). Others are joined.
 HELD_PAIRS = 1 << 20
 
 LINKS = "struct<a: array<int>, b: array<int>, times: array<long>>"
-ALIGNED = f"n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, links {LINKS}"
+RESULTS = {"n_a": "long", "n_b": "long", "groups": "array<struct<a: array<int>, b: array<int>>>", "n_links": "long",
+           "n_best": "long", "count_sum": "long"}
 
 
 @dataclass(frozen=True)
@@ -82,134 +83,169 @@ def piece_encoder(path: str) -> Encoder:
         for i in range(pieces.get_piece_size())])
 
 
-def _encoded(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array, tokens: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-    """Token ids of each text, and whether their bytes are a space and the text."""
-    ids = pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
-    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
-    whole = pc.equal(joined, pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b""))
-    return ids, pc.and_(whole, pc.not_equal(texts, ""))
+def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text") -> DataFrame:
+    """Replace each whole text by its token ids, the array columns a and b; all other columns stay.
+
+    A text that is NULL or empty, or that one of the tokenizers doesn't give back byte for byte, has no tokens.
+    """
+    @F.arrow_udf("struct<a: array<int>, b: array<int>>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoders = [(e.load(e.model), pa.array(e.tokens, pa.binary())) for e in (a, b)]
+        for texts in batches:
+            parts = [_encoded(pc.fill_null(texts.slice(i, j - i), ""), encoders) for i, j in W.slices(texts, ENCODED_BYTES)]
+            yield pa.concat_arrays([pa.array([], parts[0].type), *parts]) if parts else pa.array([], pa.struct([]))
+
+    ids = encode.asNondeterministic()(F.col(text).cast("string"))
+    return docs.select(*(c for c in docs.columns if c != text), ids.alias("ids")).select("*", "ids.*").drop("ids")
+
+
+def _encoded(texts: pa.Array, encoders: list[tuple[Callable[[list[str]], list[list[int]]], pa.Array]]) -> pa.StructArray:
+    """Token ids of each text by both tokenizers; none, where the bytes of either aren't a space and the text."""
+    whole, found = pc.not_equal(texts, ""), []
+    spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
+    for encode, tokens in encoders:
+        ids = pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        whole = pc.and_(whole, pc.equal(pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b""), spaced))
+        found.append(ids)
+    kept = [_lists(pc.list_parent_indices(ids).to_numpy(), len(ids), pc.list_flatten(ids), whole) for ids in found]
+    return pa.StructArray.from_arrays(kept, ["a", "b"])
+
+
+def _lists(part: np.ndarray, n: int, values: pa.Array | pa.ChunkedArray, kept: pa.Array | None = None) -> pa.ListArray:
+    """Values as `n` lists; `part` names each value's list, in ascending order. Lists that aren't `kept` are empty."""
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    if kept is not None:
+        stays = kept.take(pa.array(part))
+        part, values = part[stays.to_numpy(zero_copy_only=False)], values.filter(stays)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(part, np.arange(n + 1)), pa.int32()), values)
+
+
+def _batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with a bounded number of tokens, or one row."""
+    ends, start = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy()), 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ALIGNED_TOKENS, "right")))
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays([c.slice(start, stop - start)]) for c in batch.columns], schema=batch.schema)
+        start = stop
 
 
-def _ends(ids: pa.ListArray, tokens: pa.Array, kept: pa.Array, name: str) -> pa.Table:
-    """Each token of the kept documents, with its document and the byte of it where the token ends."""
+def _ends(ids: pa.ListArray, sizes: pa.Array, name: str) -> pa.Table:
+    """Each token with its document and the byte of it where the token ends."""
     document, token = pc.list_parent_indices(ids), pc.list_flatten(ids)
-    total = pc.cumulative_sum(pc.cast(pc.binary_length(tokens), pa.int64()).take(token))
-    before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(ids.offsets)
-    table = pa.table({"document": document, "end": pc.subtract(total, before.take(document)), name: token})
-    return table.filter(kept.take(document))
+    total = pc.cumulative_sum(sizes.take(token))
+    before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(pc.subtract(ids.offsets, ids.offsets[0]))
+    return pa.table({"document": document, "end": pc.subtract(total, before.take(document)), name: token})
 
 
-def _lists(part: np.ndarray, n: int, values: pa.Array | pa.ChunkedArray) -> pa.ListArray:
-    """Values as `n` lists; `part` names each value's list, in ascending order."""
-    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(part, np.arange(n + 1)), pa.int32()), values)
+def _stretches(batch: pa.RecordBatch, sizes: list[pa.Array]) -> pa.Table:
+    """The documents' bytes cut wherever a token ends: a row for each end, with the tokens that end there."""
+    a, b = (_ends(batch.column(name), size, name) for name, size in zip("ab", sizes))
+    ends = a.join(b, ["document", "end"], join_type="full outer", use_threads=False)
+    return ends.sort_by([("document", "ascending"), ("end", "ascending")]).combine_chunks()
 
 
-def _align(texts: pa.Array, encode: list[Callable], tokens: list[pa.Array]) -> list[pa.Array]:
-    """Tokens of both kinds, groups and overlaps of each text."""
-    texts, n = pc.fill_null(texts, ""), len(texts)
-    (a, a_whole), (b, b_whole) = (_encoded(e, texts, t) for e, t in zip(encode, tokens))
-    kept = pc.and_(a_whole, b_whole)
-    ends = _ends(a, tokens[0], kept, "a").join(_ends(b, tokens[1], kept, "b"), ["document", "end"],
-                                               join_type="full outer", use_threads=False)
-    ends = ends.sort_by([("document", "ascending"), ("end", "ascending")])
-    document = ends["document"].to_numpy()
-    ends_of = {name: ends[name].is_valid().to_numpy() for name in "ab"}
-    together = ends_of["a"] & ends_of["b"]
-    group = np.cumsum(together) - together
-    groups = pa.StructArray.from_arrays([_lists(group[ends_of[k]], together.sum(), ends[k].drop_null()) for k in "ab"], ["a", "b"])
-    # Between two neighbouring ends lies one token of each kind: those that end next.
-    links = pa.table({"document": ends["document"]} | {k: pc.fill_null_backward(ends[k].combine_chunks()) for k in "ab"})
-    links = links.group_by(["document", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("document")
-    of = links["document"].to_numpy()
-    return [*(pa.array(np.bincount(document[ends_of[k]], minlength=n)) for k in "ab"), _lists(document[together], n, groups),
-            pa.StructArray.from_arrays([_lists(of, n, links[k]) for k in ("a", "b", "count_all")], ["a", "b", "times"])]
-
-
-def align_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text") -> DataFrame:
-    """Align two tokenizers on each whole text; all columns but the text stay.
-
-    Adds n_a and n_b (tokens), groups (ids of both tokenizers between bytes where both end a token) and links
-    (pairs of ids that share a byte, each with how often). A text that is NULL or empty, or that one of the
-    tokenizers doesn't give back byte for byte, has no tokens.
-    """
-    others = [c for c in docs.columns if c != text]
-    names = ["n_a", "n_b", "groups", "links"]
+def _links(ends: pa.Table, *by: str) -> pa.Table:
+    """How often pairs of tokens overlap. Between two neighbouring ends lies one token of each kind: those that end next."""
+    links = pa.table({"document": ends["document"]} | {k: pc.fill_null_backward(ends[k]) for k in "ab"})
+    return links.group_by([*by, "a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns([*by, "a", "b", "times"])
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, tokens = [e.load(e.model) for e in (a, b)], [pa.array(e.tokens, pa.binary()) for e in (a, b)]
-        for batch in batches:
-            texts = batch.column(text)
-            for start, stop in W.slices(texts, ALIGNED_BYTES):
-                part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([*map(part.column, others), *_align(part.column(text), encode, tokens)], others + names)
 
-    clash = [c for c in others if c in names]
-    if clash:
-        raise ValueError(f"columns {clash} have the names of results; rename them")
-    kept = docs.select(*others, F.col(text).cast("string").alias(text))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(others).schema)
-    return kept.mapInArrow(task, f"{schema}, {ALIGNED}")
+def _sizes(*encoders: Encoder) -> list[pa.Array]:
+    return [pa.array([len(token) for token in e.tokens], pa.int64()) for e in encoders]
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
+def pair_counts(encoded: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     """Rows (a, b, count): how often each pair of ids overlaps in all documents."""
+    sizes = _sizes(a, b)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = pa.table({name: pc.list_flatten(pc.struct_field(batch.column(0), name)) for name in ("a", "b", "times")})
-            sums = links.group_by(["a", "b"], use_threads=False).aggregate([("times", "sum")]).rename_columns(["a", "b", "count"])
-            yield from sums.combine_chunks().to_batches()
+            for part in _batches(batch):
+                yield from _links(_stretches(part, sizes)).combine_chunks().to_batches()
+
+    counts = encoded.select("a", "b").mapInArrow(task, "a int, b int, times long")
+    return counts.groupBy("a", "b").agg(F.sum("times").alias("count"))
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """Counts of the usual pairs by their sorted keys, and the highest count of each `b` id."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    most: np.ndarray
 
-    return aligned.select("links").mapInArrow(task, "a int, b int, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
+    @staticmethod
+    def of(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+        return a.to_numpy().astype(np.int64) << 32 | b.to_numpy()
 
+    def find(self, links: pa.Table) -> np.ndarray:
+        """The count of each link's pair, 0 for a rare one."""
+        keys = self.of(links["a"], links["b"])
+        place = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[place] == keys, self.counts[place], 0)
 
-def link_scores(aligned: DataFrame, counts: DataFrame, *, held_pairs: int = HELD_PAIRS) -> DataFrame:
-    """Look up each document's links in the corpus-wide counts: adds n_links, n_best and count_sum.
 
-    n_best counts the links whose pair is the most frequent one of its `b` id (all of them, if several are).
-    Every task holds the counts of pairs that make up at least one in `held_pairs` of all links, which are at
-    most that many; the links of rarer pairs are joined with their counts. `aligned` must be a stored table.
+def align_tokens(encoded: DataFrame, counts: DataFrame, a: Encoder, b: Encoder, *, key: str, held_pairs: int = HELD_PAIRS) -> DataFrame:
+    """Align the two tokenizers on every document and rate its overlaps by the corpus-wide counts.
+
+    `encoded` and `counts` are stored tables of `encode_tokens` and `pair_counts`; the long column `key` is unique.
+    Replaces the ids by n_a and n_b (tokens), groups (ids of both between bytes where both end a token), n_links (pairs
+    of tokens that share a byte), n_best (links whose pair is the most frequent of its `b` id, ties included) and
+    count_sum (over the links). Every task holds the counts of pairs that make up at least one in `held_pairs`
+    of all links, so no more than that; the links of rarer pairs are joined with their counts.
     """
-    best = dict(counts.groupBy("b").agg(F.max("count").alias("count")).collect())  # At most the second vocabulary.
-    total = counts.agg(F.sum("count"), F.count("*")).first()
-    least = 0 if total[1] <= held_pairs else total[0] / held_pairs
-    held = counts.where(F.col("count") >= least).toArrow()
-    keys = held["a"].to_numpy().astype(np.int64) << 32 | held["b"].to_numpy()
-    order = np.argsort(keys)
-    most = np.zeros(max(best, default=0) + 1, np.int64)
+    best = dict(counts.groupBy("b").agg(F.max("count")).collect())  # No more rows than the vocabulary has ids.
+    total, n_pairs = counts.agg(F.sum("count"), F.count("*")).first()
+    all_held = n_pairs <= held_pairs
+    held = counts.where(F.lit(all_held) | (F.col("count") * held_pairs >= (total or 0))).toArrow()
+    keys = _Counts.of(held["a"], held["b"])
+    order, most = np.argsort(keys), np.zeros(len(b.tokens), np.int64)
     most[list(best)] = list(best.values())
-    shared = aligned.sparkSession.sparkContext.broadcast((keys[order], held["count"].to_numpy()[order], most))
-
-    @F.arrow_udf(f"struct<n_best: long, count_sum: long, rare: {LINKS}>")
-    def score(links: pa.Array) -> pa.Array:
-        keys, counts, most = shared.value
-        a, b, times = (pc.struct_field(links, name) for name in ("a", "b", "times"))
-        document, n = pc.list_parent_indices(a).to_numpy(), len(links)
-        ids, times = [pc.list_flatten(x).to_numpy().astype(np.int64) for x in (a, b)], pc.list_flatten(times).to_numpy()
-        wanted = ids[0] << 32 | ids[1]
-        place = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        found = keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
-        count = np.where(found, counts[place] if len(keys) else 0, 0)
-
-        def by_document(values: np.ndarray) -> pa.Array:
-            ends = np.concatenate(([0], np.cumsum(values)))[np.searchsorted(document, np.arange(n + 1))]
-            return pa.array(np.diff(ends))
-
-        rare = [_lists(document[~found], n, pa.array(x[~found], kind)) for x, kind in
-                ((ids[0], pa.int32()), (ids[1], pa.int32()), (times, pa.int64()))]
-        return pa.StructArray.from_arrays(
-            [by_document(np.where(found & (count == most[ids[1]]), times, 0)), by_document(count * times),
-             pa.StructArray.from_arrays(rare, ["a", "b", "times"])], ["n_best", "count_sum", "rare"])
-
-    n_links = F.aggregate("links.times", F.lit(0).cast("long"), lambda x, y: x + y)
-    scored = aligned.withColumn("n_links", n_links).withColumn("found", score("links"))
-    if not least:
-        return scored.select("*", "found.n_best", "found.count_sum").drop("found")
+    shared = encoded.sparkSession.sparkContext.broadcast(
+        _Counts(np.append(keys[order], -1), np.append(held["count"].to_numpy()[order], 0), most))
+    sizes = _sizes(a, b)
+    others = [f for f in encoded.schema if f.name not in ("a", "b")]
+    names = [f.name for f in others]
+    if clash := sorted({*names} & {*RESULTS}):
+        raise ValueError(f"columns {clash} have the names of results; rename them")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _batches(batch):
+                ends, n = _stretches(part, sizes), len(part)
+                document = ends["document"].to_numpy()
+                ends_of = {k: ends[k].is_valid().to_numpy() for k in "ab"}
+                together = ends_of["a"] & ends_of["b"]
+                group = np.cumsum(together) - together
+                groups = [_lists(group[ends_of[k]], together.sum(), ends[k].drop_null()) for k in "ab"]
+                links = _links(ends, "document")
+                count, times = shared.value.find(links), links["times"].to_numpy()
+                ids = {k: links[k].to_numpy() for k in ("document", "b")}
+                sums = [np.bincount(ids["document"], weights, n).astype(np.int64) for weights in
+                        (times, times * (count == shared.value.most[ids["b"]]))]
+                exact = np.zeros(n, np.int64)  # Sums of counts can be too large for floating-point numbers.
+                np.add.at(exact, ids["document"], times * count)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(part.column, names), *(pa.array(np.bincount(document[ends_of[k]], minlength=n)) for k in "ab"),
+                     _lists(document[together], n, pa.StructArray.from_arrays(groups, ["a", "b"])), *map(pa.array, [*sums, exact])],
+                    [*names, *RESULTS])
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _batches(batch):
+                links = _links(_stretches(part, sizes), "document")
+                links = links.filter(pa.array(shared.value.find(links) == 0))
+                links = links.append_column(key, part.column(key).take(links["document"].combine_chunks()))
+                yield from links.select([key, "a", "b", "times"]).combine_chunks().to_batches()
+
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"{name} {kind}" for name, kind in RESULTS.items()]
+    aligned = encoded.mapInArrow(align, ", ".join(schema))
+    if all_held:
+        return aligned
     top = counts.join(F.broadcast(counts.groupBy("b").agg(F.max("count").alias("most"))), "b")
-    rare = (aligned.select("row", score("links").alias("found"))
-            .select("row", F.explode(F.arrays_zip("found.rare.a", "found.rare.b", "found.rare.times")).alias("link"))
-            .select("row", "link.*").join(top, ["a", "b"]).groupBy("row")
-            .agg(F.sum(F.when(F.col("count") == F.col("most"), F.col("times")).otherwise(0)).alias("rare_best"),
-                 F.sum(F.col("count") * F.col("times")).alias("rare_sum")))
-    more = {name: F.col(f"found.{name}") + F.coalesce(f"rare_{name.split('_')[-1]}", F.lit(0)) for name in ("n_best", "count_sum")}
-    return scored.join(rare, "row", "left").withColumns(more).drop("found", "rare_best", "rare_sum")
+    best_times = F.when(F.col("count") == F.col("most"), F.col("times")).otherwise(0)
+    more = (encoded.select(key, "a", "b").mapInArrow(rare, f"{key} long, a int, b int, times long").join(top, ["a", "b"]).groupBy(key)
+            .agg(F.sum(best_times).alias("more_best"), F.sum(F.col("count") * F.col("times")).alias("more_sum")))
+    sums = {name: F.col(name) + F.coalesce(more, F.lit(0)) for name, more in (("n_best", "more_best"), ("count_sum", "more_sum"))}
+    return aligned.join(more, key, "left").withColumns(sums).drop("more_best", "more_sum")

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from costlens.llm.merkle_manifest import manifest, record_digest
-from costlens.llm.token_alignment import align_tokens, byte_level_encoder, link_scores, pair_counts, piece_encoder
+from costlens.llm.token_alignment import align_tokens, byte_level_encoder, encode_tokens, pair_counts, piece_encoder
 from costlens.llm.token_counts import MergeRanks, token_count
 from costlens.llm.workspace import new_folder, written
 
@@ -117,15 +117,17 @@ def test_alignment_equals_brute_force(spark, tokenizers, held_pairs):
         best[b] = max(best[b], n)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "row long, text string, document string")
     folder = new_folder(spark, "test")
-    aligned = written(align_tokens(docs, first, second), folder, "aligned")
-    scored = link_scores(aligned, written(pair_counts(aligned), folder, "pairs"), held_pairs=held_pairs)
-    for r in scored.collect():
+    encoded = written(encode_tokens(docs, first, second), folder, "encoded")
+    pairs = written(pair_counts(encoded, first, second), folder, "pairs")
+    got = align_tokens(encoded, pairs, first, second, key="row", held_pairs=held_pairs).collect()
+    assert len(got) == len(texts) and {r.document for r in got} == {"x"}
+    for r in got:
         a, b, links = want[r.row]
         assert ([i for g in r.groups for i in g.a], [i for g in r.groups for i in g.b]) == (a, b)
         assert all(b"".join(first.tokens[i] for i in g.a) == b"".join(second.tokens[i] for i in g.b) for g in r.groups)
         assert (r.n_a, r.n_b, r.n_links, len(r.groups)) == (len(a), len(b), len(links), len(a) + len(b) - len(links))
         assert (r.n_best, r.count_sum) == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
-    none = written(align_tokens(docs.limit(0), first, second), folder, "none")
-    assert link_scores(none, pair_counts(none)).count() == 0
+    none = encode_tokens(docs.limit(0), first, second)
+    assert align_tokens(none, pair_counts(none, first, second), first, second, key="row").count() == 0
     with pytest.raises(ValueError):
-        align_tokens(docs.withColumn("n_a", F.lit(1)), first, second)
+        align_tokens(encoded.withColumn("n_a", F.lit(1)), pairs, first, second, key="row")
