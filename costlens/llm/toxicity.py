@@ -1,13 +1,16 @@
 """Toxicity scores from a weighted lexicon that one Aho-Corasick automaton matches.
 
-Texts are folded first: letters of other scripts that look Latin, digits and signs that stand for
-letters, and case. The lexicon is learned from labelled texts: word beginnings that are far more
-frequent in toxic ones. An exception phrase cancels the terms inside it.
+Texts are folded first: compatible forms, letters of other scripts that look Latin, digits and
+signs that stand for letters, invisible characters, punctuation and case. The lexicon is learned from
+labelled texts: word beginnings that are far more frequent in toxic ones, and exception phrases, two words
+that hold such a term but stand in clean texts only. An exception phrase cancels the terms inside it.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -19,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.workspace import new_folder, written
+
 #: Look-alikes of Latin letters: Cyrillic, Greek, then digits and signs.
 LOOKALIKES = {
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
@@ -26,19 +31,24 @@ LOOKALIKES = {
     "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
-#: Characters that end a word, besides white space.
-SEPARATORS = "\t\n\v\f\r.,;:!?\"'()[]{}<>*#&%|/\\-_+=~`"
-#: Harmless phrases that contain common insults.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "sore loser board game")
 
-_FOLD = str.maketrans(LOOKALIKES | dict.fromkeys(SEPARATORS, " "))
+
+def _folding() -> dict[int, str | None]:
+    """Look-alikes as letters; invisible characters as nothing; punctuation, signs and spaces as a space."""
+    kinds = {chr(c): unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1)}
+    table = {ord(c): None if kind == "Cf" else " " for c, kind in kinds.items() if kind == "Cf" or kind[0] in "PSZ" or kind == "Cc"}
+    return table | {ord(c): letter for c, letter in LOOKALIKES.items()}
+
+
+_FOLD = _folding()
 #: Lengths of the word beginnings that are tried as terms; a whole word also ends with a space.
 STEMS = range(4, 13)
 
 
 def fold(text: str) -> str:
-    """The text as it is matched: folded, and with a space before each word and at the end."""
-    return f" {text.lower().translate(_FOLD)} "
+    """The text as it is matched: folded, with one space before each word and at the end."""
+    folded = text if text.isascii() else unicodedata.normalize("NFKC", text)
+    return f" {' '.join(folded.lower().translate(_FOLD).split())} "
 
 
 @dataclass(frozen=True)
@@ -46,30 +56,29 @@ class Lexicon:
     """Terms (folded; a leading space ties them to a word's start) with weights, and exception phrases."""
 
     weights: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
 
     def automaton(self) -> ahocorasick.Automaton:
         machine = ahocorasick.Automaton()
         for term, weight in self.weights.items():
             machine.add_word(term, (term, weight))
         for phrase in self.exceptions:
-            machine.add_word(fold(phrase).rstrip(), (fold(phrase).rstrip(), None))
+            machine.add_word(fold(phrase), (fold(phrase), None))
         machine.make_automaton()
         return machine
 
 
-def _hits(machine: ahocorasick.Automaton, text: str | None) -> tuple[list[tuple[str, float]], int]:
-    """Terms found outside exception phrases with their weights, one for each place, and the words of the text."""
-    if not text:
-        return [], 0
-    folded = fold(text)
+def _hits(machine: ahocorasick.Automaton, folded: str) -> list[tuple[int, str, float]]:
+    """Place, term and weight of the terms found in a folded text outside exception phrases, the heaviest one for each place."""
     found = [(end - len(term) + 1, end, term, weight) for end, (term, weight) in machine.iter(folded)] if len(machine) else []
-    spared = [(a, b) for a, b, _, weight in found if weight is None]
     best: dict[int, tuple[str, float]] = {}
-    for a, b, term, weight in found:
-        if weight is not None and not any(x <= a and b <= y for x, y in spared):
-            best[a] = max(best.get(a, (term, weight)), (term, weight), key=lambda hit: (hit[1], hit[0]))
-    return list(best.values()), folded.count(" ")
+    spared = -1  # The furthest end of the exception phrases that begin up to here.
+    for start, end, term, weight in sorted(found, key=lambda hit: (hit[0], hit[3] is not None)):
+        if weight is None:
+            spared = max(spared, end)
+        elif end > spared:
+            best[start] = max(best.get(start, (term, weight)), (term, weight), key=lambda hit: (hit[1], hit[0]))
+    return [(start, *hit) for start, hit in best.items()]
 
 
 def _stems(text: str) -> dict[str, int]:
@@ -125,34 +134,46 @@ def _longest(counts: dict[str, int]) -> list[str]:
     return sorted(kept)
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, *, sample: int = 6000, support: int = 5,
-                least_odds: float = 4.0, most_terms: int = 5000) -> Lexicon:
+def _phrases(machine: ahocorasick.Automaton, text: str) -> dict[str, int]:
+    """Terms of a text, and each one's word together with the word before and with the one after it.
+
+    The empty term stands for every text, so that texts are counted too.
+    """
+    folded, found = fold(text), {"": 0}
+    for start, term, _ in _hits(machine, folded):
+        end = folded.index(" ", start + 1)
+        found[term] = 0
+        for a, b in ((folded.rfind(" ", 0, max(start, 0)), end), (start, folded.find(" ", end + 1))):
+            if 0 <= a < b:
+                found[folded[a:b + 1]] = 0
+    return found
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, *, sample: int = 6000, support: int = 5, least_odds: float = 4.0) -> Lexicon:
     """Learn a lexicon from docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    A term needs `support` toxic texts, followed by as many different words, and log-odds of `least_odds`.
-    Candidate terms come from at most `sample` toxic and as many clean labelled texts, chosen by a hash of
-    their id. Weights are log-odds over all labelled texts. Without toxic labels the lexicon is empty.
+    All is learned from at most `sample` toxic and as many clean labelled texts, chosen by a hash of their id,
+    so only their ids are sent to all tasks and only their texts are stored. A term needs `support` toxic texts, followed
+    by as many different words, and log-odds of `least_odds`, which become its weight. An exception phrase needs `support` clean texts and at most one toxic text for fifty clean ones. Rows without a text or
+    with another label are left out. Without toxic labels the lexicon is empty.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    docs = docs.select("doc_id", "text").where("text is not null")
     picked = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
-    chosen = docs.join(picked[0].unionByName(picked[1]), "doc_id")
-    sizes = {r["toxic"]: r["n"] for r in picked[0].unionByName(picked[1]).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    chosen = written(chosen.select("text", "toxic"), new_folder(docs.sparkSession, "lexicon"), "labelled")
+    sizes = dict(chosen.groupBy("toxic").count().collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    # The limit keeps what reaches the driver bounded; rows come in order of their odds.
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5)
     various = F.least(F.greatest(F.col("toxic") / 3, F.lit(support)), F.lit(16))
     likely = (_counted(chosen, _stems)
               .where((F.col("toxic") >= max(support, n_toxic // 200)) & (F.col("contexts") >= various)
-                     & (ratio >= math.exp(least_odds) * (n_toxic + 1) / (n_clean + 1)))
-              .orderBy(F.desc(ratio), "term").limit(20 * most_terms).collect())
+                     & (ratio >= math.exp(least_odds) * (n_toxic + 1) / (n_clean + 1))).collect())
     terms = _longest({r["term"]: r["toxic"] for r in likely})
-    machine = Lexicon(dict.fromkeys(terms, 1.0), ()).automaton()
-    counts = _counted(docs.join(labels, "doc_id"), lambda text: {"": 0} | {t: 0 for t, _ in _hits(machine, text)[0]}).collect()
-    totals = next(((r["toxic"], r["clean"]) for r in counts if not r["term"]), (0, 0))
-    weighed = {r["term"]: _odds(r["toxic"], r["clean"], *totals) for r in counts if r["term"]}
-    best = sorted((t for t, w in weighed.items() if w >= least_odds), key=lambda t: (-weighed[t], t))
-    return Lexicon({t: weighed[t] for t in best[:most_terms]})
+    machine = Lexicon(dict.fromkeys(terms, 1.0)).automaton()
+    counts = {r["term"]: (r["toxic"], r["clean"]) for r in _counted(chosen, lambda text: _phrases(machine, text)).collect()}
+    weights = {t: _odds(*counts[t], n_toxic, n_clean) for t in terms if t in counts}
+    spared = [t.strip() for t, (toxic, clean) in counts.items() if t not in weights and clean >= support and 50 * toxic <= clean and t]
+    return Lexicon({t: w for t, w in weights.items() if w >= least_odds}, tuple(sorted(spared)))
 
 
 def toxicity_of(text: str | Column, lexicon: Lexicon) -> Column:
@@ -167,9 +188,10 @@ def toxicity_of(text: str | Column, lexicon: Lexicon) -> Column:
         for texts in batches:
             scores, terms = np.zeros(len(texts)), []
             for i, text in enumerate(texts):
-                hits, n_words = _hits(machine, text.as_py())
-                scores[i] = -math.expm1(-sum(w for _, w in hits) / (1 + math.log1p(n_words / 100)))
-                terms.append(sorted({t.strip() for t, _ in hits}))
+                folded = fold(text.as_py() or "")
+                hits = _hits(machine, folded)
+                scores[i] = -math.expm1(-sum(w for _, _, w in hits) / (1 + math.log1p(folded.count(" ") / 100)))
+                terms.append(sorted({t.strip() for _, t, _ in hits}))
             yield pa.StructArray.from_arrays([pa.array(scores), pa.array(terms, pa.list_(pa.string()))], ["score", "terms"])
 
     return score.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

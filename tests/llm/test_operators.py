@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -121,10 +122,27 @@ def test_quality_measures_equal_brute_force(spark):
 
 
 def test_toxicity_sees_through_disguise_and_spares_exceptions(spark):
-    lexicon = Lexicon({" moron ": 6.0, " trash": 5.0})
-    texts = ["you M0R0N", "you mоrоn", "a trash can", "what trash", "oxymoron", "", None]
-    found = [r.f.score >= 0.3 for r in _docs(spark, texts).orderBy("doc_id").select(toxicity_of("text", lexicon).alias("f")).collect()]
-    assert found == [True, True, False, True, False, False, False]
+    lexicon = Lexicon({" moron ": 6.0, " trash": 5.0}, ("trash can",))
+    toxic = ["you M0R0N", "you mоrоn", "what trash", "“moron”", "ｍｏｒｏｎ!", "mo\u200bron", "you moron…", "—moron—"]
+    clean = ["a trash can", "Trash  can.", "oxymoron", "", None]
+    found = [r.f.score >= 0.3 for r in _docs(spark, toxic + clean).orderBy("doc_id").select(toxicity_of("text", lexicon).alias("f")).collect()]
+    assert found == [True] * len(toxic) + [False] * len(clean)
+
+
+def test_terms_equal_a_search_for_each_term(spark):
+    terms, phrases = {" ab": 1.0, " abc ": 2.5, " ca": 0.5, " b ": 1.5}, ("abc b", "ca ab", "b b")
+    texts = [" ".join(random.Random(i).choice(["ab", "abc", "b", "ca", "cab", "x"]) for _ in range(i)) for i in range(60)]
+    lexicon = Lexicon(terms, phrases)
+    got = _docs(spark, texts).orderBy("doc_id").select(toxicity_of("text", lexicon).alias("f")).collect()
+    for text, row in zip(texts, got):
+        folded, best = f" {text} ", {}
+        spared = [(i, i + len(p) + 2) for p in phrases for i in range(len(folded)) if folded.startswith(f" {p} ", i)]
+        for term, weight in terms.items():
+            for i in range(len(folded)):
+                if folded.startswith(term, i) and not any(a <= i and i + len(term) <= b for a, b in spared):
+                    best[i] = max(best.get(i, 0), weight)
+        want = 1 - math.exp(-sum(best.values()) / (1 + math.log1p(folded.count(" ") / 100)))
+        assert row.f.score == pytest.approx(want)
 
 
 def test_lexicon_is_learned_from_labels(spark):
@@ -132,6 +150,15 @@ def test_lexicon_is_learned_from_labels(spark):
     docs, labels = _docs(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     assert [t.strip() for t in fit_lexicon(docs, labels).weights] == ["blarg"]
     assert not fit_lexicon(docs, labels.where("toxic = 0")).weights
+    assert not fit_lexicon(docs.limit(0), labels).weights
+
+
+def test_exceptions_are_learned_from_clean_texts(spark):
+    # 300 toxic texts with an insult, and 900 clean ones, of which a few name a harmless thing by the same word.
+    texts = [" ".join(_prose(i, 30) + (["blarg"] if i < 300 else ["blarg", "bin"] if i < 306 else []) + _prose(i + 5000, 20)) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(1200)], "doc_id long, toxic int")
+    lexicon = fit_lexicon(_docs(spark, texts), labels, least_odds=3.0)
+    assert [t.strip() for t in lexicon.weights] == ["blarg"] and lexicon.exceptions == ("blarg bin",)
 
 
 def test_pieces_round_trip(spark):
