@@ -112,11 +112,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     encoded = written(encode_tokens(docs, *tokenizers), store, "encoded")
     pairs = written(pair_counts(encoded, *tokenizers), store, "pairs")
     aligned = align_tokens(encoded, pairs, *tokenizers, key="row")
-    groups = F.transform("groups", lambda g: F.concat_ws("|", F.concat_ws(",", g.a.cast("array<string>")),
-                                                         F.concat_ws(",", g.b.cast("array<string>"))))
-    digest = F.when(F.size("groups") > 0, F.sha2(F.concat_ws(";", groups).cast("binary"), 256)).otherwise("")
-    return aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
-                         digest.alias("groups_sha256"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,39 +8,37 @@ overlap is counted in each batch and summed by Spark. Then each document's overl
 
 from __future__ import annotations
 
-import hashlib
-import os
-from collections.abc import Callable, Iterable, Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from costlens.llm import words as W
 from costlens.llm.workspace import new_folder, written
 
 #: Bytes of text encoded at once, and tokens aligned at once; a longer text is worked on alone.
-ENCODED_BYTES, ALIGNED_TOKENS = 1 << 20, 1 << 19
+ENCODED_BYTES, ALIGNED_TOKENS = 1 << 19, 1 << 18
 #: Pairs of tokens, the most frequent ones, whose counts every task holds (16 bytes each). Others are joined.
 HELD_PAIRS = 1 << 20
 
-LINKS = "struct<a: array<int>, b: array<int>, times: array<long>>"
-RESULTS = {"n_a": "long", "n_b": "long", "groups": "array<struct<a: array<int>, b: array<int>>>", "n_links": "long",
-           "n_best": "long", "count_sum": "long"}
+RESULTS = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "n_links": "long", "n_best": "long", "count_sum": "long"}
+#: How byte-level tokenizers cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer as its file's bytes, how to encode texts with it, and the bytes of each token id."""
+    """A tokenizer: the bytes of each token id, and what makes a function that encodes texts with a space in front."""
 
-    model: bytes
-    load: Callable[[bytes], Callable[[list[str]], list[list[int]]]]
     tokens: list[bytes]
+    load: Callable[[], Callable[[list[str]], list[list[int]]]]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,27 +48,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
-def _load_byte_level(model: bytes) -> Callable[[list[str]], list[list[int]]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core.
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.encode_special_tokens = True
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-
-
-def _load_pieces(model: bytes) -> Callable[[list[str]], list[list[int]]]:
-    processor = SentencePieceProcessor(model_proto=model)
-    return lambda texts: processor.encode(texts, num_threads=1)
+def byte_level_encoder(path: str) -> Encoder:
+    """Read a byte-level tokenizer's .json file whose ids follow its merges; special tokens in texts are plain text."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters, special = _byte_letters(), {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    merged = [ranks[bytes(letters[c] for c in (m if isinstance(m, str) else "".join(m)) if c != " ")] for m in content["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this tokenizer don't follow its merges")
+    tokens = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in special.items()}
 
+    def load() -> Callable[[list[str]], list[list[int]]]:
+        encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [encoding.encode_ordinary(f" {text}") for text in texts]
 
-def byte_level_encoder(path: str) -> Encoder:
-    """Read a byte-level tokenizer's .json file. Texts get a space in front; special tokens in them are plain text."""
-    with open(path, "rb") as file:
-        model = file.read()
-    vocabulary, letters = Tokenizer.from_buffer(model).get_vocab(with_added_tokens=True), _byte_letters()
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return Encoder(model, _load_byte_level, tokens)
+    return Encoder([tokens.get(i, b"") for i in range(max(tokens) + 1)], load)
 
 
 def piece_encoder(path: str) -> Encoder:
@@ -78,9 +71,14 @@ def piece_encoder(path: str) -> Encoder:
     with open(path, "rb") as file:
         model = file.read()
     pieces = SentencePieceProcessor(model_proto=model)
-    return Encoder(model, _load_pieces, [
-        bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
-        for i in range(pieces.get_piece_size())])
+    tokens = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
+              for i in range(pieces.get_piece_size())]
+
+    def load() -> Callable[[list[str]], list[list[int]]]:
+        processor = SentencePieceProcessor(model_proto=model)
+        return lambda texts: processor.encode(texts, num_threads=1)
+
+    return Encoder(tokens, load)
 
 
 def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text") -> DataFrame:
@@ -90,7 +88,7 @@ def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text"
     """
     @F.arrow_udf("struct<a: array<int>, b: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoders = [(e.load(e.model), pa.array(e.tokens, pa.binary())) for e in (a, b)]
+        encoders = [(e.load(), pa.array(e.tokens, pa.binary())) for e in (a, b)]
         for texts in batches:
             parts = [_encoded(pc.fill_null(texts.slice(i, j - i), ""), encoders) for i, j in W.slices(texts, ENCODED_BYTES)]
             yield pa.concat_arrays([pa.array([], parts[0].type), *parts]) if parts else pa.array([], pa.struct([]))
@@ -190,8 +188,8 @@ def align_tokens(encoded: DataFrame, counts: DataFrame, a: Encoder, b: Encoder,
     """Align the two tokenizers on every document and rate its overlaps by the corpus-wide counts.
 
     `encoded` and `counts` are stored tables of `encode_tokens` and `pair_counts`; the long column `key` is unique.
-    Replaces the ids by n_a and n_b (tokens), groups (ids of both between bytes where both end a token), n_links (pairs
-    of tokens that share a byte), n_best (links whose pair is the most frequent of its `b` id, ties included) and
+    Replaces the ids by n_a and n_b (tokens), n_groups and groups (between bytes where both end a token, their ids
+    as text: those of a, a bar, those of b; commas part ids and semicolons groups), n_links (pairs of tokens that share a byte), n_best (links whose pair is the most frequent of its `b` id, ties included) and
     count_sum (over the links). Every task holds the counts of pairs that make up at least one in `held_pairs`
     of all links, so no more than that; the links of rarer pairs are joined with their counts.
     """
@@ -218,7 +216,9 @@ def align_tokens(encoded: DataFrame, counts: DataFrame, a: Encoder, b: Encoder,
                 ends_of = {k: ends[k].is_valid().to_numpy() for k in "ab"}
                 together = ends_of["a"] & ends_of["b"]
                 group = np.cumsum(together) - together
-                groups = [_lists(group[ends_of[k]], together.sum(), ends[k].drop_null()) for k in "ab"]
+                groups = pc.binary_join_element_wise(*(pc.binary_join(_lists(
+                    group[ends_of[k]], together.sum(), pc.cast(ends[k].drop_null(), pa.string())), ",") for k in "ab"), "|")
+                groups = _lists(document[together], n, groups)
                 links = _links(ends, "document")
                 count, times = shared.value.find(links), links["times"].to_numpy()
                 ids = {k: links[k].to_numpy() for k in ("document", "b")}
@@ -228,7 +228,7 @@ def align_tokens(encoded: DataFrame, counts: DataFrame, a: Encoder, b: Encoder,
                 np.add.at(exact, ids["document"], times * count)
                 yield pa.RecordBatch.from_arrays(
                     [*map(part.column, names), *(pa.array(np.bincount(document[ends_of[k]], minlength=n)) for k in "ab"),
-                     _lists(document[together], n, pa.StructArray.from_arrays(groups, ["a", "b"])), *map(pa.array, [*sums, exact])],
+                     pa.array(np.bincount(document[together], minlength=n)), pc.binary_join(groups, ";"), *map(pa.array, [*sums, exact])],
                     [*names, *RESULTS])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,9 +123,10 @@ def test_alignment_equals_brute_force(spark, tokenizers, held_pairs):
     assert len(got) == len(texts) and {r.document for r in got} == {"x"}
     for r in got:
         a, b, links = want[r.row]
-        assert ([i for g in r.groups for i in g.a], [i for g in r.groups for i in g.b]) == (a, b)
-        assert all(b"".join(first.tokens[i] for i in g.a) == b"".join(second.tokens[i] for i in g.b) for g in r.groups)
-        assert (r.n_a, r.n_b, r.n_links, len(r.groups)) == (len(a), len(b), len(links), len(a) + len(b) - len(links))
+        groups = [[[int(i) for i in ids.split(",")] for ids in group.split("|")] for group in r.groups.split(";") if group]
+        assert tuple([i for group in groups for i in group[k]] for k in (0, 1)) == (a, b)
+        assert all(b"".join(first.tokens[i] for i in g[0]) == b"".join(second.tokens[i] for i in g[1]) for g in groups)
+        assert r.n_groups == len(groups) and (r.n_a, r.n_b, r.n_links, len(groups)) == (len(a), len(b), len(links), len(a) + len(b) - len(links))
         assert (r.n_best, r.count_sum) == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
     none = encode_tokens(docs.limit(0), first, second)
     assert align_tokens(none, pair_counts(none, first, second), first, second, key="row").count() == 0
