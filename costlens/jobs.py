@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens.functions.variants import allow_repeated_keys
 from costlens.operators.upsert import VersionedTable
 from costlens.plans import access as _access
 from costlens.plans import activity as _activity
 from costlens.plans import billing as _billing
 from costlens.plans import checks as _checks
 from costlens.plans import costs as _costs
+from costlens.plans import free_json as _free_json
 from costlens.plans import mart as _mart
 from costlens.plans import params as _params
 from costlens.plans import rates as _rates
@@ -367,6 +369,18 @@ def session_client_environment(spark: SparkSession, base_dir: str) -> DataFrame:
     return _security.session_client_environment(_model(spark, base_dir).log.sessions)
 
 
+def session_environment_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client environment of each session as typed columns, so that versions compare as numbers."""
+    allow_repeated_keys(spark)
+    return _free_json.session_environment_typed(_model(spark, base_dir).log.sessions)
+
+
+def json_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field in the free-form JSON of the logs, to notice when the source changes its format."""
+    log = UsageLog(spark, base_dir)
+    return _free_json.json_field_inventory({t: spark.read.parquet(log.path(t)) for t in _free_json.JSON_COLUMNS})
+
+
 # Sources ---------------------------------------------------------------------
 
 def source_scan_query_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,11 +431,3 @@ def warehouse_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored warehouse snapshot with the exported listing; return it as stored."""
     listing = spark.read.parquet(UsageLog(spark, base_dir).path("catalog_warehouses"))
     return _replace_stored(warehouse_listing(listing), "warehouse-snapshot", base_dir)
-
-
-def watermark_advance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load state after loading the staged statements: one row per source."""
-    from costlens.operators.upsert import initial_watermark
-    from costlens.operators.upsert import watermark_advance as advance
-    m = _model(spark, base_dir)
-    return advance(initial_watermark(spark), m.staged_queries, "end_time")

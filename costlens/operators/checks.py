@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 
 def null_counts(df: DataFrame, model: str, cols: Sequence[str]) -> DataFrame:
-    """One row per column: ``(model, column_name, null_count)``, from one pass."""
+    """One row per column: ``(model, column_name, null_rows)``, from one pass."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
     pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(cols))
-    return agg.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, null_count)").select(
-        F.lit(model).alias("model"), "column_name", F.col("null_count").cast("long"))
+    return agg.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, null_rows)").select(
+        F.lit(model).alias("model"), "column_name", F.col("null_rows").cast("long"))
 
 
 def repeated_values(df: DataFrame, model: str, col: str) -> DataFrame:

@@ -10,8 +10,7 @@ from costlens.plans.fact import FACT_COLUMNS
 
 # Columns that may hold NULL; every other output column is asserted non-NULL.
 NULLABLE = {
-    "dim_access_history": {"user_name", "direct_objects_accessed", "base_objects_accessed",
-                           "objects_modified"},
+    "dim_access_history": {"user_name"},
     "dim_database": {"deleted"},
     "dim_login_history": {"related_event_id"},
     "dim_sessions": {"login_event_id", "client_application_version", "client_application_id",

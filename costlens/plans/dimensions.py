@@ -53,6 +53,14 @@ def dim_access_history(staged_access: DataFrame, staged_queries: DataFrame,
                        "base_objects_accessed", "objects_modified"], run_ts)
 
 
+def _known_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: a catalogued member, the newest, before one that only statements name.
+
+    Names can become equal once blanks are filled and outer spaces are gone.
+    """
+    return first_per_key(rows, keys, [F.col("_known").desc()]).drop("_known")
+
+
 def dim_database(catalog: DataFrame, staged_queries: DataFrame, run_ts: dt.datetime) -> DataFrame:
     cat = latest_per_key(catalog, ["database_name"], "last_altered")
     obs = staged_queries.select(C.trimmed_or_na("database_name").alias("_obs")).distinct()
@@ -61,8 +69,9 @@ def dim_database(catalog: DataFrame, staged_queries: DataFrame, run_ts: dt.datet
         first_non_blank(F.trim(cat["database_name"]), "_obs").alias("database_name"),
         na("database_owner").alias("database_owner"), na("is_transient").alias("is_transient"),
         na("comment").alias("comment"), missing_ts("created").alias("created"),
-        missing_ts("last_altered").alias("last_altered"), missing_ts("deleted").alias("deleted"))
-    rows = rows.dropDuplicates(["database_name"])
+        missing_ts("last_altered").alias("last_altered"), missing_ts("deleted").alias("deleted"),
+        F.struct(cat["database_name"].isNotNull(), "created", "database_owner").alias("_known"))
+    rows = _known_first(rows, ["database_name"])
     return with_audit(rows, "database_id", ["database_name"], rows.columns, run_ts)
 
 
@@ -109,8 +118,9 @@ def dim_roles(catalog: DataFrame, staged_queries: DataFrame, run_ts: dt.datetime
     j = cat.join(obs, cat["name"] == obs["_obs"], "full")
     rows = j.select(missing_ts("created_on").alias("created_on"), missing_ts("deleted_on").alias("deleted_on"),
                     first_non_blank(cat["name"], "_obs").alias("name"),
-                    na("comment").alias("comment"), na("owner").alias("owner"))
-    rows = rows.dropDuplicates(["name"])
+                    na("comment").alias("comment"), na("owner").alias("owner"),
+                    F.struct(cat["name"].isNotNull(), "created_on", "owner").alias("_known"))
+    rows = _known_first(rows, ["name"])
     return with_audit(rows, "roles_id", ["name"], rows.columns, run_ts)
 
 
@@ -201,8 +211,9 @@ def dim_tags(catalog: DataFrame, staged_queries: DataFrame, run_ts: dt.datetime)
         first_non_blank(cat["tag_database"], "_db").alias("tag_database"),
         na("tag_owner").alias("tag_owner"), na("tag_comment").alias("tag_comment"),
         missing_ts("created").alias("created"), missing_ts("last_altered").alias("last_altered"),
-        missing_ts("deleted").alias("deleted"), na("allowed_values").alias("allowed_values"))
-    rows = rows.dropDuplicates(["tag_name", "tag_database", "tag_schema"])
+        missing_ts("deleted").alias("deleted"), na("allowed_values").alias("allowed_values"),
+        F.struct(cat["tag_name"].isNotNull(), "created", "tag_owner").alias("_known"))
+    rows = _known_first(rows, ["tag_name", "tag_database", "tag_schema"])
     return with_audit(rows, "tags_id", ["tag_name", "tag_database", "tag_schema"], rows.columns, run_ts)
 
 

@@ -215,34 +215,6 @@ SELECT {_k("session_id")} AS combined_session_id, *,
        (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
 FROM j"""
 
-DIM_TAGS_SQL = f"""WITH {_STAGED}, {_RUN_TS},
-obs AS (
-    SELECT DISTINCT coalesce({_nb("query_tag")}, 'N/A') AS tag_name,
-           coalesce({_nb("schema_name")}, 'N/A') AS tag_schema,
-           coalesce({_nb("database_name")}, 'N/A') AS tag_database
-    FROM staged
-)
-SELECT {_k("tag_name", "tag_database", "tag_schema")} AS tags_id, tag_name, tag_schema, tag_database,
-       'N/A' AS tag_owner, 'N/A' AS tag_comment, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created,
-       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS last_altered, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted,
-       'N/A' AS allowed_values, (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
-FROM obs"""
-
-DIM_ROLES_SQL = f"""WITH {_STAGED}, {_RUN_TS},
-obs AS (SELECT DISTINCT coalesce({_nb("role_name")}, 'N/A') AS name FROM staged)
-SELECT {_k("name")} AS roles_id, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created_on,
-       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted_on, name, 'N/A' AS comment, 'N/A' AS owner,
-       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
-FROM obs"""
-
-DIM_DATABASE_SQL = f"""WITH {_STAGED}, {_RUN_TS},
-obs AS (SELECT DISTINCT {_TRIM_NA.format(c="database_name")} AS database_name FROM staged)
-SELECT {_k("database_name")} AS database_id, database_name, 'N/A' AS database_owner, 'N/A' AS is_transient,
-       'N/A' AS comment, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS created,
-       TIMESTAMPTZ '1901-01-01 00:00:00+00' AS last_altered, TIMESTAMPTZ '1901-01-01 00:00:00+00' AS deleted,
-       (SELECT ts FROM run_ts) AS createdts, (SELECT ts FROM run_ts) AS updateddts
-FROM obs"""
-
 DIM_LOGIN_HISTORY_SQL = f"""WITH {_RUN_TS},
 obs AS (SELECT login_event_id AS eid, min(user_name) AS s_user FROM sessions
         WHERE login_event_id IS NOT NULL GROUP BY 1),
@@ -547,31 +519,6 @@ WHERE len(bad_columns) > 0"""
 
 LOAD_ERROR_CODES_SQL = "SELECT error_type, error_code, description FROM error_codes"
 
-_DIM_SQL = {
-    "dim_access_history": DIM_ACCESS_HISTORY_SQL, "dim_database": DIM_DATABASE_SQL, "dim_error": DIM_ERROR_SQL,
-    "dim_login_history": DIM_LOGIN_HISTORY_SQL, "dim_roles": DIM_ROLES_SQL, "dim_schema": DIM_SCHEMA_SQL,
-    "dim_sessions": DIM_SESSIONS_SQL, "dim_table": DIM_TABLE_SQL, "dim_tags": DIM_TAGS_SQL,
-    "dim_users": DIM_USERS_SQL, "dim_warehouse": DIM_WAREHOUSE_SQL,
-}
-
-_RELATIONSHIPS = [
-    ("access_history_id", "dim_access_history", "access_history_id"), ("query_id", "dim_access_history", "query_id"),
-    ("login_history_id", "dim_login_history", "login_history_id"),
-    ("combined_session_id", "dim_sessions", "combined_session_id"), ("database_id", "dim_database", "database_id"),
-    ("error_id", "dim_error", "error_id"), ("roles_id", "dim_roles", "roles_id"), ("schema_id", "dim_schema", "schema_id"),
-    ("tags_id", "dim_tags", "tags_id"), ("combined_users_id", "dim_users", "combined_users_id"),
-    ("combined_warehouse_id", "dim_warehouse", "combined_warehouse_id"), ("table_id", "dim_table", "table_id"),
-]
-
-
-_UNIQUE = [("dim_access_history", "access_history_id"), ("dim_access_history", "query_id"),
-           ("dim_database", "database_id"), ("dim_error", "error_id"), ("dim_error", "error_code"),
-           ("dim_login_history", "event_id"), ("dim_roles", "roles_id"), ("dim_schema", "schema_id"),
-           ("dim_sessions", "combined_session_id"), ("dim_sessions", "session_id"), ("dim_table", "table_id"),
-           ("dim_tags", "tags_id"), ("dim_users", "combined_users_id"), ("dim_warehouse", "combined_warehouse_id"),
-           ("dim_warehouse", "uuid")]
-
-
 # A single-quoted string with doubled quotes inside, as a DuckDB string literal.
 _SQL_STRING_PATTERN = "'''(?:[^'']|'''')*'''"
 
@@ -632,9 +579,6 @@ BY_QUERY: dict[str, str] = {
     "dim_schema": DIM_SCHEMA_SQL,
     "dim_table": DIM_TABLE_SQL,
     "dim_sessions": DIM_SESSIONS_SQL,
-    "dim_tags": DIM_TAGS_SQL,
-    "dim_roles": DIM_ROLES_SQL,
-    "dim_database": DIM_DATABASE_SQL,
     "dim_login_history": DIM_LOGIN_HISTORY_SQL,
     "dim_warehouse": DIM_WAREHOUSE_SQL,
     "dim_access_history": DIM_ACCESS_HISTORY_SQL,
