@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,27 +87,37 @@ def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text"
 
     A text that is NULL or empty, or that one of the tokenizers doesn't give back byte for byte, has no tokens.
     """
-    @F.arrow_udf("struct<a: array<int>, b: array<int>>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    others = [f for f in docs.schema if f.name != text]
+    names = [f.name for f in others]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = [(e.load(), pa.array(e.tokens, pa.binary())) for e in (a, b)]
-        for texts in batches:
-            parts = [_encoded(pc.fill_null(texts.slice(i, j - i), ""), encoders) for i, j in W.slices(texts, ENCODED_BYTES)]
-            yield pa.concat_arrays([pa.array([], parts[0].type), *parts]) if parts else pa.array([], pa.struct([]))
+        for batch in batches:
+            for start, stop in W.slices(batch.column(text), ENCODED_BYTES):
+                part = batch.slice(start, stop - start)
+                ids = _encoded(pc.fill_null(part.column(text), ""), encoders)
+                yield pa.RecordBatch.from_arrays([*map(part.column, names), *ids], [*names, "a", "b"])
 
-    ids = encode.asNondeterministic()(F.col(text).cast("string"))
-    return docs.select(*(c for c in docs.columns if c != text), ids.alias("ids")).select("*", "ids.*").drop("ids")
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["a array<int>", "b array<int>"]
+    return docs.withColumn(text, F.col(text).cast("string")).mapInArrow(encode, ", ".join(schema))
 
 
-def _encoded(texts: pa.Array, encoders: list[tuple[Callable[[list[str]], list[list[int]]], pa.Array]]) -> pa.StructArray:
+def _encoded(texts: pa.Array, encoders: list[tuple[Callable[[list[str]], list[list[int]]], pa.Array]]) -> list[pa.ListArray]:
     """Token ids of each text by both tokenizers; none, where the bytes of either aren't a space and the text."""
-    whole, found = pc.not_equal(texts, ""), []
+    whole, found, strings = pc.not_equal(texts, ""), [], texts.to_pylist()
     spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
     for encode, tokens in encoders:
-        ids = pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        ids = _id_lists(encode(strings))
         whole = pc.and_(whole, pc.equal(pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b""), spaced))
         found.append(ids)
-    kept = [_lists(pc.list_parent_indices(ids).to_numpy(), len(ids), pc.list_flatten(ids), whole) for ids in found]
-    return pa.StructArray.from_arrays(kept, ["a", "b"])
+    if pc.all(whole).as_py():
+        return found
+    return [_lists(pc.list_parent_indices(ids).to_numpy(), len(ids), pc.list_flatten(ids), whole) for ids in found]
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])))
 
 
 def _lists(part: np.ndarray, n: int, values: pa.Array | pa.ChunkedArray, kept: pa.Array | None = None) -> pa.ListArray:
@@ -128,18 +139,20 @@ def _batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _ends(ids: pa.ListArray, sizes: pa.Array, name: str) -> pa.Table:
-    """Each token with its document and the byte of it where the token ends."""
+    """Each token with the place where it ends: its document in the upper half of a number, the byte of it in the lower."""
     document, token = pc.list_parent_indices(ids), pc.list_flatten(ids)
     total = pc.cumulative_sum(sizes.take(token))
     before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(pc.subtract(ids.offsets, ids.offsets[0]))
-    return pa.table({"document": document, "end": pc.subtract(total, before.take(document)), name: token})
+    start = pc.subtract(pc.shift_left(pa.array(np.arange(len(ids))), 32), before.slice(0, len(ids)))
+    return pa.table({"end": pc.add(total, start.take(document)), name: token})
 
 
 def _stretches(batch: pa.RecordBatch, sizes: list[pa.Array]) -> pa.Table:
     """The documents' bytes cut wherever a token ends: a row for each end, with the tokens that end there."""
     a, b = (_ends(batch.column(name), size, name) for name, size in zip("ab", sizes))
-    ends = a.join(b, ["document", "end"], join_type="full outer", use_threads=False)
-    return ends.sort_by([("document", "ascending"), ("end", "ascending")]).combine_chunks()
+    ends = a.join(b, "end", join_type="full outer", use_threads=False).combine_chunks()
+    ends = ends.take(pc.array_sort_indices(ends["end"].chunk(0))) if len(ends) else ends
+    return ends.append_column("document", pc.shift_right(ends["end"], 32)).combine_chunks()
 
 
 def _links(ends: pa.Table, *by: str) -> pa.Table:
