@@ -83,7 +83,9 @@ def piece_encoder(path: str) -> Encoder:
 
 
 def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text") -> DataFrame:
-    """Replace each whole text by its token ids, the array columns a and b; all other columns stay.
+    """Replace each whole text by its token ids, the columns a and b; all other columns stay.
+
+    The ids are stored as 32-bit numbers one after the other, which costs far less than arrays.
 
     A text that is NULL or empty, or that one of the tokenizers doesn't give back byte for byte, has no tokens.
     """
@@ -96,9 +98,9 @@ def encode_tokens(docs: DataFrame, a: Encoder, b: Encoder, *, text: str = "text"
             for start, stop in W.slices(batch.column(text), ENCODED_BYTES):
                 part = batch.slice(start, stop - start)
                 ids = _encoded(pc.fill_null(part.column(text), ""), encoders)
-                yield pa.RecordBatch.from_arrays([*map(part.column, names), *ids], [*names, "a", "b"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, names), *map(_packed, ids)], [*names, "a", "b"])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["a array<int>", "b array<int>"]
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["a binary", "b binary"]
     return docs.withColumn(text, F.col(text).cast("string")).mapInArrow(encode, ", ".join(schema))
 
 
@@ -129,12 +131,23 @@ def _lists(part: np.ndarray, n: int, values: pa.Array | pa.ChunkedArray, kept: p
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(part, np.arange(n + 1)), pa.int32()), values)
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    """Lists of ids as the bytes of their numbers."""
+    offsets = np.frombuffer(ids.buffers()[1], np.int32)[:len(ids) + 1] * 4
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), ids.values.buffers()[1]])
+
+
+def _unpacked(data: pa.Array) -> pa.ListArray:
+    offsets, values = W.text_bytes(data)
+    return pa.ListArray.from_arrays(pa.array(offsets // 4, pa.int32()), pa.array(values.view(np.int32)))
+
+
 def _batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with a bounded number of tokens, or one row."""
-    ends, start = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy()), 0
+    ends, start = np.cumsum(pc.binary_length(batch.column("a")).to_numpy()) // 4, 0
     while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + ALIGNED_TOKENS, "right")))
-        yield pa.RecordBatch.from_arrays([pa.concat_arrays([c.slice(start, stop - start)]) for c in batch.columns], schema=batch.schema)
+        yield batch.slice(start, stop - start)
         start = stop
 
 
@@ -142,14 +155,14 @@ def _ends(ids: pa.ListArray, sizes: pa.Array, name: str) -> pa.Table:
     """Each token with the place where it ends: its document in the upper half of a number, the byte of it in the lower."""
     document, token = pc.list_parent_indices(ids), pc.list_flatten(ids)
     total = pc.cumulative_sum(sizes.take(token))
-    before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(pc.subtract(ids.offsets, ids.offsets[0]))
+    before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(ids.offsets)
     start = pc.subtract(pc.shift_left(pa.array(np.arange(len(ids))), 32), before.slice(0, len(ids)))
     return pa.table({"end": pc.add(total, start.take(document)), name: token})
 
 
 def _stretches(batch: pa.RecordBatch, sizes: list[pa.Array]) -> pa.Table:
     """The documents' bytes cut wherever a token ends: a row for each end, with the tokens that end there."""
-    a, b = (_ends(batch.column(name), size, name) for name, size in zip("ab", sizes))
+    a, b = (_ends(_unpacked(batch.column(name)), size, name) for name, size in zip("ab", sizes))
     ends = a.join(b, "end", join_type="full outer", use_threads=False).combine_chunks()
     ends = ends.take(pc.array_sort_indices(ends["end"].chunk(0))) if len(ends) else ends
     return ends.append_column("document", pc.shift_right(ends["end"], 32)).combine_chunks()
