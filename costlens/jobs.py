@@ -335,6 +335,22 @@ def dropped_tables_still_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return _access.dropped_tables_still_read(m.log.catalog_tables, m.accessed_objects, m.staged_queries)
 
 
+def table_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who is hit if a table changes: the tables built from it and everyone who reads any of them."""
+    return _access.table_change_impact(_model(spark, base_dir).log.access_history)
+
+
+def ownership_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who owns what, to find objects whose owning role was dropped, is unknown or was never set."""
+    log = _model(spark, base_dir).log
+    return _access.ownership_by_role({name: log.table(name) for name in (*[n for _, n, _, _ in _access.OWNED], "catalog_warehouses")})
+
+
+def auto_suspend_simulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running time and starts of each warehouse under different auto-suspend times, to choose the cheapest."""
+    return _activity.auto_suspend_simulation(_model(spark, base_dir).log.query_history)
+
+
 def column_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _model(spark, base_dir).log
     return _access.column_access_log(log.access_history, log.query_history)

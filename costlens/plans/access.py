@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions import columns as C
 from costlens.functions.json import OBJECT_WITH_COLUMNS, OBJECT_WITH_IDS, flatten_objects, object_names
+from costlens.operators.checks import union_all
 from costlens.plans.dimensions import latest_tables
 from costlens.plans.params import checkpoint_dir
 from costlens.sources.schemas import ACCESS_HISTORY
@@ -133,6 +134,47 @@ def table_lineage_closure(access: DataFrame) -> DataFrame:
     return lineage_closure(lineage_edges(access).select("source", "target"))
 
 
+def table_change_impact(access: DataFrame) -> DataFrame:
+    """Per object read: the tables built from it, directly or not, and who reads any of them.
+
+    Reads are first reduced to one row per object, statement and user, and those
+    of an object and its downstream tables to one per statement and user.
+    """
+    reads = (distinct_access(access).select("query_id", "user_name", "query_start_time",
+                                            F.explode(object_names("base_objects_accessed")).alias("object_name"))
+             .groupBy("object_name", "query_id", "user_name").agg(F.max("query_start_time").alias("last_read")))
+    objects = reads.select("object_name").distinct()
+    downstream = (table_lineage_closure(access).where("ancestor <> target")
+                  .select(F.col("ancestor").alias("object_name"), "target", "depth").join(objects, "object_name", "left_semi"))
+    reach = objects.select("object_name", F.col("object_name").alias("target"), F.lit(0).alias("depth")).unionByName(downstream)
+    sizes = reach.groupBy("object_name").agg((F.count("*") - 1).alias("downstream_count"), F.max("depth").alias("max_depth"))
+    affected = (reach.select("object_name", "target").join(reads.withColumnRenamed("object_name", "target"), "target")
+                .groupBy("object_name", "query_id", "user_name").agg(F.max("last_read").alias("last_read"))
+                .groupBy("object_name").agg(F.count_distinct("query_id").alias("query_count"),
+                                            F.count_distinct("user_name").alias("user_count"), F.max("last_read").alias("last_read")))
+    return sizes.join(affected, "object_name")
+
+
+#: Owned objects: kind, catalog, owner column and the column that says when one was deleted.
+OWNED = [("database", "catalog_databases", "database_owner", "deleted"), ("schema", "catalog_schemata", "schema_owner", "deleted"),
+         ("table", "catalog_tables", "table_owner", "deleted"), ("tag", "catalog_tags", "tag_owner", "deleted"),
+         ("role", "catalog_roles", "owner", "deleted_on"), ("user", "catalog_users", "owner", "deleted_on")]
+
+
+def ownership_by_role(catalogs: dict[str, DataFrame]) -> DataFrame:
+    """Objects that exist per owning role and kind, and whether the role still exists."""
+    owned = [catalogs[name].where(F.col(deleted).isNull()).select(F.lit(kind).alias("object_kind"), F.col(owner).alias("owner"))
+             for kind, name, owner, deleted in OWNED]
+    latest = F.max_by("owner", F.struct("updated_on", "owner")).alias("owner")
+    owned.append(catalogs["catalog_warehouses"].groupBy("name").agg(latest).select(F.lit("warehouse").alias("object_kind"), "owner"))
+    counts = (union_all(owned).groupBy(C.first_non_blank("owner").alias("owner_role"), "object_kind")
+              .agg(F.count("*").alias("object_count")))
+    roles = catalogs["catalog_roles"].groupBy(F.col("name").alias("owner_role")).agg(F.bool_or(F.col("deleted_on").isNull()).alias("exists"))
+    state = (F.when(F.col("owner_role") == C.NA, "none").when(F.col("exists"), "current").when(~F.col("exists"), "dropped")
+             .otherwise("unknown"))
+    return counts.join(roles, "owner_role", "left").select("owner_role", "object_kind", "object_count", state.alias("owner_state"))
+
+
 def dropped_tables_still_read(catalog: DataFrame, staged_objects: DataFrame, staged: DataFrame) -> DataFrame:
     """Reads of a table after every incarnation of it was dropped."""
     reads = (staged_objects.select("query_id", F.trim("database_name").alias("database_name"),

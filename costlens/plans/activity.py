@@ -173,6 +173,36 @@ def busy_time_per_hour(queries: DataFrame) -> DataFrame:
         F.sum("_n").cast("long").alias("statement_slices"))
 
 
+def auto_suspend_simulation(queries: DataFrame, seconds: tuple[int, ...] = (60, 300, 600, 1800)) -> DataFrame:
+    """How long each warehouse would run, and how often it would start, under different auto-suspend times.
+
+    Statements that run one into the other are joined within each clock hour, and
+    so are those less than the shortest suspend time apart.  That leaves a
+    warehouse a few dozen runs an hour, however many statements it had, and only
+    these are put in order over the whole span.
+    """
+    def joined(runs: DataFrame, gap: int) -> DataFrame:
+        hour = Window.partitionBy("warehouse_id", "hour_start").orderBy("lo", "hi")
+        reach = F.max("hi").over(hour.rowsBetween(Window.unboundedPreceding, -1))
+        first = runs.withColumn("first", F.coalesce((F.col("lo") > reach + gap).cast("int"), F.lit(1)))
+        return (first.withColumn("run", F.sum("first").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("warehouse_id", "hour_start", "run")
+                .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("busy").alias("busy")).drop("run"))
+
+    statements = (_executing_intervals(queries).where(F.col("_lo") < F.col("_hi"))
+                  .select("warehouse_id", "hour_start", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"), F.lit(0).cast("long").alias("busy")))
+    busy = joined(statements, 0).withColumn("busy", F.col("hi") - F.col("lo"))
+    runs = joined(busy, min(seconds) * 1_000_000)
+    idle = F.lead("lo").over(Window.partitionBy("warehouse_id").orderBy("lo")) - F.col("hi")
+    wait = F.col("suspend_seconds") * 1_000_000
+    options = F.explode(F.array(*[F.lit(s).cast("long") for s in seconds])).alias("suspend_seconds")
+    return (runs.withColumn("idle", idle).select("*", options).groupBy("warehouse_id", "suspend_seconds")
+            .agg(F.count_if(F.col("idle").isNull() | (F.col("idle") > wait)).alias("start_count"),
+                 (F.sum(F.col("hi") - F.col("lo") + F.least("idle", wait)) / 1e6).alias("running_seconds"),
+                 (F.sum("busy") / 1e6).alias("busy_seconds"))
+            .withColumn("idle_seconds", F.col("running_seconds") - F.col("busy_seconds")))
+
+
 def warehouse_utilization_hourly(queries: DataFrame, metering: DataFrame) -> DataFrame:
     """Per metered warehouse-hour: busy time, its share of the hour and credits per busy hour."""
     busy = busy_time_per_hour(queries)

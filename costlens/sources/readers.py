@@ -111,9 +111,25 @@ class UsageLog:
         raise AttributeError(name)
 
 
+#: SQL views of the staging layer and the inputs that they show.
+STAGING_VIEWS = {
+    "access_history_vw": "access_history", "database_stage_vw": "catalog_databases", "errors_stage_vw": "error_codes",
+    "login_history_stage_vw": "login_history", "rate_sheet_daily_stage_vw": "rate_sheet_daily",
+    "remaining_balance_daily_stage_vw": "remaining_balance_daily",
+    "replication_usage_history_stage_vw": "replication_usage_history", "roles_stage_vw": "catalog_roles",
+    "schema_stage_vw": "catalog_schemata", "sessions_stage_vw": "sessions",
+    "stage_storage_usage_history_stage_vw": "storage_usage_history", "table_stage_vw": "catalog_tables",
+    "tags_stage_vw": "catalog_tags", "users_stage_vw": "catalog_users",
+    "warehouse_metering_history_stage_vw": "warehouse_metering_history", "warehouse_stage_vw": "catalog_warehouses",
+}
+
+
 def register_views(log: UsageLog, names: list[str] | None = None) -> list[str]:
-    """Expose the typed inputs to SQL as temporary views under their own names."""
-    names = names or [n for n in schemas.DECLARED if n not in schemas.OPTIONAL_INPUTS]
+    """Expose the typed inputs to SQL as temporary views: under their own names and under those of the staging layer.
+
+    ``names`` picks some of either kind. An optional input that is absent gives an empty view.
+    """
+    names = names or [*schemas.DECLARED, *STAGING_VIEWS]
     for n in names:
-        log.table(n).createOrReplaceTempView(n)
+        log.table(STAGING_VIEWS.get(n, n)).createOrReplaceTempView(n)
     return names
