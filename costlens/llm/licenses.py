@@ -67,6 +67,11 @@ NOTICES = (
 COMMON = frozenset("the of and to in a is that for it with as was on are by this be at from or an not any you may under work use".split())
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Signs of Markdown, HTML and comments, which part words as spaces do.
+MARKUP = "*#<>[](){}|`~=\"'“”"
+_PARTS = re.compile(f"[^{re.escape(MARKUP)}]+")
+_UNMARKED = np.arange(256, dtype=np.uint8)
+_UNMARKED[[ord(c) for c in MARKUP if c.isascii()]] = 0x20
 _VERSION = re.compile(r"v?(\d+(?:\.[1-9]\d*)*)(?:\.0)*")
 #: A license's name: the words from an article or "under" to "license", or to a version and with it.
 _NAME = re.compile(r"\b(?:the|a|under) ((?:(?!(?:the|a|under|version|license|\d\S*) )\S+ )+(?:\d\S*|(?=license\b)))")
@@ -79,6 +84,19 @@ def _normal(word: str) -> str:
     return version[1] if version else word
 
 
+def _words(text: str) -> tuple[list[str], list[int]]:
+    """Normal words of a text without markup, and the place of each among the words between white space."""
+    found = [(_normal(part), i) for i, word in enumerate(_WORD.findall(text)) for part in _PARTS.findall(word)]
+    found = [(word, i) for word, i in found if word]
+    return [word for word, _ in found], [i for _, i in found]
+
+
+def _without_markup(texts: pa.Array) -> pa.Array:
+    """The texts' bytes with spaces for markup."""
+    offsets, data = W.text_bytes(texts)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_UNMARKED[data])])
+
+
 def _decisive(notice: list[str]) -> list[range]:
     """Positions of the license's name and of versions in a notice."""
     joined = " ".join(notice)
@@ -186,16 +204,16 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     """One row per license notice in a text: doc_id, license, coverage, first_word (from 0) and n_words.
 
     A notice counts from the coverage `least` on, if the license's name and version are there. Where notices overlap, the one with more aligned words
-    wins, then the earlier in the table. Case and punctuation around words don't matter. Whole texts are
+    wins, then the earlier in the table. Case, markup and punctuation around words don't matter. Whole texts are
     searched; NULL and wordless texts hold none.
     """
-    table = [(name, [_normal(w) for w in _WORD.findall(text)]) for name, text in notices]
+    table = [(name, _words(text)[0]) for name, text in notices]
     telling = {w for _, words in table for w in words if w not in COMMON}
     decisive = [_decisive(words) for _, words in table]
     schema = "doc_id long, license string, coverage double, first_word long, n_words long"
 
     def one(text: str) -> list[tuple[str, float, int, int]]:
-        words = [_normal(w) for w in _WORD.findall(text)]
+        words, places = _words(text)
         at = [i for i, w in enumerate(words) if w in telling]
         present, found = {words[i] for i in at}, []
         for k, (name, notice) in enumerate(table):
@@ -207,7 +225,8 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         for _, _, name, coverage, first, n in sorted(found):
             if all(first + n <= a or a + m <= first for _, _, a, m in taken):
                 taken.append((name, coverage, first, n))
-        return sorted(taken, key=lambda t: t[2])
+        return [(name, coverage, places[first], places[first + n - 1] - places[first] + 1)
+                for name, coverage, first, n in sorted(taken, key=lambda t: t[2])]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most texts hold no word that only licenses use: a hash test of all words spares them the rest.
@@ -216,7 +235,7 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         for batch in batches:
             rows = []
             for a, b in W.slices(batch.column("text")):
-                found = W.words(batch.column("text").slice(a, b - a))
+                found = W.words(_without_markup(batch.column("text").slice(a, b - a)))
                 likely = np.unique(np.searchsorted(found.first, members.find(found.hash)[0], "right") - 1)
                 for r in likely.tolist():
                     doc = batch.column("doc_id")[a + r].as_py()

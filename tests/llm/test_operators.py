@@ -233,3 +233,11 @@ def test_licenses_are_found_beside_their_own_words(spark):
              "Released under the MIT License. License text: see the License file"]
     got = [(r.doc_id, r.license, r.first_word, r.n_words) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert got == [(0, "Apache-2.0", 2, 7), (1, "MIT", 2, 5), (2, "GPL-3.0", 1, len(header.split())), (3, "MIT", 0, 5)]
+
+
+def test_licenses_are_found_inside_markup(spark):
+    texts = ["see **Licensed under the MIT License**", "Released under the [MIT License](LICENSE)", "<p>Released under the MIT License</p>", "a <b>MIT</b> style",
+             "#Licensed under the Apache License, Version 2.0", "/*\n * Licensed under the\n * Apache License, Version 2.0\n */", "“Licensed under the MIT License”"]
+    got = [(r.doc_id, r.license, r.first_word, r.n_words) for r in find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert [(doc, name) for doc, name, _, _ in got] == [(0, "MIT"), (1, "MIT"), (2, "MIT"), (4, "Apache-2.0"), (5, "Apache-2.0"), (6, "MIT")]
+    assert got[0][2:] == (1, 5) and got[4][2:] == (2, 8)
