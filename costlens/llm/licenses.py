@@ -230,7 +230,8 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most texts hold no word that only licenses use: a hash test of all words spares them the rest.
-        spellings = pa.array([w + end for w in sorted(telling) if len(w) > 4 for end in ("", ",", ".", ";", ":", ")")])
+        edges = [("", end) for end in ("", ",", ".", ";", ":", "”", "”.", ".”")] + [("“", "")]
+        spellings = pa.array([start + w + end for w in sorted(telling) if len(w) > 4 for start, end in edges])
         members = W.Members(np.unique(W.words(spellings).hash))
         for batch in batches:
             rows = []
