@@ -1,7 +1,7 @@
 """Web pages as WARC archives: a deterministic sharded writer and a reader.
 
-Records are sorted by page id and cut into shards at fixed borders, so the same pages always make the same
-files. Each shard's task writes gzip members to a temporary name and starts a new file when one has
+Records are sorted by page id and payload and cut into shards of even size, so the same pages always make the same
+files. Each shard has a task of its own, which writes gzip members to a temporary name and starts a new file when one has
 reached its compressed size. A manifest lists the files of the attempts that succeeded; only those get
 their final names. A lost or repeated task leaves nothing but an unlisted temporary file.
 """
@@ -13,19 +13,23 @@ import gzip
 import hashlib
 import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.workspace import new_folder, written
 
-#: Equal ranges of ids whose bytes are summed to place the borders of shards.
-RANGES = 1 << 14
 #: Text bytes of a shard and compressed bytes of a file, about.
 SHARD_BYTES, FILE_BYTES = 64 << 20, 32 << 20
+#: Beyond this number shards grow instead, so every task can hold their borders (about 1 MB).
+MOST_SHARDS = 1 << 14
+#: Bytes that a record takes besides its page.
+RECORD_BYTES = 300
 DATE = "2000-01-01T00:00:00Z"
 FILES = "name string, temporary string, records long, bytes long, sha256 string"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -89,23 +93,40 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
             yield page(head["warc-record-id"]), head["warc-target-uri"], size, told, kind, page(head.get("warc-refers-to"))
 
 
-def _shards(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds `shard` to rows with a page_id: neighbouring ranges of ids, together about SHARD_BYTES of text."""
-    bounds = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = bounds[0] or 0, max(1, -(-((bounds[1] or 0) - (bounds[0] or 0) + 1) // RANGES))
-    place = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(-1)).cast("long")
-    sizes = pages.groupBy(place.alias("id_range")).agg(F.sum(F.octet_length("html") + F.lit(300).cast("long")).alias("size"))
-    before = F.sum("size").over(Window.orderBy("id_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    shards = sizes.select("id_range", F.floor(before / SHARD_BYTES).cast("long").alias("shard"))
-    return lambda rows: rows.withColumn("id_range", place).join(F.broadcast(shards), "id_range").drop("id_range")
+def _place() -> Column:
+    """Text that sorts as page_id (NULL first), then payload."""
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
+    return F.concat(F.coalesce(F.concat(F.lit("1"), number), F.lit("0")), "payload")
 
 
-def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> DataFrame:
+def _borders(sizes: DataFrame, folder: str, shard_bytes: int) -> list[str]:
+    """The first place of each shard but the first. `sizes` has place and size.
+
+    Places are sorted over many tasks, and each one's running sum continues those of the tasks before.
+    """
+    places = sizes.groupBy("place").agg(F.sum("size").alias("size")).repartitionByRange("place")
+    places = written(places.withColumn("part", F.spark_partition_id()), folder, "places")
+    parts, total = [], 0
+    for part, size in sorted(places.groupBy("part").agg(F.sum("size")).collect()):
+        parts.append((part, total))
+        total += size
+    if not parts:
+        return []
+    shard_bytes = max(shard_bytes, -(-total // MOST_SHARDS))
+    places = places.join(F.broadcast(places.sparkSession.createDataFrame(parts, "part int, before long")), "part")
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("place")) - F.col("size")
+    shards = places.select("place", F.floor((F.col("before") + within) / shard_bytes).alias("shard"))
+    return sorted(r[1] for r in shards.groupBy("shard").agg(F.min("place")).collect())[1:]
+
+
+def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_bytes: int = FILE_BYTES,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write pages (page_id, url, html) as WARC files under `folder` and return the manifest.
 
     Of equal payloads of at least `least_bytes` bytes, the one with the smallest page_id is stored as a
     response and the others as revisits to it; shorter payloads are all stored. A NULL html is an empty payload; a
-    NULL page_id is stored without a number; repeated page_ids each make a record. `folder` must be new,
+    NULL page_id is stored without a number; repeated page_ids each make a record. A task writes about
+    `shard_bytes` of pages, more only if one page or copies with the same page_id and payload do. `folder` must be new,
     and a path or URI that pyarrow can open on every executor. The manifest, also kept there as
     Parquet, has name, temporary, records, bytes and sha256 of each file.
     """
@@ -113,14 +134,20 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
     pages = pages.withColumn("payload", F.sha1(F.col("html").cast("binary")))
     work = new_folder(pages.sparkSession, "warc-revisits")
-    repeated = written(pages.where(F.octet_length("html") >= least_bytes).groupBy("payload")
+    keys = written(pages.select("page_id", "payload", F.octet_length("html").cast("long").alias("size")), work, "keys")
+    repeated = written(keys.where(F.col("size") >= least_bytes).groupBy("payload")
                        .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), work, "repeated")
-    revisits = written(pages.select("page_id", "payload").join(repeated, "payload").where("refers_to < page_id").distinct(),
+    revisits = written(keys.select("page_id", "payload").join(repeated, "payload").where("refers_to < page_id").distinct(),
                        work, "revisits")
+    borders = np.array(_borders(keys.select(_place().alias("place"), (F.col("size") + RECORD_BYTES).alias("size")), work, shard_bytes), "S")
+
+    @F.pandas_udf("int")
+    def shard_of(place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, place.to_numpy().astype("S"), "right"))
+
     # A revisit is announced by a row without html just before its page, so that pages are shuffled only once.
-    deal = _shards(pages)
-    rows = deal(pages).unionByName(deal(revisits), allowMissingColumns=True).select(
-        "shard", "page_id", "payload", "refers_to", "url", "html")
+    rows = pages.unionByName(revisits, allowMissingColumns=True).select(
+        shard_of(_place()).alias("shard"), "page_id", "payload", "refers_to", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -162,9 +189,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, file_
                     store.move(f"{root}/{temporary}", f"{root}/{name}")
             yield batch
 
-    spark = pages.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = rows.repartition(n_tasks, "shard").sortWithinPartitions(
+    sorted_rows = rows.repartitionById(len(borders) + 1, "shard").sortWithinPartitions(
         "shard", F.col("page_id").asc_nulls_first(), "payload", F.col("refers_to").asc_nulls_last(), "url")
     attempted = written(sorted_rows.mapInArrow(write, FILES), folder, "attempts")
     return written(attempted.mapInArrow(commit, FILES), folder, "manifest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
@@ -108,6 +109,24 @@ def test_archives_round_trip(spark):
     assert write_archives(pages.limit(0), new_folder(spark, "test")).count() == 0
 
 
+def test_archive_shards_are_even_for_any_ids(spark):
+    """One far-off id, many equal ids, many without one, and rows that repeat."""
+    ids = [*range(40), 1 << 62, -(1 << 62), *[7] * 60, *[None] * 60, 3, 3]
+    html = [f"<p>{i % 150}</p>" * 200 for i in range(len(ids) - 2)] + ["<p>3</p>" * 200] * 2
+    pages = spark.createDataFrame([(i, f"http://example.com/{k}", h) for k, (i, h) in enumerate(zip(ids, html))], "page_id long, url string, html string")
+    folder = new_folder(spark, "test")
+    manifest = write_archives(pages, folder, shard_bytes=20_000)
+    records = [r.records for r in manifest.collect()]
+    assert sum(records) == len(ids) and max(records) <= 14 and len(records) >= 15
+    got = read_archives(manifest, folder).collect()
+    first = {}
+    for i, h in zip(ids, html):
+        first[h] = min(first.get(h, i), i, key=lambda x: (x is None, x))
+    digest = lambda h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
+    want = [(i, len(h), digest(h), None if i is None or first[h] == i else first[h]) for i, h in zip(ids, html)]
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in got) == Counter(want)
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c d e f a b c d e f g", "x x x x x x x x", "l one\nl one\n\n\n$ # l", " ".join(_prose(3, 80))]
     got = {r.doc_id: r for r in quality_verdicts(_docs(spark, texts)).collect()}
