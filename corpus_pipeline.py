@@ -21,6 +21,14 @@ from costlens.llm.toxicity import fit_lexicon, toxicity_of
 from costlens.llm.workspace import new_folder, written
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: NULL texts and texts without letters.
 
@@ -29,28 +37,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language_of("text", model))
-    return found.where(F.col("_language.lang_pred") != UNDETERMINED).drop("_language")
+    return docs.where(language_of("text", model)["lang_pred"] != UNDETERMINED)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, by a lexicon learned from the labels."""
     lexicon = fit_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("_toxicity", toxicity_of("text", lexicon)).where(F.col("_toxicity.score") < TOXIC).drop("_toxicity")
+    return docs.where(toxicity_of("text", lexicon)["score"] < TOXIC)
 
 
-def _keyed(docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a `_key` that only equal texts share.
+def _keyed(docs: DataFrame, key: str, folder: str) -> DataFrame:
+    """Documents with a column `key` that only equal texts share.
 
     It is the doc_id where there is one and all its rows have the same text, else a number above
     usual ids that comes from the text.
     """
-    text = F.xxhash64("text")
-    unclear = written(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_unclear")).agg(
-        F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high").select("_unclear"), folder, "unclear")
-    own = F.col("doc_id").isNotNull() & F.col("_unclear").isNull()
-    return docs.join(unclear, F.col("doc_id") == F.col("_unclear"), "left").withColumn(
-        "_key", F.when(own, F.col("doc_id").cast("long")).otherwise(F.shiftrightunsigned(text, 2) + F.lit(1 << 62))).drop("_unclear")
+    text, shared = F.xxhash64("text"), _free_name(docs, "shared_id")
+    unclear = written(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias(shared)).agg(
+        F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high").select(shared), folder, "unclear")
+    own = F.col("doc_id").isNotNull() & F.col(shared).isNull()
+    return docs.join(unclear, F.col("doc_id") == F.col(shared), "left").withColumn(
+        key, F.when(own, F.col("doc_id").cast("long")).otherwise(F.shiftrightunsigned(text, 2) + F.lit(1 << 62))).drop(shared)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,19 +65,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without an id, or with one that different texts share, are compared too and come last.
     """
-    folder = new_folder(spark, "near-duplicates")
-    keyed = _keyed(docs, folder)
-    found = written(jaccard_groups(keyed, id_column="_key").groupBy(F.col("doc_id").alias("_key")).agg(
-        F.max("component_id").alias("component_id"), F.count("*").alias("n")).where("component_id <> _key or n > 1"), folder, "found")
-    repeated = keyed.join(found.where("component_id = _key").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
-    return keyed.join(found, "_key", "left_anti").unionByName(repeated).select(docs.columns)
+    folder, key = new_folder(spark, "near-duplicates"), _free_name(docs, "document_key")
+    keyed = _keyed(docs, key, folder)
+    found = written(jaccard_groups(keyed, id_column=key).groupBy("doc_id").agg(
+        F.max("component_id").alias("component_id"), F.count("*").alias("n")).where("component_id <> doc_id or n > 1"), folder, "found")
+    ids = F.col("doc_id").alias(key)
+    repeated = keyed.join(found.where("component_id = doc_id").select(ids), key, "left_semi").dropDuplicates([key])
+    return keyed.join(found.select(ids), key, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark. The text decides, so documents need no id."""
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    leaks = benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="_key")
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    key = _free_name(docs, "document_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    leaks = benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=key)
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,17 @@ def test_leaks_go_without_an_id(spark, scratch_dir):
     docs = spark.createDataFrame([(None, "x " + _text("a"), "en"), (None, _text("b"), "en"), (1, _text("a"), "en"), (1, _text("c"), "en")], DOCS)
     kept = [(r.doc_id, r.text.split()[0]) for r in P.drop_benchmark_leaks(spark, docs, scratch_dir).collect()]
     assert sorted(kept, key=lambda r: r[1]) == [(None, "b0"), (1, "c0")]
+
+
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, scratch_dir):
+    spark.createDataFrame([(1, _text("z"))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    names = ["document_key", "Document_Key_", "shared_id", "component_id", "n", "low", "_language", "_toxicity", "score"]
+    rows = [(1, _text("a"), "en", *names), (2, _text("b"), "en", *names), (None, _text("c"), None, *names)]
+    docs = spark.createDataFrame(rows, ", ".join([DOCS, *(f"{name} string" for name in names)]))
+    for name, stage in P.STAGES[:-1]:
+        got = stage(spark, docs, scratch_dir)
+        assert got.columns == docs.columns, name
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str), name
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0, name
+    assert P.encode_pieces(spark, docs.limit(0), scratch_dir).count() == 0
