@@ -86,3 +86,17 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, columns: list[str] | None
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel, abs_) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def rows_shuffled(df) -> int:
+    """Rows that went through the shuffles of a DataFrame that was collected."""
+    def count(plan) -> int:
+        kind, written = plan.getClass().getSimpleName(), plan.metrics().get("shuffleRecordsWritten")
+        if kind == "AdaptiveSparkPlanExec":
+            inner = [plan.executedPlan()]
+        elif kind.endswith("QueryStageExec"):
+            inner = [plan.plan()]
+        else:
+            inner = [plan.children().apply(i) for i in range(plan.children().size())]
+        return (written.get().value() if written.isDefined() else 0) + sum(map(count, inner))
+    return count(df._jdf.queryExecution().executedPlan())

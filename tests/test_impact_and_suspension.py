@@ -11,6 +11,7 @@ from costlens.plans.access import OWNED, ownership_by_role, table_change_impact
 from costlens.plans.activity import auto_suspend_simulation
 from costlens.sources.readers import STAGING_VIEWS, UsageLog, register_views
 from tests.builders import query, table, ts
+from tests.compare import rows_shuffled
 
 
 def _objects(*names):
@@ -29,6 +30,41 @@ def test_change_impact_follows_lineage(spark):
     assert got == {"A": (2, 2, *cycle), "B": (2, 2, *cycle), "C": (2, 2, *cycle), "D": (1, 1, 2, 2, ts("2025-01-06"))}
 
 
+def test_change_impact_equals_brute_force(spark):
+    pick, rows, feeds, reads = random.Random(5), [], {}, []
+    for i in range(150):
+        read = pick.sample("ABCDEFGHIJ", pick.randint(0, 2))
+        write = pick.sample("FGHIJ", 1) if i < 6 else []
+        user, at = pick.choice(["ann", "bob", "cat", None]), ts(f"2025-01-{pick.randint(1, 28):02}")
+        rows.append({"query_id": f"q{i % 140}", "user_name": user, "query_start_time": at, "base_objects_accessed": _objects(*read),
+                     "objects_modified": _objects(*write)})
+        reads += [(r, f"q{i % 140}", user, at) for r in read]
+        for r in read:
+            feeds.setdefault(r, set()).update(set(write) - {r})
+    want = {}
+    for name in {r[0] for r in reads}:
+        depth, edge = {name: 0}, [name]
+        for at in edge:
+            for t in feeds.get(at, set()) - depth.keys():
+                depth[t] = depth[at] + 1
+                edge.append(t)
+        hit = [r for r in reads if r[0] in depth]
+        want[name] = (len(depth) - 1, max(depth.values()), len({r[1] for r in hit}), len({r[2] for r in hit} - {None}), max(r[3] for r in hit))
+    got = {r.object_name: tuple(r)[1:] for r in table_change_impact(table(spark, "access_history", rows)).collect()}
+    assert got == want
+
+
+def test_change_impact_counts_readers_once_for_all_sources(spark):
+    """Forty tables feed one that has 4,000 readers: these are joined once, not once per source."""
+    rows = [{"query_id": f"w{i}", "query_start_time": ts("2025-01-01"), "base_objects_accessed": _objects(f"S{i}"), "objects_modified": _objects("T")}
+            for i in range(40)]
+    rows += [{"query_id": f"r{i}", "user_name": "ann", "query_start_time": ts("2025-01-02"), "base_objects_accessed": _objects("T"), "objects_modified": "[]"}
+             for i in range(4000)]
+    impact = table_change_impact(table(spark, "access_history", rows))
+    assert {(r.object_name[0], r.query_count) for r in impact.collect()} == {("S", 4001), ("T", 4000)}
+    assert rows_shuffled(impact) < 40_000
+
+
 def test_owners(spark):
     rows = {name: [] for _, name, _, _ in OWNED}
     rows["catalog_roles"] = [{"name": "ADMIN", "owner": None}, {"name": "OLD", "owner": "ADMIN", "deleted_on": ts("2025-01-01")}]
