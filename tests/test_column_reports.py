@@ -20,6 +20,8 @@ def test_records_are_shuffled_instead_of_their_columns(spark):
     records = _records(spark, 2000, 50)
     log = access.column_access_log(records, table(spark, "query_history", []))
     assert len(log.collect()) == 2000 * 50 and rows_shuffled(log) < 3 * 2000
+    usage = access.column_usage(records)
+    assert {tuple(r)[2:4] for r in usage.collect()} == {(1000, 3)} and rows_shuffled(usage) < 10 * 2000
 
 
 def test_parts_keep_their_size_as_the_log_grows(spark, monkeypatch):
