@@ -15,11 +15,14 @@ INPUT_TABLES = ["query_history", "access_history", "sessions", "login_history",
 def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row: rows, distinct rows, repeats, and NULL and repeated values of the first column.
 
-    Rows are grouped on all columns once (NULLs group together); the counts
-    are aggregates of that grouping, so the table is shuffled once.
+    Rows are grouped by their first column and 96 bits of hashes over all columns, so
+    whole rows are never shuffled; NULLs group together.
     """
     key = df.columns[0]
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # A hash skips NULLs, so the flags tell (1, NULL) from (NULL, 1).
+    row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    grouped = (df.select(key, F.xxhash64(*row).alias("_row"), F.hash(*row).alias("_row2"))
+               .groupBy(key, "_row", "_row2").agg(F.count(F.lit(1)).alias("_copies")))
     totals = grouped.agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
                          F.sum(F.when(F.col(key).isNull(), F.col("_copies")).otherwise(0)).alias("null_keys"))
     rep = (grouped.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")

@@ -88,10 +88,10 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, columns: list[str] | None
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
-def rows_shuffled(df) -> int:
-    """Rows that went through the shuffles of a DataFrame that was collected."""
+def rows_shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """Rows that went through the shuffles of a DataFrame that was collected, or the sum of another metric of shuffles."""
     def count(plan) -> int:
-        kind, written = plan.getClass().getSimpleName(), plan.metrics().get("shuffleRecordsWritten")
+        kind, written = plan.getClass().getSimpleName(), plan.metrics().get(metric)
         if kind == "AdaptiveSparkPlanExec":
             inner = [plan.executedPlan()]
         elif kind.endswith("QueryStageExec"):
