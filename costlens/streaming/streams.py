@@ -9,12 +9,14 @@ Late rows are never dropped: the reports keep their aggregation state without
 a watermark (``complete`` output, rewritten to the sink on every batch), and
 the mart refresh decides what is new by ``query_id`` rather than by a time mark.
 Repeated ids are removed with streaming ``dropDuplicates``, whose state holds
-every id seen; at large scale run these streams with the RocksDB state store.
+every id seen; the reports therefore keep their state in RocksDB, on disk.
 """
 
 from __future__ import annotations
 
+import contextlib
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from costlens.plans.params import RunParams
 from costlens.sources import schemas
 from costlens.sources.readers import UsageLog
 
+# State partitions of a report stream on a cluster that starts with few cores.
+LEAST_STATE_PARTITIONS = 8
+
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     r = spark.readStream.schema(schemas.DECLARED[name])
@@ -69,11 +74,40 @@ def hourly_warehouse_load(queries: DataFrame) -> DataFrame:
                  F.sum("total_elapsed_time").cast("long").alias("elapsed_ms")))
 
 
+@contextlib.contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings of a stream's state while it starts for the first time; a restart keeps those of its checkpoint.
+
+    Every batch opens and saves one store per partition and stateful step, however few rows it holds, so there are
+    about as many partitions as cores.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    cores = max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    settings = {
+        partitions: str(min(int(spark.conf.get(partitions)), cores)),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def run_report_stream(spark: SparkSession, source_dir: str, name: str, report, sink_dir: str,
                       checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Run a streaming report over the files that have arrived; return the sink."""
-    q = _start(report(read_stream(spark, source_dir, name, max_files)), checkpoint,
-               _overwrite(sink_dir), output_mode="complete")
+    with _state_settings(spark):
+        q = _start(report(read_stream(spark, source_dir, name, max_files)), checkpoint,
+                   _overwrite(sink_dir), output_mode="complete")
     q.awaitTermination()
     return spark.read.parquet(sink_dir)
 
