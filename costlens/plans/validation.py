@@ -15,17 +15,19 @@ INPUT_TABLES = ["query_history", "access_history", "sessions", "login_history",
 def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row: rows, distinct rows, repeats, and NULL and repeated values of the first column.
 
-    Rows are grouped by their first column and 96 bits of hashes over all columns, so
-    whole rows are never shuffled; NULLs group together.
+    Rows are grouped by 96 bits of hashes over their first column and as many over all columns,
+    so no values are shuffled; NULLs group together.
     """
     key = df.columns[0]
     # A hash skips NULLs, so the flags tell (1, NULL) from (NULL, 1).
     row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
-    grouped = (df.select(key, F.xxhash64(*row).alias("_row"), F.hash(*row).alias("_row2"))
-               .groupBy(key, "_row", "_row2").agg(F.count(F.lit(1)).alias("_copies")))
+    known = F.col(key).isNotNull()
+    grouped = (df.select(F.when(known, F.xxhash64(key)).alias("_key"), F.when(known, F.hash(key)).alias("_key2"),
+                         F.xxhash64(*row).alias("_row"), F.hash(*row).alias("_row2"))
+               .groupBy("_key", "_key2", "_row", "_row2").agg(F.count(F.lit(1)).alias("_copies")))
     totals = grouped.agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
-                         F.sum(F.when(F.col(key).isNull(), F.col("_copies")).otherwise(0)).alias("null_keys"))
-    rep = (grouped.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+                         F.sum(F.when(F.col("_key").isNull(), F.col("_copies")).otherwise(0)).alias("null_keys"))
+    rep = (grouped.where(F.col("_key").isNotNull()).groupBy("_key", "_key2").count().where("count > 1")
            .agg(F.count(F.lit(1)).alias("repeated_keys")))
     return totals.crossJoin(rep).select(
         F.lit(table_name).alias("table_name"), F.col("row_count").cast("long"),
