@@ -9,7 +9,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from costlens.operators.upsert import VersionedTable, keep_created, merge_upsert, upsert_partitions
+from costlens.operators.upsert import VersionedTable, keep_created, merge_upsert, upsert_partitions, upsert_table
 from costlens.plans import staging as ST
 
 RUN = dt.datetime(2025, 2, 1)
@@ -49,3 +49,19 @@ def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
     VersionedTable(spark, f"{scratch_dir}/table").write(spark.range(3).select(F.col("id")))
     files = glob.glob(f"{scratch_dir}/table/v=*/part-*")
     assert files and all(".zstd." in f for f in files)
+
+
+def test_upserted_batch_is_worked_out_once(spark, scratch_dir):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(i):
+        worked_out.add(1)
+        return f"n{i}"
+
+    table = VersionedTable(spark, f"{scratch_dir}/upserted")
+    table.write(spark.createDataFrame([("n1", 1), ("n7", 7)], "name string, size long"))
+    batch = spark.range(3).select(name("id").alias("name"), (F.col("id") * 10).alias("size"))
+    got = upsert_table(table, batch, ["name"], ["size"])
+    assert sorted(map(tuple, got.collect())) == [("n0", 0), ("n1", 10), ("n2", 20), ("n7", 7)]
+    assert worked_out.value == 3
