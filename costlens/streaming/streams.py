@@ -112,6 +112,11 @@ def run_report_stream(spark: SparkSession, source_dir: str, name: str, report, s
     return spark.read.parquet(sink_dir)
 
 
+def with_pending(pending: DataFrame, new: DataFrame) -> DataFrame:
+    """New statements and those that wait for an access record. Repeats go when they are staged, so nothing is shuffled."""
+    return pending.unionByName(new).where(F.col("end_time").isNotNull())
+
+
 def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str, access_dir: str,
                    max_files: int | None = 1) -> DataFrame:
     """Keep the mart current from arriving statement and access log files.
@@ -142,9 +147,7 @@ def stream_refresh(log: UsageLog, run: RunParams, mart_root: str, query_dir: str
         t_pa.write(pending(t_pa, "access_history").unionByName(batch.select(*a_cols)).distinct())
 
     def refresh_with(new_queries: DataFrame) -> None:
-        cand_q = (pending(t_pq, "query_history").unionByName(new_queries.select(*q_cols))
-                  .where(F.col("end_time").isNotNull()).dropDuplicates(["query_id"]))
-        cand_q = t_pq.write(cand_q)
+        cand_q = t_pq.write(with_pending(pending(t_pq, "query_history"), new_queries.select(*q_cols)))
         cand_a = pending(t_pa, "access_history")
         first = mart.load_state() is None
         M.refresh(log, run, mart_root, full_refresh=first, queries=cand_q, access=cand_a)

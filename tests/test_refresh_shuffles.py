@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costlens.operators.upsert import VersionedTable, keep_created, merge_upsert, upsert_partitions, upsert_table
 from costlens.plans import staging as ST
+from costlens.streaming import streams
 
 RUN = dt.datetime(2025, 2, 1)
 
@@ -65,3 +66,8 @@ def test_upserted_batch_is_worked_out_once(spark, scratch_dir):
     got = upsert_table(table, batch, ["name"], ["size"])
     assert sorted(map(tuple, got.collect())) == [("n0", 0), ("n1", 10), ("n2", 20), ("n7", 7)]
     assert worked_out.value == 3
+
+
+def test_arrived_statements_are_not_shuffled(spark, sf001):
+    q = spark.read.parquet(f"{sf001}/query_history.parquet")
+    assert "Exchange" not in plan(streams.with_pending(q, q))
